@@ -1,0 +1,128 @@
+-- The 37-column portfolio report at 2026-06-15, one row per approved loan and partner rows.
+WITH e AS (
+    SELECT * FROM loans WHERE coalesce(validated, 0) = 3 AND coalesce(reviewed, 0) = 3
+), joined AS (
+    SELECT d.loan_id, i.installment_id, i.due_date, i.status, l.concept_id, l.amount - l.paid AS owed
+    FROM drawdowns d
+    JOIN installments i ON i.loan_id = d.loan_id AND i.drawdown_no = d.drawdown_no
+    JOIN installment_lines l ON l.installment_id = i.installment_id
+    WHERE d.status_id IS NOT NULL AND d.status_id <> 0
+), aging AS (
+    SELECT loan_id,
+        min(CASE WHEN due_date >= DATE '2026-06-15' THEN due_date END) AS next_due_date,
+        sum(CASE WHEN concept_id = 47 THEN owed END) AS principal_balance,
+        sum(CASE WHEN concept_id IN (48, 49) THEN owed END) AS interest_balance,
+        sum(CASE WHEN concept_id = 47 AND due_date >= DATE '2026-06-15' THEN owed END) AS principal_current,
+        sum(CASE WHEN concept_id IN (48, 49) AND due_date >= DATE '2026-06-15' THEN owed END) AS interest_current,
+        sum(CASE WHEN concept_id = 47 AND due_date < DATE '2026-06-15' THEN owed END) AS principal_overdue,
+        sum(CASE WHEN concept_id IN (48, 49) AND due_date < DATE '2026-06-15' THEN owed END) AS interest_overdue,
+        sum(CASE WHEN concept_id IN (141, 142) THEN owed END) AS informative_arrears,
+        sum(CASE WHEN concept_id IN (50, 51) THEN owed END) AS default_interest,
+        sum(CASE WHEN concept_id IN (206, 207) AND due_date < DATE '2026-06-15' THEN owed END) AS missed_payment_fees,
+        sum(CASE WHEN concept_id IN (204, 205) AND due_date < DATE '2026-06-15' THEN owed END) AS late_payment_fees,
+        count(DISTINCT CASE WHEN status = 'PEND' AND due_date < DATE '2026-06-15' THEN installment_id END)
+            AS overdue_installments
+    FROM joined GROUP BY loan_id
+), paid AS (
+    SELECT loan_id, count(*) AS payments, max(paid_date) AS last_payment
+    FROM installments WHERE status = 'PAG' GROUP BY loan_id
+), dd AS (
+    SELECT loan_id, count(*) AS drawdowns FROM drawdowns
+    WHERE status_id IS NOT NULL AND status_id <> 0 GROUP BY loan_id
+), latest AS (
+    SELECT loan_id, created_at,
+           row_number() OVER (PARTITION BY loan_id ORDER BY drawdown_no DESC NULLS FIRST) AS rn
+    FROM drawdowns
+), freq AS (
+    SELECT loan_id, count(*) AS n, max(value) AS v FROM loan_attrs
+    WHERE drawdown_no IS NULL
+      AND concept_id = (SELECT id FROM catalog_codes WHERE catalog = 'concept' AND code = 'CRE_CLV_FRE_PAG')
+    GROUP BY loan_id
+), fund AS (
+    SELECT loan_id, count(*) AS n, max(value) AS v FROM loan_attrs
+    WHERE drawdown_no IS NULL
+      AND concept_id = (SELECT id FROM catalog_codes WHERE catalog = 'concept' AND code = 'CRE_FTE_FDO')
+    GROUP BY loan_id
+), labels AS (
+    SELECT l2.account, max(a.value) AS loan_label
+    FROM loans l2
+    JOIN drawdowns d ON d.loan_id = l2.loan_id
+    JOIN loan_attrs a ON a.loan_id = d.loan_id AND a.drawdown_no = d.drawdown_no
+    WHERE d.status_id IN (SELECT id FROM catalog_codes WHERE catalog = 'drawdown_status' AND code = 'ACT')
+      AND a.concept_id = (SELECT id FROM catalog_codes WHERE catalog = 'concept' AND code = 'ETIQ_CRED')
+    GROUP BY l2.account
+), inc AS (
+    SELECT account,
+           max(CAST(created_at AT TIME ZONE 'UTC' AS DATE)) AS last_increase,
+           max(coalesce(TRY_CAST(trim(note) AS DOUBLE), 0.0)) AS largest_increase,
+           count(*) FILTER (WHERE note IS NOT NULL AND TRY_CAST(trim(note) AS DOUBLE) IS NULL) AS bad_notes,
+           count(*) AS increases
+    FROM audit_log WHERE log_type_id = 16 GROUP BY account
+)
+SELECT
+    a.branch_id,
+    CASE WHEN coalesce(freq.n, 0) > 1 OR coalesce(fund.n, 0) > 1
+         THEN error('conflicting attributes for loan ' || l.loan_id)
+         ELSE (SELECT c.description FROM catalog_codes c WHERE c.catalog = 'frequency' AND c.code = freq.v)
+    END AS payment_period,
+    g.next_due_date,
+    CASE
+        WHEN pn.note IS NULL THEN l.contract_date
+        WHEN regexp_full_match(pn.note, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+             AND try_strptime(pn.note, '%d/%m/%Y') IS NOT NULL
+            THEN CAST(strptime(pn.note, '%d/%m/%Y') AS DATE)
+        ELSE error('unparseable date note ' || pn.note)
+    END AS contract_date,
+    l.amount,
+    CAST(coalesce(g.principal_balance, 0) AS DECIMAL(38, 2)) AS principal_balance,
+    CAST(coalesce(g.interest_balance, 0) AS DECIMAL(38, 2)) AS interest_balance,
+    CAST(coalesce(g.principal_current, 0) AS DECIMAL(38, 2)) AS principal_current,
+    CAST(coalesce(g.interest_current, 0) AS DECIMAL(38, 2)) AS interest_current,
+    CAST(coalesce(g.principal_overdue, 0) AS DECIMAL(38, 2)) AS principal_overdue,
+    CAST(coalesce(g.interest_overdue, 0) AS DECIMAL(38, 2)) AS interest_overdue,
+    CAST(coalesce(g.informative_arrears, 0) AS DECIMAL(38, 2)) AS informative_arrears,
+    CAST(coalesce(g.overdue_installments, 0) AS BIGINT) AS overdue_installments,
+    CASE WHEN p.days_overdue < 0 THEN 0 ELSE p.days_overdue END AS days_overdue,
+    p.rating,
+    CAST(coalesce(paid.payments, 0) AS BIGINT) AS payments,
+    paid.last_payment,
+    fund.v AS funding_source,
+    p.client_type_id,
+    (SELECT c.description FROM catalog_codes c WHERE c.catalog = 'client_type' AND c.id = p.client_type_id)
+        AS client_type,
+    l.account,
+    CAST(coalesce(dd.drawdowns, 0) AS BIGINT) AS drawdowns,
+    a.person_id,
+    p.collector_id,
+    p.advisor_id,
+    pr.description AS product,
+    CAST(coalesce(g.default_interest, 0) AS DECIMAL(38, 2)) AS default_interest,
+    CAST(coalesce(g.missed_payment_fees, 0) AS DECIMAL(38, 2)) AS missed_payment_fees,
+    CAST(coalesce(g.late_payment_fees, 0) AS DECIMAL(38, 2)) AS late_payment_fees,
+    labels.loan_label,
+    CASE WHEN l.scheme_id = 3 THEN 'PROV' ELSE '' END AS supplier_flag,
+    coalesce(nn.note, '') AS revolving_note,
+    inc.last_increase,
+    CASE WHEN coalesce(inc.bad_notes, 0) > 0 THEN error('unparseable increase note for ' || l.account)
+         ELSE inc.largest_increase END AS largest_increase,
+    CAST(coalesce(inc.increases, 0) AS BIGINT) AS increases,
+    CAST(DATE '2026-06-15' - CAST(lt.created_at AT TIME ZONE 'UTC' AS DATE) AS BIGINT) AS idle_days,
+    s.code AS scheme_label
+FROM e l
+JOIN catalog_codes s ON s.catalog = 'scheme' AND s.id = l.scheme_id
+JOIN applications a ON a.application_id = l.application_id
+JOIN catalog_codes pr ON pr.catalog = 'product' AND pr.id = a.product_id
+JOIN positions p ON p.account = l.account AND p.drawdown_no = -1
+LEFT JOIN audit_log nn ON nn.account = l.account
+    AND nn.log_type_id = (SELECT id FROM catalog_codes WHERE catalog = 'log_type' AND code = 'CRE_FECHA_NUEVA')
+LEFT JOIN audit_log pn ON pn.account = l.account
+    AND pn.log_type_id = (SELECT id FROM catalog_codes WHERE catalog = 'log_type' AND code = 'CRE_FECHA_ANTERIOR')
+LEFT JOIN aging g ON g.loan_id = l.loan_id
+LEFT JOIN paid ON paid.loan_id = l.loan_id
+LEFT JOIN dd ON dd.loan_id = l.loan_id
+LEFT JOIN latest lt ON lt.loan_id = l.loan_id AND lt.rn = 1
+LEFT JOIN freq ON freq.loan_id = l.loan_id
+LEFT JOIN fund ON fund.loan_id = l.loan_id
+LEFT JOIN labels ON labels.account = l.account
+LEFT JOIN inc ON inc.account = l.account
+ORDER BY l.account
