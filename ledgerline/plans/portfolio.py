@@ -34,12 +34,7 @@ from ledgerline.functions.columns import (
     strict_note_amount,
     utc_date,
 )
-from ledgerline.operators.relational import (
-    catalog_decoder,
-    latest_per_group,
-    lookup_value,
-    resolve_codes,
-)
+from ledgerline.operators.relational import catalog_decoder, lookup_value, resolve_codes
 from ledgerline.plans.codes import PORTFOLIO, PortfolioCodes
 from ledgerline.session import pin_utc
 from ledgerline.sources.parquet import Tables
@@ -285,13 +280,23 @@ def drawdown_counts(drawdowns: DataFrame, codes: PortfolioCodes = PORTFOLIO) ->
 
 
 def latest_drawdown(drawdowns: DataFrame) -> DataFrame:
-    """Per loan, the drawdown with the greatest number (NULL ranks highest), any status."""
-    return latest_per_group(
-        drawdowns.where(F.col("loan_id").isNotNull()),
-        "loan_id",
-        [F.col("drawdown_no")],
-        ["drawdown_no", "created_at"],
-    ).withColumnRenamed("drawdown_no", "latest_drawdown_no")
+    """Per loan, the drawdown with the greatest number (NULL ranks highest), any status.
+
+    Among rows tied on the number, the most recently created one is taken, so the
+    choice is repeatable.
+    """
+    rank = F.struct(F.col("drawdown_no").isNull(), F.col("drawdown_no"), F.col("created_at"))
+    picked = F.max_by(F.struct("drawdown_no", "created_at"), rank).alias("__latest")
+    return (
+        drawdowns.where(F.col("loan_id").isNotNull())
+        .groupBy("loan_id")
+        .agg(picked)
+        .select(
+            "loan_id",
+            F.col("__latest.drawdown_no").alias("latest_drawdown_no"),
+            F.col("__latest.created_at").alias("created_at"),
+        )
+    )
 
 
 def idle_days(loans: DataFrame, drawdowns: DataFrame, as_of: dt.date) -> DataFrame:

@@ -31,7 +31,7 @@ WITH e AS (
     WHERE status_id IS NOT NULL AND status_id <> 0 GROUP BY loan_id
 ), latest AS (
     SELECT loan_id, created_at,
-           row_number() OVER (PARTITION BY loan_id ORDER BY drawdown_no DESC NULLS FIRST) AS rn
+           row_number() OVER (PARTITION BY loan_id ORDER BY drawdown_no DESC NULLS FIRST, created_at DESC NULLS LAST) AS rn
     FROM drawdowns
 ), freq AS (
     SELECT loan_id, count(*) AS n, max(value) AS v FROM loan_attrs

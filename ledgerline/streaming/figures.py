@@ -40,7 +40,12 @@ def factor_daily_updates(factor_history: DataFrame, codes: AllowanceCodes = ALLO
 
 
 def latest_position_updates(positions: DataFrame) -> DataFrame:
-    """Per (account, drawdown), the row with the greatest run date, then process date."""
+    """Per (account, drawdown), the row with the greatest run date, then process date.
+
+    Rows still tied are decided by the remaining columns in table order (NULL
+    lowest), so replays pick the same row.  ``max`` of a struct is a declarative
+    aggregate: it keeps one row of state per key and merges partial results.
+    """
     cols = [c for c in positions.columns if c not in POSITION_KEY]
     ordered = ["run_date", "process_date"] + [c for c in cols if c not in ("run_date", "process_date")]
     best = F.max(F.struct(*[F.col(c) for c in ordered])).alias("__best")
