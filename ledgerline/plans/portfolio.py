@@ -505,13 +505,15 @@ def portfolio_report(
     catalog: DataFrame,
     as_of: dt.date,
     codes: PortfolioCodes = PORTFOLIO,
+    ids: dict[str, int | None] | None = None,
 ) -> DataFrame:
     """The 37-column balance and aging report, one row per approved loan and partner rows.
 
     Attribute conflicts and unreadable notes fail the query only for loans the
     report returns.  Rows are not sorted; sort when presenting, not before a write.
+    ``ids`` are the resolved catalogue codes, when the caller already has them.
     """
-    ids = resolve_portfolio_codes(catalog, codes)
+    ids = ids or resolve_portfolio_codes(catalog, codes)
     header = report_header(loans, applications, positions, catalog, codes)
 
     # Per-loan figures, each one row per loan, joined on loan_id.
@@ -789,7 +791,9 @@ def portfolio_balance_report_job(
         t.audit_log, t.loan_attrs, t.catalog_codes, as_of,
     )
     target = target or default_target(spark, root, "portfolio_balance_report")
-    ensure_table(spark, target, report.schema)
+    # A missing table gets the report's own (all-nullable) schema: write the rows
+    # directly, and create it empty only when there are none.
     if not overwrite_table(report, target, skip_if_empty=True):
+        ensure_table(spark, target, report.schema)
         return report.where(F.lit(False))
     return spark.read.parquet(target).orderBy("account")

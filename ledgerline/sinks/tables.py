@@ -19,7 +19,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,17 +90,21 @@ def write_replacing(
     """Replace the folder at ``path`` with ``df``, only once the new copy is complete.
 
     With ``skip_if_empty`` an empty ``df`` leaves the old contents and returns False.
-    The emptiness check reads the staged copy, so ``df`` is computed once.
+    The rows are counted while they are written (an observed metric), so ``df`` is
+    computed once and no second pass checks for emptiness.
     """
     spark = df.sparkSession
     tag = uuid.uuid4().hex
     staging = f"{path.rstrip('/')}.staging-{tag}"
+    written = Observation(f"rows_{tag}")
+    if skip_if_empty:
+        df = df.observe(written, F.count(F.lit(1)).alias("rows"))
     writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     try:
         writer.save(staging)
-        if skip_if_empty and spark.read.format(fmt).load(staging).isEmpty():
+        if skip_if_empty and written.get["rows"] == 0:
             remove_own_folder(spark, staging)
             return False
         if table_exists(spark, path):

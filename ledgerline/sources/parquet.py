@@ -20,18 +20,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 class Tables:
     """Lazy access to the tables under one root: ``Tables(spark, root).loans``.
 
-    Each attribute read builds a fresh scan, so Catalyst prunes columns and pushes
-    filters separately for every use; nothing is cached or collected.
+    A table is opened once per instance (its files listed and its schema read);
+    every use still plans its own scan, so Catalyst prunes columns and pushes
+    filters separately for each.  No data is cached or collected.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._opened: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
+        return self[name]
 
     def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        if name not in self._opened:
+            self._opened[name] = read_table(self.spark, self.root, name)
+        return self._opened[name]
