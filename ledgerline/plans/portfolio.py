@@ -413,16 +413,30 @@ def log_entries(audit_log: DataFrame, type_id: int | None, prefix: str) -> DataF
     )
 
 
+def _pair_with_entries(df: DataFrame, entries: DataFrame, prefix: str) -> DataFrame:
+    """Rows of ``df`` times their account's entries; rows without entries kept once with NULLs.
+
+    Written as an inner join plus an anti-join rather than a left outer join:
+    adaptive execution can split a skewed partition on either side of an inner
+    join, so one account holding a large share of the log does not end up in a
+    single task, while a left outer join could only split its left side.
+    """
+    key = f"__{prefix}_account"
+    matched = df.join(entries, F.col("account") == F.col(key), "inner").drop(key)
+    alone = df.join(entries.select(key), F.col("account") == F.col(key), "left_anti")
+    for name, dtype in entries.drop(key).dtypes:
+        alone = alone.withColumn(name, F.lit(None).cast(dtype))
+    return matched.unionByName(alone)
+
+
 def with_date_notes(df: DataFrame, audit_log: DataFrame, new_type: int | None, previous_type: int | None) -> DataFrame:
     """Every pairing of the account's new-date and previous-date entries.
 
     m and n entries give m x n rows; no entries give one row with NULLs.  This
     fan-out is the documented grain of the report, not an accident of the plan.
     """
-    new = log_entries(audit_log, new_type, "new")
-    prev = log_entries(audit_log, previous_type, "previous")
-    out = df.join(new, F.col("account") == F.col("__new_account"), "left").drop("__new_account")
-    return out.join(prev, F.col("account") == F.col("__previous_account"), "left").drop("__previous_account")
+    out = _pair_with_entries(df, log_entries(audit_log, new_type, "new"), "new")
+    return _pair_with_entries(out, log_entries(audit_log, previous_type, "previous"), "previous")
 
 
 def position_flags(positions: DataFrame, loans: DataFrame, codes: PortfolioCodes = PORTFOLIO) -> DataFrame:
@@ -748,7 +762,7 @@ def contract_date_from_notes_job(spark: SparkSession, root: str) -> DataFrame:
     ids = resolve_portfolio_codes(t.catalog_codes)
     prev = log_entries(t.audit_log, ids["previous_date"], "previous")
     base = eligible_loans(t.loans).select("loan_id", "account", "contract_date")
-    out = base.join(prev, F.col("account") == F.col("__previous_account"), "left")
+    out = _pair_with_entries(base, prev, "previous")
     return out.select(
         "loan_id", "previous_log_id", override_date("previous_note", "contract_date").alias("contract_date")
     )
@@ -796,4 +810,4 @@ def portfolio_balance_report_job(
     if not overwrite_table(report, target, skip_if_empty=True):
         ensure_table(spark, target, report.schema)
         return report.where(F.lit(False))
-    return spark.read.parquet(target).orderBy("account")
+    return spark.read.parquet(target).orderBy(F.asc_nulls_last("account"))

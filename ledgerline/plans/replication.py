@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from ledgerline.sinks.tables import ensure_table, overwrite_table, remove_own_folder, table_exists, write_replacing
 from ledgerline.sinks.upsert import upsert
 from ledgerline.sources.change_sets import scan_incremental
-from ledgerline.sources.extracts import export_ndjson, extract_path, read_ndjson
+from ledgerline.sources.extracts import export_ndjson_counted, extract_path, read_ndjson
 
 # Replication modes as configurations name them.
 FULL = "truncar"
@@ -106,10 +106,9 @@ def replicate_table(spark: SparkSession, spec: TableSpec, as_of: dt.date, extrac
     """Ensure, extract, load and overwrite or merge one table; returns row counts."""
     df = source_frame(spec, as_of)
     ensure_table(spark, spec.target, df.schema)
-    path = export_ndjson(df, extract_root, spec.source, spec.name, as_of)
+    path, extracted = export_ndjson_counted(df, extract_root, spec.source, spec.name, as_of)
     target_schema = spark.read.parquet(spec.target).schema
     loaded = read_ndjson(spark, path, target_schema)
-    extracted = spark.read.text(path).count()
     if spec.mode in UPSERT_MODES:
         staged = f"{spec.target.rstrip('/')}.merge-staging-{uuid.uuid4().hex}"
         try:

@@ -78,6 +78,48 @@ def product_summary(loans: DataFrame, applications: DataFrame, catalog: DataFram
     )
 
 
+#: Days-overdue buckets of the collections view: (order, label, lowest day, highest day).
+OVERDUE_BUCKETS = (
+    (1, "current", 0, 0),
+    (2, "1-30", 1, 30),
+    (3, "31-60", 31, 60),
+    (4, "61-90", 61, 90),
+    (5, "91+", 91, None),
+)
+
+
+def overdue_bucket(days) -> tuple:
+    """(order, label) columns of the bucket of a clamped days-overdue column; NULL is 'unknown'."""
+    order = F.when(days.isNull(), F.lit(6))
+    label = F.when(days.isNull(), F.lit("unknown"))
+    for rank, name, lo, hi in OVERDUE_BUCKETS:
+        cond = days >= lo if hi is None else days.between(lo, hi)
+        order = order.when(cond, F.lit(rank))
+        label = label.when(cond, F.lit(name))
+    return order, label
+
+
+def overdue_buckets(loans: DataFrame, positions: DataFrame, aging: DataFrame,
+                    codes: PortfolioCodes = PORTFOLIO) -> DataFrame:
+    """Approved loans by the days-overdue bucket of their summary positions.
+
+    A loan counts once per bucket its summary rows fall in; its principal and
+    overdue principal come from the aging figures (absent = 0).
+    """
+    elig = eligible_loans(loans, codes).select("loan_id", "account")
+    pos = summary_positions(positions, codes).select("account", clamp_negative("days_overdue").alias("d"))
+    order, label = overdue_bucket(F.col("d"))
+    pairs = pos.join(elig, "account", "inner").select(
+        order.alias("bucket_order"), label.alias("bucket"), "loan_id"
+    ).distinct()
+    money = aging.select("loan_id", "principal_balance", "principal_overdue")
+    return pairs.join(money, "loan_id", "left").groupBy("bucket_order", "bucket").agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.sum(F.coalesce(F.col("principal_balance"), F.lit(0))).cast(MONEY).alias("principal_balance"),
+        F.sum(F.coalesce(F.col("principal_overdue"), F.lit(0))).cast(MONEY).alias("principal_overdue"),
+    )
+
+
 def rating_profile(positions: DataFrame, codes: PortfolioCodes = PORTFOLIO) -> DataFrame:
     """Per rating as stored: summary positions, how many are overdue and their balance."""
     return summary_positions(positions, codes).groupBy("rating").agg(
@@ -212,6 +254,12 @@ def product_portfolio_summary_job(spark: SparkSession, root: str, as_of: dt.date
     return product_summary(t.loans, t.applications, t.catalog_codes, _aging(t, as_of))
 
 
+def portfolio_overdue_buckets_job(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    pin_utc(spark)
+    t = Tables(spark, root)
+    return overdue_buckets(t.loans, t.positions, _aging(t, as_of))
+
+
 def rating_overdue_profile_job(spark: SparkSession, root: str) -> DataFrame:
     return rating_profile(Tables(spark, root).positions)
 

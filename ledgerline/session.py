@@ -41,6 +41,7 @@ def build_session(
         builder = builder.master(master)
     settings = dict(JOB_SETTINGS)
     settings["spark.ui.enabled"] = "false"
+    settings["spark.ui.showConsoleProgress"] = "false"
     if shuffle_partitions is not None:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(extra or {})

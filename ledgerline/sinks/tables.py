@@ -86,27 +86,27 @@ def write_replacing(
     max_records_per_file: int | None = None,
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
-) -> bool:
+) -> int | None:
     """Replace the folder at ``path`` with ``df``, only once the new copy is complete.
 
-    With ``skip_if_empty`` an empty ``df`` leaves the old contents and returns False.
-    The rows are counted while they are written (an observed metric), so ``df`` is
-    computed once and no second pass checks for emptiness.
+    Returns the number of rows written.  With ``skip_if_empty`` an empty ``df``
+    leaves the old contents and returns None.  Rows are counted while they are
+    written (an observed metric), so ``df`` is computed once.
     """
     spark = df.sparkSession
     tag = uuid.uuid4().hex
     staging = f"{path.rstrip('/')}.staging-{tag}"
     written = Observation(f"rows_{tag}")
-    if skip_if_empty:
-        df = df.observe(written, F.count(F.lit(1)).alias("rows"))
+    df = df.observe(written, F.count(F.lit(1)).alias("rows"))
     writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     try:
         writer.save(staging)
-        if skip_if_empty and written.get["rows"] == 0:
+        rows = int(written.get["rows"])
+        if skip_if_empty and rows == 0:
             remove_own_folder(spark, staging)
-            return False
+            return None
         if table_exists(spark, path):
             replaced = f"{path.rstrip('/')}.replaced-{tag}"
             _rename(spark, path, replaced)
@@ -123,14 +123,14 @@ def write_replacing(
             _rename(spark, staging, path)
     finally:
         remove_own_folder(spark, staging)
-    return True
+    return rows
 
 
 def write_replacing_json(
     df: DataFrame, path: str, max_records_per_file: int | None = None, options: dict[str, str] | None = None
-) -> None:
-    """Replace the folder at ``path`` with ``df`` as newline-delimited JSON."""
-    write_replacing(df, path, max_records_per_file=max_records_per_file, fmt="json", options=options)
+) -> int:
+    """Replace the folder at ``path`` with ``df`` as newline-delimited JSON; returns the rows written."""
+    return write_replacing(df, path, max_records_per_file=max_records_per_file, fmt="json", options=options)
 
 
 def overwrite_table(df: DataFrame, path: str, skip_if_empty: bool = True) -> bool:
@@ -143,7 +143,7 @@ def overwrite_table(df: DataFrame, path: str, skip_if_empty: bool = True) -> boo
     spark = df.sparkSession
     if table_exists(spark, path):
         df = conform(df, table_schema(spark, path))
-    return write_replacing(df, path, skip_if_empty=skip_if_empty)
+    return write_replacing(df, path, skip_if_empty=skip_if_empty) is not None
 
 
 def append_by_name(df: DataFrame, path: str) -> None:

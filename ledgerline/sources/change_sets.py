@@ -40,6 +40,17 @@ def scan_incremental(
     return df.where(changed_since(created, modified, as_of, days))
 
 
+def scan_query(spark: SparkSession, sql: str | None, args: dict | None = None) -> DataFrame:
+    """The result of a source query over registered tables, with bound parameters.
+
+    ``args`` binds named ``:markers`` (lists bind as arrays).  A missing query is
+    an error rather than a silent full-table read.
+    """
+    if not sql:
+        raise ValueError("a query read needs a query")
+    return spark.sql(sql, args=args) if args else spark.sql(sql)
+
+
 def scan_jdbc_table(
     spark: SparkSession,
     url: str,

@@ -44,14 +44,26 @@ def export_ndjson(
     max_records_per_file: int = DEFAULT_CHUNK_ROWS,
 ) -> str:
     """Write ``df`` as the dated extract of ``source.table``; returns its folder."""
+    return export_ndjson_counted(df, root, source, table, as_of, max_records_per_file)[0]
+
+
+def export_ndjson_counted(
+    df: DataFrame,
+    root: str,
+    source: str,
+    table: str,
+    as_of: dt.date,
+    max_records_per_file: int = DEFAULT_CHUNK_ROWS,
+) -> tuple[str, int]:
+    """Write the dated extract; returns its folder and the rows written (counted while writing)."""
     path = extract_path(root, source, table, as_of)
-    write_replacing_json(
+    rows = write_replacing_json(
         df,
         path,
         max_records_per_file=max_records_per_file,
         options={"timestampFormat": TIMESTAMP_FORMAT, "timestampNTZFormat": TIMESTAMP_NTZ_FORMAT},
     )
-    return path
+    return path, rows
 
 
 def _has_data_files(spark: SparkSession, path: str) -> bool:
