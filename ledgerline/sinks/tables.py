@@ -10,7 +10,7 @@ swaps it into place only after the write succeeded:
     <table>.staging-<id>   renamed to <table>; the replaced copy is removed.
 
 This assumes one writer per table.  On an object store without atomic rename,
-use a transactional table format instead; the functions keep the same contract.
+use a transactional table format instead; the functions behave the same.
 Appends add new files and never rewrite existing ones.
 """
 
