@@ -100,3 +100,13 @@ def conform(df: DataFrame, schema: T.StructType, sentinels: Sequence[str] = NULL
             value = F.lit(None)
         cols.append(value.cast(f.dataType).alias(f.name))
     return df.select(*cols)
+
+
+def align(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Match ``df`` to ``schema`` by column name: add missing columns as NULL, drop extra
+    ones, reorder, and cast; values are otherwise unchanged (no sentinel handling)."""
+    have = set(df.columns)
+    return df.select(*[
+        (F.col(f"`{f.name}`") if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in schema.fields
+    ])

@@ -807,7 +807,7 @@ def portfolio_balance_report_job(
     target = target or default_target(spark, root, "portfolio_balance_report")
     # A missing table gets the report's own (all-nullable) schema: write the rows
     # directly, and create it empty only when there are none.
-    if not overwrite_table(report, target, skip_if_empty=True):
+    if not overwrite_table(report, target, skip_if_empty=True, sanitize=True):
         ensure_table(spark, target, report.schema)
         return report.where(F.lit(False))
     return spark.read.parquet(target).orderBy(F.asc_nulls_last("account"))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.operators.conform import conform, nullable_schema
+from ledgerline.operators.conform import align, conform, nullable_schema
 
 
 def _fs(spark: SparkSession, path: str):
@@ -133,16 +133,19 @@ def write_replacing_json(
     return write_replacing(df, path, max_records_per_file=max_records_per_file, fmt="json", options=options)
 
 
-def overwrite_table(df: DataFrame, path: str, skip_if_empty: bool = True) -> bool:
+def overwrite_table(df: DataFrame, path: str, skip_if_empty: bool = True, sanitize: bool = False) -> bool:
     """Replace a table's rows, keeping the table's schema when it exists.
 
-    The rows are conformed to the existing schema (columns added, dropped,
-    reordered and cast).  With ``skip_if_empty`` no rows means no write.  A write
-    that fails leaves the previous contents.  Returns whether the table changed.
+    The rows are matched to the existing schema by name (columns added, dropped,
+    reordered and cast).  With ``sanitize`` they are conformed instead, which also
+    turns the texts that stand for NULL into NULL (see ``operators.conform``).  With
+    ``skip_if_empty`` no rows means no write.  A write that fails leaves the
+    previous contents.  Returns whether the table changed.
     """
     spark = df.sparkSession
     if table_exists(spark, path):
-        df = conform(df, table_schema(spark, path))
+        schema = table_schema(spark, path)
+        df = conform(df, schema) if sanitize else align(df, schema)
     return write_replacing(df, path, skip_if_empty=skip_if_empty) is not None
 
 
@@ -151,13 +154,7 @@ def append_by_name(df: DataFrame, path: str) -> None:
 
     Existing files are not touched; new files are added beside them.
     """
-    spark = df.sparkSession
-    target = table_schema(spark, path)
-    have = set(df.columns)
-    cols = [
-        (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name) for f in target.fields
-    ]
-    df.select(*cols).write.mode("append").parquet(path)
+    align(df, table_schema(df.sparkSession, path)).write.mode("append").parquet(path)
 
 
 def copy_by_position(source: DataFrame, path: str) -> None:

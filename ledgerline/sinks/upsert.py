@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.conform import conform
+from ledgerline.operators.conform import align
 from ledgerline.sinks.tables import table_schema, write_replacing
 
 
@@ -61,7 +61,7 @@ def upsert(spark: SparkSession, path: str, changes: DataFrame, key: str) -> Data
     target row.
     """
     target = spark.read.parquet(path)
-    changes = conform(changes, table_schema(spark, path))
+    changes = align(changes, table_schema(spark, path))
     if key not in target.columns:
         raise ValueError(f"key {key!r} is not a column of {path}")
     clash = conflicting_changes(target, changes, key).limit(1).collect()

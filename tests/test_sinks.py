@@ -167,3 +167,14 @@ def test_extract_load_rejects_missing_files_and_bad_values(spark, tmp_dir):
         fh.write('{"loan_id": "three", "amount": 1}\n')
     with pytest.raises(Exception):
         read_ndjson(spark, f"{tmp_dir}/x", schema).collect()
+
+
+def test_overwrite_keeps_text_values_unless_sanitized(spark, tmp_dir):
+    path = f"{tmp_dir}/t"
+    schema = "id bigint, note string"
+    ensure_table(spark, path, T.StructType.fromDDL(schema))
+    rows = spark.createDataFrame([(1, "None"), (2, "nan"), (3, "")], schema)
+    overwrite_table(rows, path)
+    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [(1, "None"), (2, "nan"), (3, "")]
+    overwrite_table(rows, path, sanitize=True)
+    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [(1, None), (2, None), (3, "")]
