@@ -157,13 +157,15 @@ def test_weekly_allowance_second_run_appends_nothing(spark, data_root, tmp_dir):
 
 
 def test_rollover_conserves_rows_and_reruns_move_nothing(spark, data_root, tmp_dir):
-    t = Tables(spark, f"{data_root}/odd")
+    # Only the largest tables hold allowance rows from before June.
+    t = Tables(spark, f"{data_root}/sf0.1")
     live, hist = f"{tmp_dir}/live", f"{tmp_dir}/hist"
     write_replacing(t.allowance, live)
     before = spark.read.parquet(live).count()
     assert monthly_rollover(spark, live, hist, dt.date(2026, 6, 2)).count() == 0
     moved = monthly_rollover(spark, live, hist, dt.date(2026, 6, 1)).count()
     after = spark.read.parquet(live).count()
+    assert moved > 0
     assert before == after + moved
     assert spark.read.parquet(hist).count() == moved
     assert monthly_rollover(spark, live, hist, dt.date(2026, 6, 1)).count() == 0
