@@ -39,6 +39,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a single file (on any Hadoop file system)."""
+    fs, jpath, _ = _fs(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isFile())
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder this module created in the same run (staging or replaced copy)."""
     fs, jpath, _ = _fs(spark, path)

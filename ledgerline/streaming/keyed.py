@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.session import checkpoint_dir
+from ledgerline.sinks.tables import is_file
 
 
 def read_stream(
@@ -31,8 +31,7 @@ def read_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if os.path.isfile(local):
+    if is_file(spark, path):
         # The file source watches folders; a lone file is read as a one-file glob.
         parent, name = os.path.split(path.rstrip("/"))
         return reader.option("basePath", parent).parquet(os.path.join(parent, f"{name[:-1]}[{name[-1]}]"))
@@ -40,12 +39,13 @@ def read_stream(
 
 
 def state_location(spark: SparkSession, target: str, name: str) -> str:
-    """Checkpoint folder of a stream: under the cluster's checkpoint folder when set."""
-    base = checkpoint_dir(spark)
-    if base:
-        tail = target.rstrip("/").replace(":", "").replace("/", "_")
-        return f"{base.rstrip('/')}/streams/{name}/{tail}"
-    return f"{target.rstrip('/')}.checkpoint/{name}"
+    """Checkpoint folder of a stream, kept inside its target table's folder.
+
+    Progress and output live and go together: a target removed or copied elsewhere
+    takes its progress with it, so a restart never skips input whose output is
+    gone.  Readers of the table ignore folders whose names start with '_'.
+    """
+    return f"{target.rstrip('/')}/_checkpoint/{name}"
 
 
 class KeyedChangelog:

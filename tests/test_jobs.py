@@ -144,12 +144,13 @@ def test_current_plus_overdue_is_total_without_null_due_dates(spark, data_root):
 
 
 def test_weekly_allowance_second_run_appends_nothing(spark, data_root, tmp_dir):
-    t = Tables(spark, f"{data_root}/sf0.001")
+    t = Tables(spark, f"{data_root}/sf0.01")
     live = f"{tmp_dir}/allowance"
     write_replacing(t.allowance, live)
     day = dt.date(2026, 6, 22)
     first = weekly_allowance(spark, t.employees, t.factor_history, t.catalog_codes, live, day, [21, 22])
     n = first.count()
+    assert n > 0
     assert spark.read.parquet(live).count() == t.allowance.count() + n
     second = weekly_allowance(spark, t.employees, t.factor_history, t.catalog_codes, live, day, [21, 22])
     assert second.count() == 0
