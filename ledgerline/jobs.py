@@ -68,6 +68,7 @@ JOBS: dict[str, Job] = {
     "product_portfolio_summary": summaries.product_portfolio_summary_job,
     "rating_overdue_profile": summaries.rating_overdue_profile_job,
     "portfolio_overdue_buckets": summaries.portfolio_overdue_buckets_job,
+    "portfolio_month_end_indicators": summaries.portfolio_month_end_indicators_job,
     "allowance_cost_by_role": summaries.allowance_cost_by_role_job,
     "audit_log_daily_type_counts": summaries.audit_log_daily_type_counts_job,
     "drawdown_status_summary": summaries.drawdown_status_summary_job,

@@ -299,6 +299,25 @@ def latest_drawdown(drawdowns: DataFrame) -> DataFrame:
     )
 
 
+def drawdown_figures(drawdowns: DataFrame, as_of: dt.date, codes: PortfolioCodes = PORTFOLIO) -> DataFrame:
+    """Per loan, in one aggregate: live drawdowns and idle days since the latest drawdown.
+
+    The latest drawdown is the highest-numbered one (NULL ranks highest, any
+    status; ties go to the most recent creation), as in :func:`latest_drawdown`.
+    """
+    live = F.col("status_id").isNotNull() & (F.col("status_id") != codes.cancelled_status)
+    rank = F.struct(F.col("drawdown_no").isNull(), F.col("drawdown_no"), F.col("created_at"))
+    return (
+        drawdowns.where(F.col("loan_id").isNotNull())
+        .groupBy("loan_id")
+        .agg(
+            F.count(F.when(live, 1)).alias("drawdowns"),
+            F.max_by(F.col("created_at"), rank).alias("__latest_created"),
+        )
+        .select("loan_id", "drawdowns", days_since("__latest_created", as_of).alias("idle_days"))
+    )
+
+
 def idle_days(loans: DataFrame, drawdowns: DataFrame, as_of: dt.date) -> DataFrame:
     """Per loan: days since its highest-numbered drawdown was created; NULL without one."""
     latest = latest_drawdown(drawdowns)
@@ -534,14 +553,10 @@ def portfolio_report(
     # Per-loan figures, each one row per loan, joined on loan_id.
     aging = aging_balances(drawdowns, installments, lines, as_of, codes)
     attrs_per_loan = attribute_values(attrs, ids["frequency"], ids["funding"])
-    latest = latest_drawdown(drawdowns).select(
-        "loan_id", days_since("created_at", as_of).alias("idle_days")
-    )
     report = (
         header.join(aging, "loan_id", "left")
         .join(payment_summary(installments, codes), "loan_id", "left")
-        .join(drawdown_counts(drawdowns, codes), "loan_id", "left")
-        .join(latest, "loan_id", "left")
+        .join(drawdown_figures(drawdowns, as_of, codes), "loan_id", "left")
         .join(attrs_per_loan, "loan_id", "left")
     )
 

@@ -24,6 +24,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -136,23 +137,38 @@ def check_specs(specs: Sequence[TableSpec]) -> None:
 
 
 def replicate_tables(
-    spark: SparkSession, specs: Sequence[TableSpec], as_of: dt.date, extract_root: str
+    spark: SparkSession,
+    specs: Sequence[TableSpec],
+    as_of: dt.date,
+    extract_root: str,
+    parallel: int = 4,
 ) -> DataFrame:
     """Run every enabled spec; a failing spec does not stop the others.
 
-    Returns one row per enabled spec (target, mode, extracted_rows, target_rows).
-    If any spec failed, raises :class:`ReplicationError` after all specs ran.
+    Specs write distinct targets, so up to ``parallel`` of them are submitted at
+    once from driver threads and the cluster runs their jobs side by side.
+    Returns one row per enabled spec (target, mode, extracted_rows, target_rows),
+    in spec order.  If any spec failed, raises :class:`ReplicationError` after
+    all specs ran.
     """
     check_specs(specs)
-    results: list[dict] = []
-    failures: dict[str, BaseException] = {}
-    for spec in specs:
-        if not spec.enabled:
-            continue
+    enabled = [spec for spec in specs if spec.enabled]
+
+    def attempt(spec: TableSpec):
         try:
-            results.append(replicate_table(spark, spec, as_of, extract_root))
+            return replicate_table(spark, spec, as_of, extract_root), None
         except Exception as exc:
+            return None, exc
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        outcomes = list(pool.map(attempt, enabled))
+    results: list[dict] = []
+    failures: dict[str, BaseException] = {}
+    for spec, (result, exc) in zip(enabled, outcomes):
+        if exc is not None:
             failures[spec.name] = exc
+        else:
+            results.append(result)
     if failures:
         names = ", ".join(sorted(failures))
         raise ReplicationError(f"replication failed for: {names}", results, failures)

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import clamp_negative, strict_note_amount, utc_date
 from ledgerline.plans.codes import PORTFOLIO, PortfolioCodes
-from ledgerline.plans.portfolio import MONEY, aging_balances, eligible_loans, summary_positions
+from ledgerline.plans.portfolio import (
+    MONEY,
+    aging_balances,
+    aging_balances_for_dates,
+    eligible_loans,
+    summary_positions,
+)
 from ledgerline.session import pin_utc
 from ledgerline.sources.parquet import Tables
 
@@ -120,6 +126,26 @@ def overdue_buckets(loans: DataFrame, positions: DataFrame, aging: DataFrame,
     )
 
 
+def month_end_indicators(aging_by_date: DataFrame) -> DataFrame:
+    """Per cut-off date: loans with principal, principal and overdue principal, overdue share.
+
+    Built on the multi-date aging (one pass over the lines for all cut-offs).
+    ``overdue_share`` is overdue principal over principal, NULL when there is none.
+    """
+    has_principal = F.col("principal_balance") != 0
+    out = aging_by_date.groupBy("as_of").agg(
+        F.count(F.when(has_principal, 1)).alias("loans_with_principal"),
+        F.count(F.when(F.col("principal_overdue") > 0, 1)).alias("loans_overdue"),
+        F.sum("principal_balance").cast(MONEY).alias("principal_balance"),
+        F.sum("principal_overdue").cast(MONEY).alias("principal_overdue"),
+    )
+    share = F.when(
+        F.col("principal_balance") != 0,
+        F.round(F.col("principal_overdue").cast("double") / F.col("principal_balance").cast("double"), 6),
+    )
+    return out.withColumn("overdue_share", share)
+
+
 def rating_profile(positions: DataFrame, codes: PortfolioCodes = PORTFOLIO) -> DataFrame:
     """Per rating as stored: summary positions, how many are overdue and their balance."""
     return summary_positions(positions, codes).groupBy("rating").agg(
@@ -260,6 +286,17 @@ def portfolio_overdue_buckets_job(spark: SparkSession, root: str, as_of: dt.date
     return overdue_buckets(t.loans, t.positions, _aging(t, as_of))
 
 
+def portfolio_month_end_indicators_job(spark: SparkSession, root: str) -> DataFrame:
+    """Month-end indicators for January to June 2026 from the current schedule."""
+    pin_utc(spark)
+    t = Tables(spark, root)
+    dates = [dt.date(2026, m, 1) for m in range(2, 8)]
+    month_ends = [d - dt.timedelta(days=1) for d in dates]
+    return month_end_indicators(
+        aging_balances_for_dates(t.drawdowns, t.installments, t.installment_lines, month_ends)
+    )
+
+
 def rating_overdue_profile_job(spark: SparkSession, root: str) -> DataFrame:
     return rating_profile(Tables(spark, root).positions)
 
