@@ -441,9 +441,11 @@ def _pair_with_entries(df: DataFrame, entries: DataFrame, prefix: str) -> DataFr
     single task, while a left outer join could only split its left side.
     """
     key = f"__{prefix}_account"
-    # Both joins read the same two inputs, so their shuffles are planned once and reused.
     matched = df.join(entries, F.col("account") == F.col(key), "inner").drop(key)
-    alone = df.join(entries, F.col("account") == F.col(key), "left_anti")
+    # The accounts that have entries, deduplicated map-side first, so the
+    # anti-join's right side holds one row per account however busy it is.
+    accounts = entries.select(key).distinct()
+    alone = df.join(accounts, F.col("account") == F.col(key), "left_anti")
     for name, dtype in entries.drop(key).dtypes:
         alone = alone.withColumn(name, F.lit(None).cast(dtype))
     return matched.unionByName(alone)
