@@ -61,14 +61,6 @@ def resolve_codes_frame(catalog: DataFrame, pairs: Sequence[tuple[str, str]]) ->
     )
 
 
-def catalog_ids(catalog: DataFrame, name: str, code: str | None = None) -> DataFrame:
-    """Ids of one catalogue, optionally only rows with an exact code (broadcast)."""
-    rows = catalog.where(F.col("catalog") == name)
-    if code is not None:
-        rows = rows.where(F.col("code") == code)
-    return F.broadcast(rows.select("id").distinct())
-
-
 def catalog_decoder(
     catalog: DataFrame, name: str, key: str = "id", value: str = "description", prefix: str = "dec"
 ) -> DataFrame:

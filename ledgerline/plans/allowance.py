@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import full_name, midnight_utc
+from ledgerline.functions.columns import audit_stamp, full_name, midnight_utc
 from ledgerline.operators.relational import anti_join_not_in, filter_day, filter_in_list, join_band
 from ledgerline.plans.codes import ALLOWANCE, AllowanceCodes
 from ledgerline.session import pin_utc
@@ -139,13 +139,17 @@ def allowance_rows(
     candidates = active_employees_in_roles(employees, roles).join(role_ids, "role_id", "left_semi")
     matched = band_matches(candidates, factor_history, catalog, as_of, codes)
     named = matched.join(employee_names(employees), "employee_id", "inner")
-    rows = named.select(
-        F.lit(None).cast("bigint").alias("id"),
-        "employee_id",
-        "employee_name",
-        allowance_amount(second_factor, codes).alias("allowance"),
-        F.lit(codes.batch_user).cast("bigint").alias("created_by"),
-        F.lit(stamp).cast("timestamp").alias("created_at"),
+    rows = audit_stamp(
+        named.select(
+            F.lit(None).cast("bigint").alias("id"),
+            "employee_id",
+            "employee_name",
+            allowance_amount(second_factor, codes).alias("allowance"),
+        ),
+        stamp,
+        codes.batch_user,
+    ).select(
+        *ALLOWANCE_COLUMNS[:6],
         F.lit(None).cast("bigint").alias("modified_by"),
         F.lit(None).cast("timestamp").alias("modified_at"),
     )

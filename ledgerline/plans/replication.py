@@ -28,7 +28,6 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerline.sinks.tables import ensure_table, overwrite_table, remove_own_folder, table_exists, write_replacing
 from ledgerline.sinks.upsert import upsert
@@ -198,14 +197,3 @@ def catch_up(
         replicate_table(spark, spec, day, extract_root)
         spark.createDataFrame([(day,)], "day date").write.mode("overwrite").json(marker)
     return spark.read.parquet(spec.target)
-
-
-def extracted_frame(spark: SparkSession, spec: TableSpec, as_of: dt.date, extract_root: str) -> DataFrame:
-    """An extract read back with the target's schema."""
-    schema = spark.read.parquet(spec.target).schema
-    return read_ndjson(spark, extract_path(extract_root, spec.source, spec.name, as_of), schema)
-
-
-def count_rows(df: DataFrame) -> int:
-    """Row count as one aggregate."""
-    return df.agg(F.count(F.lit(1))).first()[0]

@@ -17,8 +17,6 @@ Appends add new files and never rewrite existing ones.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -191,8 +189,3 @@ def schema_rows(spark: SparkSession, schema: T.StructType, with_nullable: bool =
     ]
     df = spark.createDataFrame(rows, "ordinal int, column_name string, data_type string, nullable boolean")
     return df if with_nullable else df.drop("nullable")
-
-
-def columns_of(spark: SparkSession, path: str) -> Sequence[str]:
-    """Column names of an existing table."""
-    return table_schema(spark, path).names
