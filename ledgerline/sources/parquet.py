@@ -22,10 +22,14 @@ class Tables:
 
     A table is opened once per instance (its files listed and its schema read);
     every use still plans its own scan, so Catalyst prunes columns and pushes
-    filters separately for each.  No data is cached or collected.
+    filters separately for each.  No data is cached or collected.  Business times
+    are UTC, so opening tables pins the session time zone to UTC.
     """
 
     def __init__(self, spark: SparkSession, root: str):
+        from ledgerline.session import pin_utc
+
+        pin_utc(spark)
         self.spark = spark
         self.root = root
         self._opened: dict[str, DataFrame] = {}
