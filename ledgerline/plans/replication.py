@@ -122,6 +122,61 @@ def replicate_table(spark: SparkSession, spec: TableSpec, as_of: dt.date, extrac
     return {"target": spec.name, "mode": spec.mode, "extracted_rows": extracted, "target_rows": target_rows}
 
 
+#: Keys of a table entry in a replication configuration, as configurations spell them:
+#: enabled flag, mode, source query, merge key, creation column, modification column,
+#: look-back days, and an explicit target.
+CONFIG_KEYS = ("subir", "modo", "query", "pk", "columna_creacion", "columna_modificacion", "dias_delta", "destino")
+
+_FALSE_TEXTS = ("false", "0", "no", "n", "off", "")
+
+
+def _flag(value) -> bool:
+    """A configuration flag; text such as 'false' or '0' reads as False."""
+    if isinstance(value, str):
+        return value.strip().lower() not in _FALSE_TEXTS
+    return bool(value)
+
+
+def specs_from_config(
+    spark: SparkSession,
+    config: dict,
+    target_root: str,
+    read_table: Callable[[str, str], DataFrame],
+) -> list[TableSpec]:
+    """Table specs from a configuration nested as connection -> 'esquemas' -> schema -> table.
+
+    ``read_table(schema, table)`` opens a source table; a query mode runs its
+    ``query`` text with ``spark.sql`` (register the source tables as views first).
+    Each table replicates to ``destino`` when given, else ``<target_root>/<schema>/<table>``.
+    Missing keys take their defaults: enabled, mode 'truncar', columns
+    'fecha_creacion' and 'fecha_modificacion', one day of look-back.
+    """
+    specs: list[TableSpec] = []
+    for connection, body in config.items():
+        for schema, tables in (body or {}).get("esquemas", {}).items():
+            for table, entry in (tables or {}).items():
+                entry = entry or {}
+                unknown = set(entry) - set(CONFIG_KEYS)
+                if unknown:
+                    raise ValueError(f"{connection}.{schema}.{table}: unknown keys {sorted(unknown)}")
+                mode = entry.get("modo", FULL)
+                query_text = entry.get("query")
+                specs.append(TableSpec(
+                    name=table,
+                    target=entry.get("destino") or f"{target_root.rstrip('/')}/{schema}/{table}",
+                    mode=mode,
+                    table=(lambda s=schema, t=table: read_table(s, t)) if mode not in QUERY_MODES else None,
+                    query=(lambda q=query_text: spark.sql(q)) if (mode in QUERY_MODES and query_text) else None,
+                    key=entry.get("pk"),
+                    created=entry.get("columna_creacion", "fecha_creacion"),
+                    modified=entry.get("columna_modificacion", "fecha_modificacion"),
+                    days=int(entry.get("dias_delta", 1)),
+                    enabled=_flag(entry.get("subir", True)),
+                    source=schema,
+                ))
+    return specs
+
+
 def check_specs(specs: Sequence[TableSpec]) -> None:
     """Reject unknown modes and two specs writing one target, before anything runs."""
     seen: dict[str, str] = {}

@@ -252,3 +252,30 @@ def test_catch_up_resumes_at_the_first_unfinished_day(spark, data_root, tmp_dir)
     expected = t.loans.where((F.col("created_at") >= cut) | (F.col("modified_at") >= cut))
     assert rows(out) == rows(expected)
     assert len([n for n in os.listdir(f"{tmp_dir}/extracts/warehouse/loans") if n.endswith(".done")]) == 6
+
+
+def test_specs_from_a_nested_configuration(spark, data_root, tmp_dir):
+    from ledgerline.plans.replication import specs_from_config
+
+    t = Tables(spark, f"{data_root}/sf0.001")
+    t.loans.createOrReplaceTempView("loans_src")
+    # A made-up configuration in the nested connection / schema / table shape.
+    config = {
+        "cero": {"esquemas": {
+            "credito": {
+                "loans": {"modo": "actualizar", "pk": "loan_id", "columna_creacion": "created_at",
+                          "columna_modificacion": "modified_at"},
+                "applications": {"subir": "false"},
+                "approved": {"modo": "truncar_query",
+                             "query": "SELECT loan_id, account FROM loans_src WHERE validated = 3"},
+            },
+        }},
+    }
+    specs = specs_from_config(spark, config, f"{tmp_dir}/wh", lambda schema, table: t[table])
+    assert [(s.name, s.mode, s.enabled) for s in specs] == [
+        ("loans", "actualizar", True), ("applications", "truncar", False), ("approved", "truncar_query", True)]
+    out = {r.target: r for r in replicate_tables(spark, specs, AS_OF, f"{tmp_dir}/ex").collect()}
+    assert set(out) == {"loans", "approved"}
+    assert out["approved"].target_rows == t.loans.where("validated = 3").count()
+    with pytest.raises(ValueError, match="unknown keys"):
+        specs_from_config(spark, {"c": {"esquemas": {"s": {"x": {"mode": "truncar"}}}}}, tmp_dir, lambda s, n: None)
