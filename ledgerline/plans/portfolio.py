@@ -153,13 +153,26 @@ def installment_line_detail(drawdowns: DataFrame, installments: DataFrame, lines
     )
 
 
+def to_cents(money: Column) -> Column:
+    """A two-decimal money value as whole cents (a 64-bit integer), exactly."""
+    return (money * F.lit(100)).cast("bigint")
+
+
+def from_cents(cents: Column) -> Column:
+    """Whole cents back to money, ``decimal(38,2)``, exactly."""
+    return (cents.cast("decimal(38,0)") / F.lit(100)).cast(MONEY)
+
+
 def line_sums_per_installment(lines: DataFrame, codes: PortfolioCodes = PORTFOLIO) -> DataFrame:
-    """Per installment with lines: amount minus paid summed per concept group.
+    """Per installment with lines: amount minus paid, in cents, summed per concept group.
 
-    A line whose amount or paid is NULL adds nothing.  Installments without lines
-    do not appear, which makes them invisible to every schedule figure.
+    Sums run on 64-bit integer cents: exact for two-decimal money, and far cheaper
+    than wide decimals (whose sums would need arbitrary precision); an overflow
+    fails the query under ANSI mode rather than wrapping.  A line whose amount or
+    paid is NULL adds nothing.  Installments without lines do not appear, which
+    makes them invisible to every schedule figure.
     """
-    owed = F.col("amount") - F.col("paid")
+    owed = to_cents(F.col("amount") - F.col("paid"))
     sums = [
         F.sum(F.when(F.col("concept_id").isin(list(getattr(codes, g))), owed)).alias(g)
         for g in CONCEPT_GROUPS
@@ -213,7 +226,7 @@ def aging_measures(as_of: dt.date, codes: PortfolioCodes = PORTFOLIO) -> list[Co
         weighted = F.col(group) * F.col("repeat")
         cond = _split(when, as_of)
         value = weighted if cond is None else F.when(cond, weighted)
-        out.append(F.coalesce(F.sum(value), F.lit(0)).cast(MONEY).alias(name))
+        out.append(from_cents(F.coalesce(F.sum(value), F.lit(0))).alias(name))
     out.append(F.min(F.when(F.col("due_date") >= date_lit(as_of), F.col("due_date"))).alias("next_due_date"))
     overdue = (F.col("status") == codes.pending_status) & (F.col("due_date") < date_lit(as_of))
     out.append(F.count(F.when(overdue, F.col("installment_id"))).cast("bigint").alias("overdue_installments"))
@@ -258,7 +271,7 @@ def aging_balances_for_dates(
             value = F.when(due < F.col("as_of"), weighted)
         else:
             value = weighted
-        out.append(F.coalesce(F.sum(value), F.lit(0)).cast(MONEY).alias(name))
+        out.append(from_cents(F.coalesce(F.sum(value), F.lit(0))).alias(name))
     return rows.groupBy("as_of", "loan_id").agg(*out)
 
 
