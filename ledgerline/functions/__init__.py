@@ -10,12 +10,14 @@ from ledgerline.functions.columns import (
     dmy_date_is_bad,
     fail_if,
     fill_defaults,
+    from_cents,
     full_name,
     midnight_utc,
     note_amount,
     note_amount_is_bad,
     override_date,
     strict_note_amount,
+    to_cents,
     trim_unicode,
     utc_date,
 )
@@ -30,12 +32,14 @@ __all__ = [
     "dmy_date_is_bad",
     "fail_if",
     "fill_defaults",
+    "from_cents",
     "full_name",
     "midnight_utc",
     "note_amount",
     "note_amount_is_bad",
     "override_date",
     "strict_note_amount",
+    "to_cents",
     "trim_unicode",
     "utc_date",
 ]

@@ -48,6 +48,21 @@ def fail_if(bad: Column, value: Column, message: Column | str) -> Column:
     return F.when(bad, F.raise_error(msg)).otherwise(value)
 
 
+def to_cents(money: ColumnLike) -> Column:
+    """A two-decimal money value as whole cents (a 64-bit integer), exactly.
+
+    Sums of cents run on primitive integers; wide decimal sums (precision above
+    18) need arbitrary-precision arithmetic.  Under ANSI mode an overflow fails
+    the query instead of wrapping.
+    """
+    return (_col(money) * F.lit(100)).cast("bigint")
+
+
+def from_cents(cents: ColumnLike) -> Column:
+    """Whole cents back to money as ``decimal(38,2)``, exactly."""
+    return (_col(cents).cast("decimal(38,0)") / F.lit(100)).cast("decimal(38,2)")
+
+
 def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     """Replace NULL with a default per column (0, 0.0, the empty string...)."""
     return df.withColumns(

@@ -28,10 +28,12 @@ from ledgerline.functions.columns import (
     date_lit,
     days_since,
     fail_if,
+    from_cents,
     note_amount,
     note_amount_is_bad,
     override_date,
     strict_note_amount,
+    to_cents,
     utc_date,
 )
 from ledgerline.operators.relational import catalog_decoder, lookup_value, resolve_codes
@@ -153,16 +155,6 @@ def installment_line_detail(drawdowns: DataFrame, installments: DataFrame, lines
     )
 
 
-def to_cents(money: Column) -> Column:
-    """A two-decimal money value as whole cents (a 64-bit integer), exactly."""
-    return (money * F.lit(100)).cast("bigint")
-
-
-def from_cents(cents: Column) -> Column:
-    """Whole cents back to money, ``decimal(38,2)``, exactly."""
-    return (cents.cast("decimal(38,0)") / F.lit(100)).cast(MONEY)
-
-
 def line_sums_per_installment(lines: DataFrame, codes: PortfolioCodes = PORTFOLIO) -> DataFrame:
     """Per installment with lines: amount minus paid, in cents, summed per concept group.
 

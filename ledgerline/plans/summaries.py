@@ -12,10 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import clamp_negative, strict_note_amount, utc_date
+from ledgerline.functions.columns import clamp_negative, from_cents, strict_note_amount, to_cents, utc_date
 from ledgerline.plans.codes import PORTFOLIO, PortfolioCodes
 from ledgerline.plans.portfolio import (
-    MONEY,
     aging_balances,
     aging_balances_for_dates,
     eligible_loans,
@@ -38,12 +37,12 @@ def branch_summary(loans: DataFrame, applications: DataFrame, aging: DataFrame)
     """Per branch: approved loans, principal balance, overdue principal and loans overdue."""
     base = _approved_with_application(loans, applications)
     base = base.join(aging.select("loan_id", "principal_balance", "principal_overdue"), "loan_id", "left")
-    pb = F.coalesce(F.col("principal_balance"), F.lit(0))
-    po = F.coalesce(F.col("principal_overdue"), F.lit(0))
+    pb = F.coalesce(to_cents("principal_balance"), F.lit(0))
+    po = F.coalesce(to_cents("principal_overdue"), F.lit(0))
     return base.groupBy("branch_id").agg(
         F.count(F.lit(1)).alias("loans"),
-        F.sum(pb).cast(MONEY).alias("principal_balance"),
-        F.sum(po).cast(MONEY).alias("principal_overdue"),
+        from_cents(F.sum(pb)).alias("principal_balance"),
+        from_cents(F.sum(po)).alias("principal_overdue"),
         F.count(F.when(po > 0, 1)).alias("overdue_loans"),
     )
 
@@ -58,7 +57,7 @@ def collector_summary(loans: DataFrame, positions: DataFrame, aging: DataFrame,
     per_pair = pairs.join(aging.select("loan_id", "principal_overdue"), "loan_id", "left")
     money = per_pair.groupBy("collector_id").agg(
         F.count(F.lit(1)).alias("accounts"),
-        F.sum(F.coalesce(F.col("principal_overdue"), F.lit(0))).cast(MONEY).alias("principal_overdue"),
+        from_cents(F.sum(F.coalesce(to_cents("principal_overdue"), F.lit(0)))).alias("principal_overdue"),
     )
     worst = rows.groupBy(F.col("collector_id").alias("__collector")).agg(
         F.max(clamp_negative("days_overdue")).alias("max_days_overdue")
@@ -79,8 +78,8 @@ def product_summary(loans: DataFrame, applications: DataFrame, catalog: DataFram
     base = base.join(aging.select("loan_id", "principal_balance"), "loan_id", "left")
     return base.groupBy("product").agg(
         F.count(F.lit(1)).alias("loans"),
-        F.sum("amount").cast(MONEY).alias("amount"),
-        F.sum(F.coalesce(F.col("principal_balance"), F.lit(0))).cast(MONEY).alias("principal_balance"),
+        from_cents(F.sum(to_cents("amount"))).alias("amount"),
+        from_cents(F.sum(F.coalesce(to_cents("principal_balance"), F.lit(0)))).alias("principal_balance"),
     )
 
 
@@ -121,8 +120,8 @@ def overdue_buckets(loans: DataFrame, positions: DataFrame, aging: DataFrame,
     money = aging.select("loan_id", "principal_balance", "principal_overdue")
     return pairs.join(money, "loan_id", "left").groupBy("bucket_order", "bucket").agg(
         F.count(F.lit(1)).alias("loans"),
-        F.sum(F.coalesce(F.col("principal_balance"), F.lit(0))).cast(MONEY).alias("principal_balance"),
-        F.sum(F.coalesce(F.col("principal_overdue"), F.lit(0))).cast(MONEY).alias("principal_overdue"),
+        from_cents(F.sum(F.coalesce(to_cents("principal_balance"), F.lit(0)))).alias("principal_balance"),
+        from_cents(F.sum(F.coalesce(to_cents("principal_overdue"), F.lit(0)))).alias("principal_overdue"),
     )
 
 
@@ -136,8 +135,8 @@ def month_end_indicators(aging_by_date: DataFrame) -> DataFrame:
     out = aging_by_date.groupBy("as_of").agg(
         F.count(F.when(has_principal, 1)).alias("loans_with_principal"),
         F.count(F.when(F.col("principal_overdue") > 0, 1)).alias("loans_overdue"),
-        F.sum("principal_balance").cast(MONEY).alias("principal_balance"),
-        F.sum("principal_overdue").cast(MONEY).alias("principal_overdue"),
+        from_cents(F.sum(to_cents("principal_balance"))).alias("principal_balance"),
+        from_cents(F.sum(to_cents("principal_overdue"))).alias("principal_overdue"),
     )
     share = F.when(
         F.col("principal_balance") != 0,
@@ -151,7 +150,7 @@ def rating_profile(positions: DataFrame, codes: PortfolioCodes = PORTFOLIO) -> D
     return summary_positions(positions, codes).groupBy("rating").agg(
         F.count(F.lit(1)).alias("positions"),
         F.count(F.when(F.col("days_overdue") > 0, 1)).alias("overdue"),
-        F.coalesce(F.sum("balance"), F.lit(0)).cast(MONEY).alias("balance"),
+        from_cents(F.coalesce(F.sum(to_cents("balance")), F.lit(0))).alias("balance"),
     )
 
 
