@@ -437,23 +437,26 @@ def log_entries(audit_log: DataFrame, type_id: int | None, prefix: str) -> DataF
     )
 
 
-def _pair_with_entries(df: DataFrame, entries: DataFrame, prefix: str) -> DataFrame:
-    """Rows of ``df`` times their account's entries; rows without entries kept once with NULLs.
+def _with_nulls(df: DataFrame, like: DataFrame, skip: str) -> DataFrame:
+    """``df`` plus ``like``'s columns (except ``skip``) as typed NULLs."""
+    return df.select("*", *[F.lit(None).cast(t).alias(n) for n, t in like.dtypes if n != skip])
 
-    Written as an inner join plus an anti-join rather than a left outer join:
-    adaptive execution can split a skewed partition on either side of an inner
-    join, so one account holding a large share of the log does not end up in a
-    single task, while a left outer join could only split its left side.
+
+def account_note_pairs(new: DataFrame, previous: DataFrame) -> DataFrame:
+    """Per account with any entries: every pairing of its new-date and previous-date entries.
+
+    m and n entries give m x n rows; an account with only one kind gets its
+    entries paired with NULLs.  Built from the audit entries alone, as an inner
+    join plus two anti-joins, so a busy account's pairs can be split across tasks.
     """
-    key = f"__{prefix}_account"
-    matched = df.join(entries, F.col("account") == F.col(key), "inner").drop(key)
-    # The accounts that have entries, deduplicated map-side first, so the
-    # anti-join's right side holds one row per account however busy it is.
-    accounts = entries.select(key).distinct()
-    alone = df.join(accounts, F.col("account") == F.col(key), "left_anti")
-    for name, dtype in entries.drop(key).dtypes:
-        alone = alone.withColumn(name, F.lit(None).cast(dtype))
-    return matched.unionByName(alone)
+    key = "__notes_account"
+    new = new.withColumnRenamed("__new_account", key)
+    previous = previous.withColumnRenamed("__previous_account", key)
+    both = new.join(previous, key, "inner")
+    only_new = _with_nulls(new.join(previous.select(key).distinct(), key, "left_anti"), previous, key)
+    only_previous = previous.join(new.select(key).distinct(), key, "left_anti")
+    only_previous = _with_nulls(only_previous, new, key).select(*both.columns)
+    return both.unionByName(only_new).unionByName(only_previous)
 
 
 def with_date_notes(df: DataFrame, audit_log: DataFrame, new_type: int | None, previous_type: int | None) -> DataFrame:
@@ -461,9 +464,20 @@ def with_date_notes(df: DataFrame, audit_log: DataFrame, new_type: int | None, p
 
     m and n entries give m x n rows; no entries give one row with NULLs.  This
     fan-out is the documented grain of the report, not an accident of the plan.
+    The pairs are attached with an inner join plus an anti-join rather than a left
+    outer join: adaptive execution can split a skewed partition on either side of
+    an inner join, so one account holding a large share of the log does not end up
+    in a single task.  The anti-join's right side is the distinct accounts with
+    entries, deduplicated map-side first.
     """
-    out = _pair_with_entries(df, log_entries(audit_log, new_type, "new"), "new")
-    return _pair_with_entries(out, log_entries(audit_log, previous_type, "previous"), "previous")
+    key = "__notes_account"
+    pairs = account_note_pairs(
+        log_entries(audit_log, new_type, "new"), log_entries(audit_log, previous_type, "previous")
+    )
+    matched = df.join(pairs, F.col("account") == F.col(key), "inner").drop(key)
+    accounts = pairs.select(key).distinct()
+    alone = _with_nulls(df.join(accounts, F.col("account") == F.col(key), "left_anti"), pairs, key)
+    return matched.unionByName(alone)
 
 
 def position_flags(positions: DataFrame, loans: DataFrame, codes: PortfolioCodes = PORTFOLIO) -> DataFrame:
@@ -785,7 +799,10 @@ def contract_date_from_notes_job(spark: SparkSession, root: str) -> DataFrame:
     ids = resolve_portfolio_codes(t.catalog_codes)
     prev = log_entries(t.audit_log, ids["previous_date"], "previous")
     base = eligible_loans(t.loans).select("loan_id", "account", "contract_date")
-    out = _pair_with_entries(base, prev, "previous")
+    key = "__previous_account"
+    matched = base.join(prev, F.col("account") == F.col(key), "inner").drop(key)
+    alone = _with_nulls(base.join(prev.select(key).distinct(), F.col("account") == F.col(key), "left_anti"), prev, key)
+    out = matched.unionByName(alone)
     return out.select(
         "loan_id", "previous_log_id", override_date("previous_note", "contract_date").alias("contract_date")
     )
