@@ -279,3 +279,28 @@ def test_specs_from_a_nested_configuration(spark, data_root, tmp_dir):
     assert out["approved"].target_rows == t.loans.where("validated = 3").count()
     with pytest.raises(ValueError, match="unknown keys"):
         specs_from_config(spark, {"c": {"esquemas": {"s": {"x": {"mode": "truncar"}}}}}, tmp_dir, lambda s, n: None)
+
+
+def test_keyed_streams_resume_without_losing_updates(spark, data_root, tmp_dir):
+    from ledgerline.streaming.figures import (
+        latest_position_updates,
+        limit_increase_updates,
+        maintain_latest_positions,
+        maintain_limit_increases,
+    )
+
+    for table, maintain, batch in (
+        ("audit_log", maintain_limit_increases, limit_increase_updates),
+        ("positions", maintain_latest_positions, latest_position_updates),
+    ):
+        src = f"{data_root}/odd/{table}.parquet"
+        work = f"{tmp_dir}/{table}"
+        files = _split_table(spark, src, work, 3)
+        shutil.copy(*files[0])
+        target = f"{work}/figures"
+        maintain(spark, f"{work}/feed", target, max_files_per_trigger=1)
+        for a, b in files[1:]:
+            shutil.copy(a, b)
+        out = maintain(spark, f"{work}/feed", target, max_files_per_trigger=1)
+        expected = batch(spark.read.parquet(src))
+        assert rows(out) == rows(expected.select(*out.columns)), table
