@@ -2,6 +2,7 @@
 
 import ast
 import pathlib
+import sys
 
 import ledgerline
 from ledgerline.jobs import JOBS
@@ -9,17 +10,20 @@ from ledgerline.jobs import JOBS
 ROOT = pathlib.Path(ledgerline.__file__).parent
 
 
-def test_package_imports_only_itself_and_libraries():
+ALLOWED = {"ledgerline", "pyspark"} | set(sys.stdlib_module_names)
+
+
+def test_package_imports_only_itself_spark_and_the_standard_library():
     for path in ROOT.rglob("*.py"):
         tree = ast.parse(path.read_text())
         for node in ast.walk(tree):
             names = []
             if isinstance(node, ast.Import):
                 names = [a.name for a in node.names]
-            elif isinstance(node, ast.ImportFrom) and node.module:
+            elif isinstance(node, ast.ImportFrom) and node.module and node.level == 0:
                 names = [node.module]
             for name in names:
-                assert not name.startswith(("_checks", "__spark_entry__")), (path, name)
+                assert name.split(".")[0] in ALLOWED, (path, name)
 
 
 def test_every_job_plans_over_the_smallest_tables(spark, data_root):
