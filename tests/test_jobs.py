@@ -304,3 +304,17 @@ def test_keyed_streams_resume_without_losing_updates(spark, data_root, tmp_dir):
         out = maintain(spark, f"{work}/feed", target, max_files_per_trigger=1)
         expected = batch(spark.read.parquet(src))
         assert rows(out) == rows(expected.select(*out.columns)), table
+
+
+def test_weekly_allowance_appends_nothing_when_the_live_table_holds_a_null_id(spark, data_root, tmp_dir):
+    t = Tables(spark, f"{data_root}/sf0.01")
+    live = f"{tmp_dir}/allowance"
+    # A made-up live row without an employee id.
+    stray = spark.createDataFrame(
+        [(None, None, "sin nombre", 1250, 9, dt.datetime(2026, 6, 1, tzinfo=UTC), None, None)],
+        t.allowance.schema,
+    )
+    write_replacing(t.allowance.unionByName(stray), live)
+    out = weekly_allowance(spark, t.employees, t.factor_history, t.catalog_codes, live, dt.date(2026, 6, 22), [21, 22])
+    assert out.count() == 0
+    assert spark.read.parquet(live).count() == t.allowance.count() + 1
