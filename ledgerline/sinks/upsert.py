@@ -17,11 +17,13 @@ the staged swap of :mod:`ledgerline.sinks.tables`.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.conform import align
-from ledgerline.sinks.tables import table_schema, write_replacing
+from ledgerline.sinks.tables import remove_own_folder, table_schema, write_replacing
 
 
 class MergeConflictError(ValueError):
@@ -71,3 +73,49 @@ def upsert(spark: SparkSession, path: str, changes: DataFrame, key: str) -> Data
         )
     write_replacing(merge_frames(target, changes, key), path)
     return spark.read.parquet(path)
+
+
+def upsert_partitioned(spark: SparkSession, path: str, changes: DataFrame, key: str, partition_col: str) -> int:
+    """Merge ``changes`` into a table partitioned by ``partition_col``, rewriting only touched partitions.
+
+    ``partition_col`` must never change for a key (a creation day, say), so a
+    change can only match target rows in its own partition.  Only the partitions
+    the changes fall in are read (partition pruning), merged and written back;
+    the rest of the table is not touched.  The merged partitions are staged first
+    and then swapped in by dynamic partition overwrite, so a failed merge leaves
+    every partition as it was.  Returns the number of partitions rewritten.
+    """
+    schema = table_schema(spark, path)
+    if partition_col not in schema.names:
+        raise ValueError(f"{path} has no partition column {partition_col!r}")
+    changes = align(changes, schema).cache()
+    try:
+        touched = [r[0] for r in changes.select(partition_col).distinct().collect()]
+        if not touched:
+            return 0
+        part = F.col(partition_col)
+        in_touched = part.isin([v for v in touched if v is not None])
+        if None in touched:
+            in_touched = in_touched | part.isNull()
+        target = spark.read.parquet(path).where(in_touched)
+        clash = conflicting_changes(target, changes, key).limit(1).collect()
+        if clash:
+            raise MergeConflictError(
+                f"{clash[0]['change_rows']} changes match target key {clash[0][key]!r} of {path}"
+            )
+        merged = merge_frames(target.select(*schema.names), changes, key)
+        staged = f"{path.rstrip('/')}.merge-staging-{uuid.uuid4().hex}"
+        try:
+            merged.write.mode("errorifexists").partitionBy(partition_col).parquet(staged)
+            (
+                spark.read.parquet(staged).select(*schema.names)
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(partition_col)
+                .parquet(path)
+            )
+        finally:
+            remove_own_folder(spark, staged)
+        return len(touched)
+    finally:
+        changes.unpersist()

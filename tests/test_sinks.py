@@ -178,3 +178,21 @@ def test_overwrite_keeps_text_values_unless_sanitized(spark, tmp_dir):
     assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [(1, "None"), (2, "nan"), (3, "")]
     overwrite_table(rows, path, sanitize=True)
     assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [(1, None), (2, None), (3, "")]
+
+
+def test_partitioned_upsert_rewrites_only_touched_partitions(spark, tmp_dir):
+    from ledgerline.sinks.upsert import upsert_partitioned
+
+    schema = "id bigint, day date, v string"
+    d1, d2, d3 = dt.date(2026, 6, 1), dt.date(2026, 6, 2), dt.date(2026, 6, 3)
+    path = f"{tmp_dir}/t"
+    spark.createDataFrame([(1, d1, "a"), (2, d1, "b"), (3, d2, "c")], schema).write.partitionBy("day").parquet(path)
+    untouched = sorted(os.listdir(f"{path}/day=2026-06-02"))
+    changes = spark.createDataFrame([(2, d1, "B"), (4, d3, "d"), (None, d1, "n")], schema)
+    assert upsert_partitioned(spark, path, changes, "id", "day") == 2
+    got = sorted(spark.read.parquet(path).select("id", "day", "v").collect(), key=lambda r: (r.id is None, r.id))
+    assert [tuple(r) for r in got] == [(1, d1, "a"), (2, d1, "B"), (3, d2, "c"), (4, d3, "d"), (None, d1, "n")]
+    assert sorted(os.listdir(f"{path}/day=2026-06-02")) == untouched
+    with pytest.raises(MergeConflictError):
+        upsert_partitioned(spark, path, spark.createDataFrame([(1, d1, "x"), (1, d1, "y")], schema), "id", "day")
+    assert spark.read.parquet(path).count() == 5
