@@ -318,3 +318,14 @@ def test_weekly_allowance_appends_nothing_when_the_live_table_holds_a_null_id(sp
     out = weekly_allowance(spark, t.employees, t.factor_history, t.catalog_codes, live, dt.date(2026, 6, 22), [21, 22])
     assert out.count() == 0
     assert spark.read.parquet(live).count() == t.allowance.count() + 1
+
+
+def test_allowance_plan_has_no_nested_loop_or_python_steps(spark, data_root):
+    from ledgerline.plans.allowance import allowance_rows
+
+    t = Tables(spark, f"{data_root}/sf0.01")
+    out = allowance_rows(t.employees, t.factor_history, t.catalog_codes, t.allowance, dt.date(2026, 6, 22), [21, 22])
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    for bad in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert bad not in plan
+    assert "LeftAnti" in plan
