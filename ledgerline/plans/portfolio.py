@@ -169,7 +169,7 @@ def line_sums_per_installment(lines: DataFrame, codes: PortfolioCodes = PORTFOLI
         F.sum(F.when(F.col("concept_id").isin(list(getattr(codes, g))), owed)).alias(g)
         for g in CONCEPT_GROUPS
     ]
-    return lines.groupBy("installment_id").agg(*sums)
+    return lines.groupBy("installment_id").agg(*sums, F.max(F.lit(True)).alias("__has_lines"))
 
 
 def drawdown_multiplicity(drawdowns: DataFrame, codes: PortfolioCodes = PORTFOLIO) -> DataFrame:
@@ -202,6 +202,40 @@ def scheduled_installments(
     return with_lines.join(drawdown_multiplicity(drawdowns, codes), ["loan_id", "drawdown_no"], "inner")
 
 
+def schedule_figures(
+    drawdowns: DataFrame,
+    installments: DataFrame,
+    lines: DataFrame,
+    as_of: dt.date,
+    codes: PortfolioCodes = PORTFOLIO,
+) -> DataFrame:
+    """Per loan, from one pass over the schedule: the aging figures and the payment summary.
+
+    Every installment row is kept; line sums and live-drawdown multiplicity join
+    on the left.  The aging measures count only rows that have both (as the inner
+    joins of :func:`scheduled_installments` would), while the payment summary
+    counts every installment with status 'PAG' whatever its drawdown or lines.
+    Loans appear if they have any installment; absent figures are the caller's
+    defaults.
+    """
+    inst = installments.select("installment_id", "loan_id", "drawdown_no", "due_date", "status", "paid_date")
+    rows = (
+        inst.join(line_sums_per_installment(lines, codes), "installment_id", "left")
+        .join(drawdown_multiplicity(drawdowns, codes), ["loan_id", "drawdown_no"], "left")
+    )
+    # Installments that lack lines or a live drawdown get no multiplicity: they add nothing.
+    rows = rows.withColumn(
+        "repeat",
+        F.when(F.col("installment_id").isNotNull() & F.col("__has_lines"), F.col("repeat")),
+    )
+    paid = F.col("status") == codes.paid_status
+    return rows.groupBy("loan_id").agg(
+        *aging_measures(as_of, codes, visible=F.col("repeat").isNotNull()),
+        F.count(F.when(paid, 1)).alias("payments"),
+        F.max(F.when(paid, F.col("paid_date"))).alias("last_payment"),
+    )
+
+
 def _split(when: str, as_of: dt.date) -> Column | None:
     due = F.col("due_date")
     if when == "current":
@@ -211,16 +245,24 @@ def _split(when: str, as_of: dt.date) -> Column | None:
     return None
 
 
-def aging_measures(as_of: dt.date, codes: PortfolioCodes = PORTFOLIO) -> list[Column]:
-    """Aggregates over ``scheduled_installments`` rows: ten sums, next due date, overdue count."""
+def aging_measures(as_of: dt.date, codes: PortfolioCodes = PORTFOLIO, visible: Column | None = None) -> list[Column]:
+    """Aggregates over scheduled installment rows: ten sums, next due date, overdue count.
+
+    ``visible`` restricts the next due date and the overdue count to rows that
+    belong to the schedule (the sums already add nothing for other rows).
+    """
     out = []
     for name, group, when in AGING_SUMS:
         weighted = F.col(group) * F.col("repeat")
         cond = _split(when, as_of)
         value = weighted if cond is None else F.when(cond, weighted)
         out.append(from_cents(F.coalesce(F.sum(value), F.lit(0))).alias(name))
-    out.append(F.min(F.when(F.col("due_date") >= date_lit(as_of), F.col("due_date"))).alias("next_due_date"))
+    upcoming = F.col("due_date") >= date_lit(as_of)
     overdue = (F.col("status") == codes.pending_status) & (F.col("due_date") < date_lit(as_of))
+    if visible is not None:
+        upcoming = upcoming & visible
+        overdue = overdue & visible
+    out.append(F.min(F.when(upcoming, F.col("due_date"))).alias("next_due_date"))
     out.append(F.count(F.when(overdue, F.col("installment_id"))).cast("bigint").alias("overdue_installments"))
     return out
 
@@ -572,11 +614,10 @@ def portfolio_report(
     header = report_header(loans, applications, positions, catalog, codes)
 
     # Per-loan figures, each one row per loan, joined on loan_id.
-    aging = aging_balances(drawdowns, installments, lines, as_of, codes)
+    schedule = schedule_figures(drawdowns, installments, lines, as_of, codes)
     attrs_per_loan = attribute_values(attrs, ids["frequency"], ids["funding"])
     report = (
-        header.join(aging, "loan_id", "left")
-        .join(payment_summary(installments, codes), "loan_id", "left")
+        header.join(schedule, "loan_id", "left")
         .join(drawdown_figures(drawdowns, as_of, codes), "loan_id", "left")
         .join(attrs_per_loan, "loan_id", "left")
     )
