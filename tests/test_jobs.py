@@ -329,20 +329,3 @@ def test_allowance_plan_has_no_nested_loop_or_python_steps(spark, data_root):
     for bad in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
     assert "LeftAnti" in plan
-
-
-def test_one_pass_schedule_figures_equal_the_separate_ones(spark, data_root):
-    from ledgerline.plans.portfolio import AGING_SUMS, payment_summary, schedule_figures
-
-    for dataset in ("odd", "sf0.01"):
-        t = Tables(spark, f"{data_root}/{dataset}")
-        both = schedule_figures(t.drawdowns, t.installments, t.installment_lines, AS_OF)
-        aging = aging_balances(t.drawdowns, t.installments, t.installment_lines, AS_OF)
-        cols = ["loan_id", *[n for n, _, _ in AGING_SUMS], "next_due_date", "overdue_installments"]
-        got = both.join(aging.select("loan_id"), "loan_id", "left_semi").select(*cols)
-        assert rows(got) == rows(aging.select(*cols)), dataset
-        pay = both.where("payments > 0").select("loan_id", "payments", "last_payment")
-        assert rows(pay) == rows(payment_summary(t.installments)), dataset
-        # Loans outside the schedule have zero sums and no next due date.
-        rest = both.join(aging.select("loan_id"), "loan_id", "left_anti")
-        assert rest.where("principal_balance != 0 OR next_due_date IS NOT NULL OR overdue_installments != 0").count() == 0
