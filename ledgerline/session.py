@@ -12,8 +12,11 @@ from pyspark.sql import SparkSession
 
 #: Settings every job assumes.  Adaptive execution re-plans joins at run time,
 #: coalesces small shuffle partitions and splits skewed ones (one account of the
-#: audit log can hold a large share of its rows).
+#: audit log can hold a large share of its rows).  Stream state lives in RocksDB,
+#: off the JVM heap, since the maintained figures keep one row per key forever.
 JOB_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -1,8 +1,8 @@
 """Report figures maintained continuously from append-only feeds.
 
 No watermark drops anything: entries may arrive days late and must still count,
-so the aggregation state keeps every key (use the RocksDB state store for large
-key counts; see ``ledgerline.session.JOB_SETTINGS``).
+so the aggregation state keeps every key.  Sessions built by
+``ledgerline.session.build_session`` keep that state in RocksDB, off the heap.
 """
 
 from __future__ import annotations
