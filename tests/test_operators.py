@@ -148,3 +148,17 @@ def test_strict_note_amount(spark):
     assert [r[0] for r in df.select(strict_note_amount("note")).collect()] == [6026.1, 15926.72, 0.0]
     with pytest.raises(Exception, match="unparseable amount note"):
         spark.createDataFrame([("12,5",)], "note string").select(strict_note_amount("note")).collect()
+
+
+def test_conform_booleans_and_timestamps(spark):
+    target = T.StructType([T.StructField("ok", T.BooleanType()), T.StructField("at", T.TimestampType())])
+    src = spark.createDataFrame(
+        [("true", "2026-06-14 10:00:00.123456"), ("None", "not a time"), ("false", None)],
+        "ok string, at string",
+    )
+    got = sorted(conform(src, target).collect(), key=lambda r: (r.ok is None, r.ok))
+    assert got[0] == (False, None)
+    assert got[1] == (True, dt.datetime(2026, 6, 14, 10, 0, 0, 123456))
+    assert got[2] == (None, None)
+    with pytest.raises(Exception, match="cannot read as boolean"):
+        conform(spark.createDataFrame([("maybe", None)], "ok string, at string"), target).collect()
