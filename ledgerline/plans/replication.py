@@ -30,7 +30,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.sinks.tables import ensure_table, overwrite_table, remove_own_folder, table_exists, write_replacing
-from ledgerline.sinks.upsert import upsert
+from ledgerline.sinks.upsert import upsert, upsert_partitioned
 from ledgerline.sources.change_sets import scan_incremental
 from ledgerline.sources.extracts import export_ndjson_counted, extract_path, read_ndjson
 
@@ -62,6 +62,9 @@ class TableSpec:
     ``table`` is the source table (a DataFrame or a function returning one) for the
     table modes; ``query`` is the source query's result for the query modes.
     ``name`` is the source table's name, used in the extract path and in reports.
+    With ``partition_by`` (a column that never changes for a key, such as a
+    creation day) the target is partitioned by it and a merge rewrites only the
+    partitions its changes fall in.
     """
 
     name: str
@@ -75,6 +78,7 @@ class TableSpec:
     days: int = 1
     enabled: bool = True
     source: str = "warehouse"
+    partition_by: str | None = None
 
     def validate(self) -> None:
         if self.mode not in MODES:
@@ -102,9 +106,35 @@ def source_frame(spec: TableSpec, as_of: dt.date) -> DataFrame:
     return df
 
 
+def _replicate_partitioned(spark: SparkSession, spec: TableSpec, df: DataFrame, as_of: dt.date,
+                           extract_root: str) -> dict:
+    """Replication into a target partitioned by ``spec.partition_by``.
+
+    A missing target is created by the first load that has rows (an empty
+    partitioned table has no files to hold its schema).  Full modes replace every
+    partition through a staged swap; merge modes rewrite only touched partitions.
+    """
+    col = spec.partition_by
+    if col not in df.columns:
+        raise ValueError(f"{spec.name}: partition column {col!r} is not in the source")
+    path, extracted = export_ndjson_counted(df, extract_root, spec.source, spec.name, as_of)
+    loaded = read_ndjson(spark, path, df.schema) if extracted else None
+    if loaded is not None:
+        if not table_exists(spark, spec.target) or spec.mode not in UPSERT_MODES:
+            write_replacing(loaded, spec.target, partition_by=col)
+        else:
+            upsert_partitioned(spark, spec.target, loaded, spec.key, col)
+    elif spec.mode not in UPSERT_MODES and table_exists(spark, spec.target):
+        raise ValueError(f"{spec.name}: an empty source cannot replace a partitioned target")
+    target_rows = spark.read.parquet(spec.target).count() if table_exists(spark, spec.target) else 0
+    return {"target": spec.name, "mode": spec.mode, "extracted_rows": extracted, "target_rows": target_rows}
+
+
 def replicate_table(spark: SparkSession, spec: TableSpec, as_of: dt.date, extract_root: str) -> dict:
     """Ensure, extract, load and overwrite or merge one table; returns row counts."""
     df = source_frame(spec, as_of)
+    if spec.partition_by:
+        return _replicate_partitioned(spark, spec, df, as_of, extract_root)
     ensure_table(spark, spec.target, df.schema)
     path, extracted = export_ndjson_counted(df, extract_root, spec.source, spec.name, as_of)
     target_schema = spark.read.parquet(spec.target).schema

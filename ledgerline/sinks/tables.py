@@ -90,6 +90,7 @@ def write_replacing(
     max_records_per_file: int | None = None,
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
+    partition_by: str | None = None,
 ) -> int | None:
     """Replace the folder at ``path`` with ``df``, only once the new copy is complete.
 
@@ -103,6 +104,8 @@ def write_replacing(
     written = Observation(f"rows_{tag}")
     df = df.observe(written, F.count(F.lit(1)).alias("rows"))
     writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     try:

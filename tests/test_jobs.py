@@ -329,3 +329,27 @@ def test_allowance_plan_has_no_nested_loop_or_python_steps(spark, data_root):
     for bad in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
     assert "LeftAnti" in plan
+
+
+def test_partitioned_replication_merges_only_touched_days(spark, tmp_dir):
+    schema = "log_id bigint, day date, note string, created_at timestamp"
+    base = dt.datetime(2026, 6, 1, 8, tzinfo=UTC)
+    src_rows = [(i, (base + dt.timedelta(days=i % 3)).date(), f"n{i}", base + dt.timedelta(days=i % 3))
+                for i in range(1, 10)]
+    src = spark.createDataFrame(src_rows, schema)
+    spec = TableSpec("events", f"{tmp_dir}/events", INCREMENTAL, table=src, key="log_id",
+                     created="created_at", modified="created_at", days=10, partition_by="day")
+    first = replicate_tables(spark, [spec], dt.date(2026, 6, 5), f"{tmp_dir}/ex").collect()[0]
+    assert first.extracted_rows == 9 and first.target_rows == 9
+    assert sorted(n for n in os.listdir(spec.target) if n.startswith("day=")) == [
+        "day=2026-06-01", "day=2026-06-02", "day=2026-06-03"]
+    kept = sorted(os.listdir(f"{spec.target}/day=2026-06-01"))
+    # Day 3 entries change; days 1 and 2 must not be rewritten.
+    changed = src.withColumn("note", F.when(F.col("day") == dt.date(2026, 6, 3), F.lit("new")).otherwise(F.col("note")))
+    spec2 = TableSpec("events", spec.target, INCREMENTAL, table=changed, key="log_id",
+                      created="created_at", modified="created_at", days=1, partition_by="day")
+    second = replicate_tables(spark, [spec2], dt.date(2026, 6, 4), f"{tmp_dir}/ex").collect()[0]
+    assert second.extracted_rows == 3 and second.target_rows == 9
+    assert sorted(os.listdir(f"{spec.target}/day=2026-06-01")) == kept
+    out = spark.read.parquet(spec.target)
+    assert rows(out.select("log_id", "note")) == rows(changed.select("log_id", "note"))
