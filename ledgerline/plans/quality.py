@@ -196,42 +196,51 @@ def reconcile(source: DataFrame, replica: DataFrame, key: str) -> DataFrame:
 
 
 def loan_attribute_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Loans with two or more loan-level rows of one attribute concept, and whether they are approved."""
     t = Tables(spark, root)
     return attribute_conflicts(t.loans, t.loan_attrs)
 
 
 def unparseable_log_notes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Audit entries whose note is not the date or number their type requires."""
     return unparseable_notes(Tables(spark, root).audit_log)
 
 
 def duplicate_summary_positions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts with repeated summary positions, which repeat report rows."""
     return duplicate_summary_positions(Tables(spark, root).positions)
 
 
 def orphan_positions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Position accounts that match no loan, and whether trimming blanks would match one."""
     t = Tables(spark, root)
     return orphan_positions(t.positions, t.loans)
 
 
 def allowance_band_overlaps_job(spark: SparkSession, root: str) -> DataFrame:
+    """Overlapping allowance bands of one role, which repeat allowance rows."""
     return band_overlaps(Tables(spark, root).catalog_codes)
 
 
 def loans_dropped_from_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Approved loans missing from the report and the first partner they lack."""
     t = Tables(spark, root)
     return loans_dropped_from_report(t.loans, t.applications, t.positions, t.catalog_codes)
 
 
 def installments_without_lines_job(spark: SparkSession, root: str) -> DataFrame:
+    """Installments without lines, invisible to every schedule figure."""
     t = Tables(spark, root)
     return installments_without_lines(t.installments, t.installment_lines)
 
 
 def allowance_repeat_rows_job(spark: SparkSession, root: str) -> DataFrame:
+    """Staff with more than one row in the live allowance table."""
     return allowance_repeat_rows(Tables(spark, root).allowance)
 
 
 def aging_reconciliation_job(spark: SparkSession, root: str, as_of: dt.date = dt.date(2026, 6, 15)) -> DataFrame:
+    """Loans whose current plus overdue sums differ from their totals at ``as_of``."""
     pin_utc(spark)
     t = Tables(spark, root)
     return aging_gaps(t.drawdowns, t.installments, t.installment_lines, as_of)

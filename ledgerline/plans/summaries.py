@@ -262,24 +262,28 @@ def _aging(t: Tables, as_of: dt.date) -> DataFrame:
 
 
 def branch_portfolio_summary_job(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Approved loans, principal and overdue principal per branch at ``as_of``."""
     pin_utc(spark)
     t = Tables(spark, root)
     return branch_summary(t.loans, t.applications, _aging(t, as_of))
 
 
 def collector_portfolio_summary_job(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Approved loans, overdue principal and worst arrears per collector at ``as_of``."""
     pin_utc(spark)
     t = Tables(spark, root)
     return collector_summary(t.loans, t.positions, _aging(t, as_of))
 
 
 def product_portfolio_summary_job(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Approved loans, contracted amount and principal per product at ``as_of``."""
     pin_utc(spark)
     t = Tables(spark, root)
     return product_summary(t.loans, t.applications, t.catalog_codes, _aging(t, as_of))
 
 
 def portfolio_overdue_buckets_job(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Approved loans and their principal by days-overdue bucket at ``as_of``."""
     pin_utc(spark)
     t = Tables(spark, root)
     return overdue_buckets(t.loans, t.positions, _aging(t, as_of))
@@ -297,39 +301,47 @@ def portfolio_month_end_indicators_job(spark: SparkSession, root: str) -> DataFr
 
 
 def rating_overdue_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    """Summary positions, overdue positions and balance per stored rating."""
     return rating_profile(Tables(spark, root).positions)
 
 
 def allowance_cost_by_role_job(spark: SparkSession, root: str) -> DataFrame:
+    """Staff paid and total allowance per creation week and role."""
     pin_utc(spark)
     t = Tables(spark, root)
     return allowance_cost_by_role(t.allowance, t.employees)
 
 
 def audit_log_daily_type_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Audit entries and distinct subject accounts per UTC day and event type."""
     pin_utc(spark)
     return audit_daily_type_counts(Tables(spark, root).audit_log)
 
 
 def drawdown_status_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Drawdowns, loans and first and last creation dates per drawdown status."""
     pin_utc(spark)
     t = Tables(spark, root)
     return drawdown_status_summary(t.drawdowns, t.catalog_codes)
 
 
 def late_paid_installments_job(spark: SparkSession, root: str) -> DataFrame:
+    """Installments paid after their due date and the longest delay, per loan."""
     return late_paid_installments(Tables(spark, root).installments)
 
 
 def limit_increase_monthly_job(spark: SparkSession, root: str) -> DataFrame:
+    """Credit-limit increase entries, accounts and amount per UTC month."""
     pin_utc(spark)
     return limit_increase_monthly(Tables(spark, root).audit_log)
 
 
 def approx_accounts_by_log_type_job(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct subject accounts and exact entries per audit event type."""
     return approx_accounts_by_log_type(Tables(spark, root).audit_log)
 
 
 def approx_amount_quantiles_by_product_job(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of approved amounts per product."""
     t = Tables(spark, root)
     return approx_amount_quantiles(t.loans, t.applications, t.catalog_codes)

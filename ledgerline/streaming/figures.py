@@ -113,21 +113,25 @@ def land_audit_log(spark: SparkSession, source: str, target: str,
 
 
 def limit_increases_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Credit-limit increase figures per account, maintained from the audit log as a stream."""
     target = default_target(spark, root, "limit_increases_stream")
     return maintain_limit_increases(spark, table_path(root, "audit_log"), target)
 
 
 def factor_daily_max_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Bucket factor per staff member and day, maintained from the factor history as a stream."""
     target = default_target(spark, root, "factor_daily_max_stream")
     return maintain_factor_daily(spark, table_path(root, "factor_history"), target)
 
 
 def position_latest_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Latest position per account and drawdown, maintained from the positions feed as a stream."""
     target = default_target(spark, root, "position_latest_stream")
     return maintain_latest_positions(spark, table_path(root, "positions"), target)
 
 
 def audit_log_append_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """The audit log landed exactly once into a table partitioned by UTC day."""
     target = default_target(spark, root, "audit_log_append_stream")
     return land_audit_log(spark, table_path(root, "audit_log"), target).select(
         "log_id", "log_type_id", "account", "note", "created_at", "log_date"
