@@ -27,13 +27,17 @@ WORDS_A_CHUNK = 4
 LEAST_WORDS = 20
 
 
-def gear(codes: np.ndarray) -> np.ndarray:
-    """The gear hash at each character: ``2 * hash + value`` over the last 16 of them."""
+def gear(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The gear hash at each character: ``2 * hash + value`` over the last 16 of them.
+
+    It begins anew at each of the texts' ``starts``.
+    """
     total = mixed(codes.astype(np.uint64) + np.uint64(0x5851F42D))
     for width in (1, 2, 4, 8):
-        before = total[:-width] << np.uint64(width)
-        total = total.copy()
-        total[width:] += before
+        before = np.concatenate([np.zeros(width, np.uint64), total[:-width] << np.uint64(width)])[: len(total)]
+        firsts = (starts[:, None] + np.arange(width)).ravel()
+        before[firsts[firsts < len(total)]] = 0
+        total = total + before
     return total & np.uint64(0xFFFF)
 
 
@@ -49,7 +53,7 @@ def chunks(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     ends[1:] &= ~spaces[:-1]
     if len(ends):
         ends[0] = False
-    cut = ends & (gear(plain) >> np.uint64(8) & np.uint64(WORDS_A_CHUNK - 1) == 0) if len(codes) else ends
+    cut = ends & (gear(plain, at[:-1]) >> np.uint64(8) & np.uint64(WORDS_A_CHUNK - 1) == 0) if len(codes) else ends
     cut[at[1:] - 1] = True
     stops = np.flatnonzero(cut) + 1
     starts = np.concatenate([[0], stops[:-1]]) if len(stops) else stops
