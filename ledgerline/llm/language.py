@@ -103,7 +103,7 @@ def learn(
     sample = known.filter(spread < wanted).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
     counted = map_batches(sample, count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     totals = counted.groupBy("lang").agg(F.sum("n").alias("total"))
-    common = counted.join(F.broadcast(totals), "lang").filter(F.col("n") >= F.col("total") * share)
+    common = counted.join(totals, "lang").filter(F.col("n") >= F.col("total") * share)
     found = common.select("lang", "gram").toArrow()
     languages = sorted(sizes)
     rows = np.zeros((1 << ROWS_LOG, max(1, -(-len(languages) // 64))), np.uint64)
