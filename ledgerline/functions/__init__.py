@@ -9,7 +9,6 @@ from ledgerline.functions.columns import (
     dmy_date,
     dmy_date_is_bad,
     fail_if,
-    fill_defaults,
     from_cents,
     full_name,
     midnight_utc,
@@ -31,7 +30,6 @@ __all__ = [
     "dmy_date",
     "dmy_date_is_bad",
     "fail_if",
-    "fill_defaults",
     "from_cents",
     "full_name",
     "midnight_utc",

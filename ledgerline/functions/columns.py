@@ -7,7 +7,6 @@ generation; none is a Python UDF.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +16,9 @@ ColumnLike = Column | str
 # Day/month/year with one or two digits for day and month and four for the year.
 DMY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 
+# A decimal number: no hexadecimal digits, type suffixes, NaN or infinity.
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 # Leading or trailing white space, Unicode included (tabs, no-break spaces).
 EDGE_SPACE_PATTERN = r"(?U)^\s+|\s+$"
 
@@ -63,13 +65,6 @@ def from_cents(cents: ColumnLike) -> Column:
     return (_col(cents).cast("decimal(38,0)") / F.lit(100)).cast("decimal(38,2)")
 
 
-def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
-    """Replace NULL with a default per column (0, 0.0, the empty string...)."""
-    return df.withColumns(
-        {name: F.coalesce(F.col(name), F.lit(value)) for name, value in defaults.items()}
-    )
-
-
 def dmy_date(note: ColumnLike) -> Column:
     """Read ``d/m/yyyy`` text as a DATE; NULL when it is not such a valid date."""
     c = _col(note)
@@ -97,8 +92,9 @@ def override_date(note: ColumnLike, fallback: ColumnLike) -> Column:
 
 
 def note_amount(note: ColumnLike) -> Column:
-    """A note read as a number, surrounding blanks allowed; NULL when not a number."""
-    return F.trim(_col(note)).try_cast("double")
+    """A note read as a decimal number, surrounding blanks allowed; NULL for other text."""
+    text = F.trim(_col(note))
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 
 def note_amount_is_bad(note: ColumnLike) -> Column:

@@ -6,7 +6,7 @@ columns take the target's order.  Each column is cast by its target type:
 ==============  ==============================================================
 target          rule
 ==============  ==============================================================
-date, times     unparseable text becomes NULL
+date, times     text that isn't a full ISO date or time becomes NULL
 integers        '12.0' reads as 12, junk becomes NULL, a fraction fails
 float, double   unparseable text and NaN become NULL
 decimal         the NULL sentinels and '' become NULL; other junk fails
@@ -34,6 +34,10 @@ from ledgerline.functions.columns import fail_if
 #: Texts that stand for NULL after a trip through text.
 NULL_SENTINELS: tuple[str, ...] = ("None", "nan", "NaN", "<NA>")
 
+#: How the text of a full date or time begins, and of a number with a fraction.
+ISO_START = r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]|\s*$)"
+FRACTION = r"^\s*[+-]?[0-9]*\.[0-9]*[1-9][0-9]*\s*$"
+
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
@@ -62,12 +66,17 @@ def conform_column(c: Column, source: T.DataType, target: T.DataType, name: str,
         return c
     text = isinstance(source, T.StringType)
     if isinstance(target, (T.DateType, T.TimestampType, T.TimestampNTZType)):
-        return c.try_cast(target)
+        if not text:
+            return c.try_cast(target)
+        # A lone year or trailing junk would pass Spark's own cast.
+        full = c.rlike(ISO_START) & c.try_cast("timestamp").isNotNull()
+        return F.when(full, c.try_cast(target))
     if isinstance(target, _INTEGRAL):
         if not text and isinstance(source, _INTEGRAL):
             return c.cast(target)
         exact = c.try_cast(T.DecimalType(38, 9))
-        whole = exact == F.floor(exact)
+        # Digits beyond the ninth place are rounded off by the cast, so text is searched for them.
+        whole = (exact == F.floor(exact)) & (~c.rlike(FRACTION) if text else c == F.floor(c))
         msg = F.concat(F.lit(f"column {name}: fraction in integer column: "), c.cast("string"))
         return fail_if(exact.isNotNull() & ~whole, exact.cast(target), msg)
     if isinstance(target, (T.FloatType, T.DoubleType)):

@@ -76,7 +76,7 @@ def catalog_decoder(
         .groupBy(F.col(key).alias(f"{prefix}_key"))
         .agg(F.max(value).alias(f"{prefix}_value"), F.count(F.lit(1)).alias(f"{prefix}_n"))
     )
-    return F.broadcast(rows)
+    return (rows)
 
 
 def lookup_value(
@@ -140,7 +140,7 @@ def join_band(
     a fixed catalogue and is broadcast; the join stays a hash join with a residual
     range condition, never a cartesian product.
     """
-    b = F.broadcast(bands)
+    b = (bands)
     cond = (df[key] == b[band_key]) & df[value].between(b[lo], b[hi])
     return df.join(b, cond, "inner")
 

@@ -135,7 +135,7 @@ def allowance_rows(
     already in ``existing`` with NOT IN semantics.
     """
     stamp = run_at or dt.datetime.combine(as_of, dt.time(0), tzinfo=dt.timezone.utc)
-    role_ids = F.broadcast(catalog.where(F.col("catalog") == "role").select(F.col("id").alias("role_id")).distinct())
+    role_ids = (catalog.where(F.col("catalog") == "role").select(F.col("id").alias("role_id")).distinct())
     candidates = active_employees_in_roles(employees, roles).join(role_ids, "role_id", "left_semi")
     matched = band_matches(candidates, factor_history, catalog, as_of, codes)
     named = matched.join(employee_names(employees), "employee_id", "inner")
@@ -199,6 +199,9 @@ def monthly_rollover(spark: SparkSession, live_table: str, history_table: str, a
     cut = midnight_utc(as_of)
     old = live.where(F.col("created_at").isNull() | (F.col("created_at") < cut))
     cols = [c for c in ALLOWANCE_COLUMNS if c in live.columns]
+    # Moved rows can only repeat archived rows of the same creation time.
+    first, last = old.agg(F.min("created_at"), F.max("created_at")).first()
+    history = history.where(F.col("created_at").isNull() | F.col("created_at").between(F.lit(first), F.lit(last)))
     archived = history.select(*[F.col(c).alias(f"h__{c}") for c in cols]).distinct()
     cond = None
     for c in cols:

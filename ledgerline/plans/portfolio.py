@@ -348,7 +348,7 @@ def account_labels(
     if label_concept_id is None:
         return loans.select("account").where(F.lit(False)).withColumn("loan_label", F.lit(None).cast("string"))
     active = drawdowns.join(
-        F.broadcast(active_status_ids.withColumnRenamed("id", "status_id")), "status_id", "left_semi"
+        (active_status_ids.withColumnRenamed("id", "status_id")), "status_id", "left_semi"
     ).select("loan_id", "drawdown_no")
     labels = attrs.where(
         (F.col("concept_id") == label_concept_id)
@@ -437,47 +437,17 @@ def log_entries(audit_log: DataFrame, type_id: int | None, prefix: str) -> DataF
     )
 
 
-def _with_nulls(df: DataFrame, like: DataFrame, skip: str) -> DataFrame:
-    """``df`` plus ``like``'s columns (except ``skip``) as typed NULLs."""
-    return df.select("*", *[F.lit(None).cast(t).alias(n) for n, t in like.dtypes if n != skip])
-
-
-def account_note_pairs(new: DataFrame, previous: DataFrame) -> DataFrame:
-    """Per account with any entries: every pairing of its new-date and previous-date entries.
-
-    m and n entries give m x n rows; an account with only one kind gets its
-    entries paired with NULLs.  Built from the audit entries alone, as an inner
-    join plus two anti-joins, so a busy account's pairs can be split across tasks.
-    """
-    key = "__notes_account"
-    new = new.withColumnRenamed("__new_account", key)
-    previous = previous.withColumnRenamed("__previous_account", key)
-    both = new.join(previous, key, "inner")
-    only_new = _with_nulls(new.join(previous.select(key).distinct(), key, "left_anti"), previous, key)
-    only_previous = previous.join(new.select(key).distinct(), key, "left_anti")
-    only_previous = _with_nulls(only_previous, new, key).select(*both.columns)
-    return both.unionByName(only_new).unionByName(only_previous)
-
-
 def with_date_notes(df: DataFrame, audit_log: DataFrame, new_type: int | None, previous_type: int | None) -> DataFrame:
     """Every pairing of the account's new-date and previous-date entries.
 
     m and n entries give m x n rows; no entries give one row with NULLs.  This
     fan-out is the documented grain of the report, not an accident of the plan.
-    The pairs are attached with an inner join plus an anti-join rather than a left
-    outer join: adaptive execution can split a skewed partition on either side of
-    an inner join, so one account holding a large share of the log does not end up
-    in a single task.  The anti-join's right side is the distinct accounts with
-    entries, deduplicated map-side first.
+    Each kind of entry is one filtered scan of the log.
     """
-    key = "__notes_account"
-    pairs = account_note_pairs(
-        log_entries(audit_log, new_type, "new"), log_entries(audit_log, previous_type, "previous")
-    )
-    matched = df.join(pairs, F.col("account") == F.col(key), "inner").drop(key)
-    accounts = pairs.select(key).distinct()
-    alone = _with_nulls(df.join(accounts, F.col("account") == F.col(key), "left_anti"), pairs, key)
-    return matched.unionByName(alone)
+    for prefix, type_id in (("new", new_type), ("previous", previous_type)):
+        entries = log_entries(audit_log, type_id, prefix)
+        df = df.join(entries, F.col("account") == F.col(f"__{prefix}_account"), "left").drop(f"__{prefix}_account")
+    return df
 
 
 def position_flags(positions: DataFrame, loans: DataFrame, codes: PortfolioCodes = PORTFOLIO) -> DataFrame:
@@ -509,12 +479,12 @@ def report_header(
     Inner joins throughout: a loan missing any partner is dropped, and repeated
     summary positions repeat the loan.
     """
-    schemes = F.broadcast(
+    schemes = (
         catalog.where(F.col("catalog") == "scheme").select(
             F.col("id").alias("scheme_id"), F.col("code").alias("scheme_label")
         )
     )
-    products = F.broadcast(
+    products = (
         catalog.where(F.col("catalog") == "product").select(
             F.col("id").alias("product_id"), F.col("description").alias("product")
         )
@@ -570,6 +540,7 @@ def portfolio_report(
     """
     ids = ids or resolve_portfolio_codes(catalog, codes)
     header = report_header(loans, applications, positions, catalog, codes)
+    header = with_date_notes(header, audit_log, ids["new_date"], ids["previous_date"])
 
     # Per-loan figures, each one row per loan, joined on loan_id.
     aging = aging_balances(drawdowns, installments, lines, as_of, codes)
@@ -588,7 +559,6 @@ def portfolio_report(
     labels = account_labels(loans, drawdowns, attrs, ids["label"], active_ids)
     increases = limit_increase_figures(audit_log, codes)
     report = report.join(labels, "account", "left").join(increases, "account", "left")
-    report = with_date_notes(report, audit_log, ids["new_date"], ids["previous_date"])
 
     client_types = catalog_decoder(catalog, "client_type", prefix="ct")
     report = lookup_value(report, "client_type_id", client_types, "client_type", prefix="ct")
@@ -799,10 +769,7 @@ def contract_date_from_notes_job(spark: SparkSession, root: str) -> DataFrame:
     ids = resolve_portfolio_codes(t.catalog_codes)
     prev = log_entries(t.audit_log, ids["previous_date"], "previous")
     base = eligible_loans(t.loans).select("loan_id", "account", "contract_date")
-    key = "__previous_account"
-    matched = base.join(prev, F.col("account") == F.col(key), "inner").drop(key)
-    alone = _with_nulls(base.join(prev.select(key).distinct(), F.col("account") == F.col(key), "left_anti"), prev, key)
-    out = matched.unionByName(alone)
+    out = base.join(prev, F.col("account") == F.col("__previous_account"), "left")
     return out.select(
         "loan_id", "previous_log_id", override_date("previous_note", "contract_date").alias("contract_date")
     )

@@ -82,7 +82,7 @@ def band_overlaps(catalog: DataFrame) -> DataFrame:
     """Pairs of bands of one role whose inclusive ranges overlap."""
     bands = catalog.where(F.col("catalog") == "allowance_band").select("id", "code", "range_start", "range_end")
     a = bands.select(*[F.col(c).alias(f"a_{c}") for c in bands.columns])
-    b = F.broadcast(bands.select(*[F.col(c).alias(f"b_{c}") for c in bands.columns]))
+    b = (bands.select(*[F.col(c).alias(f"b_{c}") for c in bands.columns]))
     pairs = a.join(b, (F.col("a_id") == F.col("b_id")) & (F.col("a_code") < F.col("b_code")), "inner")
     start = F.greatest("a_range_start", "b_range_start")
     end = F.least("a_range_end", "b_range_end")
@@ -103,11 +103,11 @@ def loans_dropped_from_report(
     elig = eligible_loans(loans, codes).select("loan_id", "account", "scheme_id", "application_id")
     header = report_header(loans, applications, positions, catalog, codes).select("loan_id").distinct()
     dropped = elig.join(header, "loan_id", "left_anti")
-    schemes = F.broadcast(
+    schemes = (
         catalog.where(F.col("catalog") == "scheme").select(F.col("id").alias("scheme_id")).distinct()
         .withColumn("__scheme", F.lit(True))
     )
-    products = F.broadcast(
+    products = (
         catalog.where(F.col("catalog") == "product").select(F.col("id").alias("product_id")).distinct()
         .withColumn("__product", F.lit(True))
     )

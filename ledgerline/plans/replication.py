@@ -22,16 +22,18 @@ nothing passes through the driver but row counts.
 from __future__ import annotations
 
 import datetime as dt
+import os
 import uuid
-from collections.abc import Callable, Sequence
+import zlib
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.sinks.tables import ensure_table, overwrite_table, remove_own_folder, table_exists, write_replacing
-from ledgerline.sinks.upsert import upsert, upsert_partitioned
-from ledgerline.sources.change_sets import scan_incremental
+from ledgerline.sinks.upsert import partitioned_schema, upsert, upsert_partitioned
+from ledgerline.sources.change_sets import scan_incremental, scan_query
 from ledgerline.sources.extracts import export_ndjson_counted, extract_path, read_ndjson
 
 # Replication modes as configurations name them.
@@ -61,7 +63,9 @@ class TableSpec:
 
     ``table`` is the source table (a DataFrame or a function returning one) for the
     table modes; ``query`` is the source query's result for the query modes.
-    ``name`` is the source table's name, used in the extract path and in reports.
+    ``connection``, ``source`` (its schema) and ``name`` (the source table) identify
+    what is read.  Extracts and progress marks are kept apart by all three and by the
+    target, so specs never read each other's data.
     With ``partition_by`` (a column that never changes for a key, such as a
     creation day) the target is partitioned by it and a merge rewrites only the
     partitions its changes fall in.
@@ -79,6 +83,13 @@ class TableSpec:
     enabled: bool = True
     source: str = "warehouse"
     partition_by: str | None = None
+    connection: str = ""
+
+    def extract_place(self) -> tuple[str, str]:
+        """The two folders, below the extract root, that hold this spec's dated extracts."""
+        target = self.target.rstrip("/")
+        own = f"{target.rsplit('/', 1)[-1]}-{zlib.crc32(target.encode()):08x}"
+        return os.path.join(self.connection, self.source), os.path.join(self.name, own)
 
     def validate(self) -> None:
         if self.mode not in MODES:
@@ -110,23 +121,26 @@ def _replicate_partitioned(spark: SparkSession, spec: TableSpec, df: DataFrame,
                            extract_root: str) -> dict:
     """Replication into a target partitioned by ``spec.partition_by``.
 
-    A missing target is created by the first load that has rows (an empty
-    partitioned table has no files to hold its schema).  Full modes replace every
-    partition through a staged swap; merge modes rewrite only touched partitions.
+    Full modes replace every partition through a staged swap, with the schema of the
+    target if it has one; an empty source empties it.  Merge modes rewrite only touched
+    partitions.  An empty table is one empty file without partitions, which the next
+    load with rows replaces.
     """
     col = spec.partition_by
     if col not in df.columns:
         raise ValueError(f"{spec.name}: partition column {col!r} is not in the source")
-    path, extracted = export_ndjson_counted(df, extract_root, spec.source, spec.name, as_of)
-    loaded = read_ndjson(spark, path, df.schema) if extracted else None
-    if loaded is not None:
-        if not table_exists(spark, spec.target) or spec.mode not in UPSERT_MODES:
+    ensure_table(spark, spec.target, df.schema)
+    schema = partitioned_schema(spark, spec.target, df.schema, col)
+    path, extracted = export_ndjson_counted(df, extract_root, *spec.extract_place(), as_of)
+    loaded = read_ndjson(spark, path, schema)
+    if spec.mode not in UPSERT_MODES or spark.read.schema(schema).parquet(spec.target).isEmpty():
+        if extracted:
             write_replacing(loaded, spec.target, partition_by=col)
-        else:
-            upsert_partitioned(spark, spec.target, loaded, spec.key, col)
-    elif spec.mode not in UPSERT_MODES and table_exists(spark, spec.target):
-        raise ValueError(f"{spec.name}: an empty source cannot replace a partitioned target")
-    target_rows = spark.read.parquet(spec.target).count() if table_exists(spark, spec.target) else 0
+        elif spec.mode not in UPSERT_MODES:
+            write_replacing(loaded, spec.target)
+    elif extracted:
+        upsert_partitioned(spark, spec.target, loaded, spec.key, col)
+    target_rows = spark.read.parquet(spec.target).count()
     return {"target": spec.name, "mode": spec.mode, "extracted_rows": extracted, "target_rows": target_rows}
 
 
@@ -136,7 +150,7 @@ def replicate_table(spark: SparkSession, spec: TableSpec, as_of: dt.date, extrac
     if spec.partition_by:
         return _replicate_partitioned(spark, spec, df, as_of, extract_root)
     ensure_table(spark, spec.target, df.schema)
-    path, extracted = export_ndjson_counted(df, extract_root, spec.source, spec.name, as_of)
+    path, extracted = export_ndjson_counted(df, extract_root, *spec.extract_place(), as_of)
     target_schema = spark.read.parquet(spec.target).schema
     loaded = read_ndjson(spark, path, target_schema)
     if spec.mode in UPSERT_MODES:
@@ -153,9 +167,9 @@ def replicate_table(spark: SparkSession, spec: TableSpec, as_of: dt.date, extrac
 
 
 #: Keys of a table entry in a replication configuration, as configurations spell them:
-#: enabled flag, mode, source query, merge key, creation column, modification column,
-#: look-back days, and an explicit target.
-CONFIG_KEYS = ("subir", "modo", "query", "pk", "columna_creacion", "columna_modificacion", "dias_delta", "destino")
+#: enabled flag, mode, source query and its parameters, merge key, creation column,
+#: modification column, look-back days, and an explicit target.
+CONFIG_KEYS = ("subir", "modo", "query", "parametros", "pk", "columna_creacion", "columna_modificacion", "dias_delta", "destino")
 
 _FALSE_TEXTS = ("false", "0", "no", "n", "off", "")
 
@@ -171,18 +185,21 @@ def specs_from_config(
     spark: SparkSession,
     config: dict,
     target_root: str,
-    read_table: Callable[[str, str], DataFrame],
+    read_table: Callable[[str, str], DataFrame] | Mapping[str, Callable[[str, str], DataFrame]],
 ) -> list[TableSpec]:
     """Table specs from a configuration nested as connection -> 'esquemas' -> schema -> table.
 
-    ``read_table(schema, table)`` opens a source table; a query mode runs its
-    ``query`` text with ``spark.sql`` (register the source tables as views first).
+    ``read_table(schema, table)`` opens a source table; give a mapping with one such
+    function for each connection if there are several.  A query mode runs its ``query``
+    text with ``spark.sql`` (register the source tables as views first); the values of
+    ``parametros`` are bound to its ``:name`` marks and never become query text.
     Each table replicates to ``destino`` when given, else ``<target_root>/<schema>/<table>``.
     Missing keys take their defaults: enabled, mode 'truncar', columns
     'fecha_creacion' and 'fecha_modificacion', one day of look-back.
     """
     specs: list[TableSpec] = []
     for connection, body in config.items():
+        opener = read_table[connection] if isinstance(read_table, Mapping) else read_table
         for schema, tables in (body or {}).get("esquemas", {}).items():
             for table, entry in (tables or {}).items():
                 entry = entry or {}
@@ -195,14 +212,15 @@ def specs_from_config(
                     name=table,
                     target=entry.get("destino") or f"{target_root.rstrip('/')}/{schema}/{table}",
                     mode=mode,
-                    table=(lambda s=schema, t=table: read_table(s, t)) if mode not in QUERY_MODES else None,
-                    query=(lambda q=query_text: spark.sql(q)) if (mode in QUERY_MODES and query_text) else None,
+                    table=(lambda o=opener, s=schema, t=table: o(s, t)) if mode not in QUERY_MODES else None,
+                    query=(lambda q=query_text, a=entry.get("parametros"): scan_query(spark, q, a)) if (mode in QUERY_MODES and query_text) else None,
                     key=entry.get("pk"),
                     created=entry.get("columna_creacion", "fecha_creacion"),
                     modified=entry.get("columna_modificacion", "fecha_modificacion"),
                     days=int(entry.get("dias_delta", 1)),
                     enabled=_flag(entry.get("subir", True)),
                     source=schema,
+                    connection=connection,
                 ))
     return specs
 
@@ -263,7 +281,7 @@ def replicate_tables(
 
 
 def _progress_path(extract_root: str, spec: TableSpec, day: dt.date) -> str:
-    return f"{extract_path(extract_root, spec.source, spec.name, day)}.done"
+    return f"{extract_path(extract_root, *spec.extract_place(), day)}.done"
 
 
 def catch_up(
@@ -271,14 +289,21 @@ def catch_up(
 ) -> DataFrame:
     """Run the daily replication of one spec for every date, in order.
 
-    A finished day leaves a marker beside its extract, so a rerun after a stop
-    resumes at the first unfinished day.  Each day's merge is repeatable, so a
-    day interrupted after its merge but before its marker is simply redone.
+    A finished day leaves a marker beside its extract with the rows that the target then
+    had, so a rerun after a stop resumes at the first unfinished day.  If the target is
+    gone, or has other rows than the last marker says because it was reset, every day
+    runs again.  Each day's merge is repeatable, so a day interrupted after its merge but
+    before its marker is simply redone.
     """
-    for day in sorted(dates):
-        marker = _progress_path(extract_root, spec, day)
-        if table_exists(spark, marker):
-            continue
-        replicate_table(spark, spec, day, extract_root)
-        spark.createDataFrame([(day,)], "day date").write.mode("overwrite").json(marker)
+    days, done = sorted(dates), 0
+    while done < len(days) and table_exists(spark, _progress_path(extract_root, spec, days[done])):
+        done += 1
+    if done:
+        last = spark.read.schema("day date, target_rows bigint").json(_progress_path(extract_root, spec, days[done - 1]))
+        if not table_exists(spark, spec.target) or spark.read.parquet(spec.target).count() != last.first().target_rows:
+            done = 0
+    for day in days[done:]:
+        rows = replicate_table(spark, spec, day, extract_root)["target_rows"]
+        marker = spark.createDataFrame([(day, rows)], "day date, target_rows bigint")
+        marker.write.mode("overwrite").json(_progress_path(extract_root, spec, day))
     return spark.read.parquet(spec.target)

@@ -69,7 +69,7 @@ def collector_summary(loans: DataFrame, positions: DataFrame, aging: DataFrame,
 
 def product_summary(loans: DataFrame, applications: DataFrame, catalog: DataFrame, aging: DataFrame) -> DataFrame:
     """Per product: approved loans, contracted amount and outstanding principal."""
-    products = F.broadcast(
+    products = (
         catalog.where(F.col("catalog") == "product").select(
             F.col("id").alias("product_id"), F.col("description").alias("product")
         )
@@ -175,7 +175,7 @@ def audit_daily_type_counts(audit_log: DataFrame) -> DataFrame:
 
 def drawdown_status_summary(drawdowns: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per drawdown status: drawdowns, loans and first and last creation dates."""
-    statuses = F.broadcast(
+    statuses = (
         catalog.where(F.col("catalog") == "drawdown_status")
         .groupBy(F.col("id").alias("status_id"))
         .agg(F.max("code").alias("status_code"))
@@ -232,7 +232,7 @@ def approx_amount_quantiles(loans: DataFrame, applications: DataFrame, catalog:
     ``percentile_approx`` keeps a mergeable quantile summary per group; with
     ``accuracy`` 10,000 the rank error is at most 1/10,000 of the group size.
     """
-    products = F.broadcast(
+    products = (
         catalog.where(F.col("catalog") == "product").select(
             F.col("id").alias("product_id"), F.col("description").alias("product")
         )

@@ -8,6 +8,8 @@ defaults.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import SparkSession
 
 #: Settings every job assumes.  Adaptive execution re-plans joins at run time,
@@ -18,6 +20,7 @@ JOB_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -27,7 +30,12 @@ JOB_SETTINGS = {
 
 
 def pin_utc(spark: SparkSession) -> None:
-    """Read and write all times in UTC, whatever the session was started with."""
+    """Read and write all times in UTC, whatever the session was started with.
+
+    Errors are pinned on as well: a sum that overflows fails the query and never wraps.
+    """
+    if spark.conf.get("spark.sql.ansi.enabled") != "true":
+        spark.conf.set("spark.sql.ansi.enabled", "true")
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
@@ -72,8 +80,10 @@ def warehouse_dir(spark: SparkSession) -> str:
 def default_target(spark: SparkSession, root: str, name: str) -> str:
     """Default location of a job's output table for the source tables under ``root``.
 
-    ``<warehouse>/<name>/<last folder of root>``: one table per job and source
-    warehouse, replaced on every run, so reruns do not pile up copies.
+    ``<warehouse>/<name>/<last folder of root>-<checksum of the whole root>``: one table
+    per job and source folder, replaced on every run, so reruns do not pile up copies
+    and folders that end alike do not share a table.
     """
-    tail = root.rstrip("/").rsplit("/", 1)[-1] or "tables"
-    return f"{warehouse_dir(spark)}/{name}/{tail}"
+    root = root.rstrip("/")
+    tail = root.rsplit("/", 1)[-1] or "tables"
+    return f"{warehouse_dir(spark)}/{name}/{tail}-{zlib.crc32(root.encode()):08x}"

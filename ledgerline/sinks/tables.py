@@ -145,14 +145,18 @@ def overwrite_table(df: DataFrame, path: str, skip_if_empty: bool = True, saniti
 
     The rows are matched to the existing schema by name (columns added, dropped,
     reordered and cast).  With ``sanitize`` they are conformed instead, which also
-    turns the texts that stand for NULL into NULL (see ``operators.conform``).  With
+    turns the texts that stand for NULL into NULL (see ``operators.conform``), on the
+    first write as on later ones.  With
     ``skip_if_empty`` no rows means no write.  A write that fails leaves the
     previous contents.  Returns whether the table changed.
     """
     spark = df.sparkSession
-    if table_exists(spark, path):
-        schema = table_schema(spark, path)
-        df = conform(df, schema) if sanitize else align(df, schema)
+    exists = table_exists(spark, path)
+    schema = table_schema(spark, path) if exists else df.schema
+    if sanitize:
+        df = conform(df, schema)
+    elif exists:
+        df = align(df, schema)
     return write_replacing(df, path, skip_if_empty=skip_if_empty) is not None
 
 

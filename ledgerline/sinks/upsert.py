@@ -21,6 +21,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.operators.conform import align
 from ledgerline.sinks.tables import remove_own_folder, table_schema, write_replacing
@@ -46,14 +47,19 @@ def conflicting_changes(target: DataFrame, changes: DataFrame, key: str) -> Data
 
 
 def merge_frames(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """The target after merging ``changes`` (already in the target's schema)."""
-    cols = target.columns
-    t = target.select(*[F.col(c).alias(f"t__{c}") for c in cols], F.lit(True).alias("t__present"))
-    c = changes.select(*[F.col(x).alias(f"c__{x}") for x in cols], F.lit(True).alias("c__present"))
+    """The target after merging ``changes`` (already in the target's schema).
+
+    Rows with a NULL key match nothing, so they bypass the join, where they would all
+    meet in one task.
+    """
+    cols, keyed = target.columns, F.col(f"`{key}`").isNotNull()
+    loose = target.where(~keyed).unionByName(changes.where(~keyed))
+    t = target.where(keyed).select(*[F.col(c).alias(f"t__{c}") for c in cols], F.lit(True).alias("t__present"))
+    c = changes.where(keyed).select(*[F.col(x).alias(f"c__{x}") for x in cols], F.lit(True).alias("c__present"))
     joined = t.join(c, F.col(f"t__{key}") == F.col(f"c__{key}"), "full_outer")
     matched = F.col("c__present").isNotNull()
     out = [F.when(matched, F.col(f"c__{x}")).otherwise(F.col(f"t__{x}")).alias(x) for x in cols]
-    return joined.select(*out)
+    return joined.select(*out).unionByName(loose)
 
 
 def upsert(spark: SparkSession, path: str, changes: DataFrame, key: str) -> DataFrame:
@@ -75,6 +81,18 @@ def upsert(spark: SparkSession, path: str, changes: DataFrame, key: str) -> Data
     return spark.read.parquet(path)
 
 
+def partitioned_schema(spark: SparkSession, path: str, like: T.StructType, partition_col: str) -> T.StructType:
+    """Schema of a partitioned table, its partition column typed as in ``like``.
+
+    Folder names hold partition values as text, from which Spark would guess a type: the
+    text ``007`` would come back as the number 7.
+    """
+    schema = table_schema(spark, path)
+    if partition_col not in schema.names:
+        raise ValueError(f"{path} has no partition column {partition_col!r}")
+    return T.StructType([like[f.name] if f.name == partition_col else f for f in schema.fields])
+
+
 def upsert_partitioned(spark: SparkSession, path: str, changes: DataFrame, key: str, partition_col: str) -> int:
     """Merge ``changes`` into a table partitioned by ``partition_col``, rewriting only touched partitions.
 
@@ -85,9 +103,7 @@ def upsert_partitioned(spark: SparkSession, path: str, changes: DataFrame, key:
     and then swapped in by dynamic partition overwrite, so a failed merge leaves
     every partition as it was.  Returns the number of partitions rewritten.
     """
-    schema = table_schema(spark, path)
-    if partition_col not in schema.names:
-        raise ValueError(f"{path} has no partition column {partition_col!r}")
+    schema = partitioned_schema(spark, path, changes.schema, partition_col)
     changes = align(changes, schema).cache()
     try:
         touched = [r[0] for r in changes.select(partition_col).distinct().collect()]
@@ -97,7 +113,7 @@ def upsert_partitioned(spark: SparkSession, path: str, changes: DataFrame, key:
         in_touched = part.isin([v for v in touched if v is not None])
         if None in touched:
             in_touched = in_touched | part.isNull()
-        target = spark.read.parquet(path).where(in_touched)
+        target = spark.read.schema(schema).parquet(path).where(in_touched)
         clash = conflicting_changes(target, changes, key).limit(1).collect()
         if clash:
             raise MergeConflictError(
@@ -108,7 +124,7 @@ def upsert_partitioned(spark: SparkSession, path: str, changes: DataFrame, key:
         try:
             merged.write.mode("errorifexists").partitionBy(partition_col).parquet(staged)
             (
-                spark.read.parquet(staged).select(*schema.names)
+                spark.read.schema(schema).parquet(staged).select(*schema.names)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(partition_col)

@@ -7,6 +7,8 @@ so the aggregation state keeps every key.  Sessions built by
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +17,13 @@ from ledgerline.plans.allowance import bucket_factor_column
 from ledgerline.plans.codes import ALLOWANCE, PORTFOLIO, AllowanceCodes, PortfolioCodes
 from ledgerline.session import default_target, pin_utc
 from ledgerline.sources.parquet import table_path
-from ledgerline.streaming.keyed import KeyedChangelog, read_stream, run_update_stream, state_location
+from ledgerline.streaming.keyed import KeyedChangelog, check_source, read_stream, run_update_stream, state_location
 
 POSITION_KEY = ("account", "drawdown_no")
 
+#: Most files that one batch of the landed audit log writes for a day.
+FILES_PER_DAY = 4
+
 
 def limit_increase_updates(audit_log: DataFrame, codes: PortfolioCodes = PORTFOLIO) -> DataFrame:
     """Per account, running credit-limit increase figures (streaming or batch input)."""
@@ -54,7 +59,8 @@ def latest_position_updates(positions: DataFrame) -> DataFrame:
     )
 
 
-def _maintain(spark: SparkSession, updates: DataFrame, target: str, key, name: str) -> DataFrame:
+def _maintain(spark: SparkSession, source: str, updates: DataFrame, target: str, key, name: str) -> DataFrame:
+    check_source(spark, source, state_location(spark, target, name))
     sink = KeyedChangelog(target, key)
     run_update_stream(updates, sink, state_location(spark, target, name))
     return sink.current(spark)
@@ -66,7 +72,7 @@ def maintain_limit_increases(spark: SparkSession, source: str, target: str,
     pin_utc(spark)
     schema = spark.read.parquet(source).schema
     stream = read_stream(spark, source, schema, max_files_per_trigger)
-    return _maintain(spark, limit_increase_updates(stream), target, ["account"], "limit_increases")
+    return _maintain(spark, source, limit_increase_updates(stream), target, ["account"], "limit_increases")
 
 
 def maintain_factor_daily(spark: SparkSession, source: str, target: str,
@@ -75,7 +81,7 @@ def maintain_factor_daily(spark: SparkSession, source: str, target: str,
     pin_utc(spark)
     schema = spark.read.parquet(source).schema
     stream = read_stream(spark, source, schema, max_files_per_trigger)
-    return _maintain(spark, factor_daily_updates(stream), target, ["employee_id", "factor_date"], "factor_daily")
+    return _maintain(spark, source, factor_daily_updates(stream), target, ["employee_id", "factor_date"], "factor_daily")
 
 
 def maintain_latest_positions(spark: SparkSession, source: str, target: str,
@@ -83,7 +89,7 @@ def maintain_latest_positions(spark: SparkSession, source: str, target: str,
     """Keep the latest position per (account, drawdown) from a positions feed."""
     schema = spark.read.parquet(source).schema
     stream = read_stream(spark, source, schema, max_files_per_trigger)
-    return _maintain(spark, latest_position_updates(stream), target, list(POSITION_KEY), "latest_positions")
+    return _maintain(spark, source, latest_position_updates(stream), target, list(POSITION_KEY), "latest_positions")
 
 
 def land_audit_log(spark: SparkSession, source: str, target: str,
@@ -96,9 +102,11 @@ def land_audit_log(spark: SparkSession, source: str, target: str,
     """
     pin_utc(spark)
     schema = spark.read.parquet(source).schema
+    check_source(spark, source, state_location(spark, target, "audit_landing"))
     stream = read_stream(spark, source, schema, max_files_per_trigger)
     query = (
         stream.withColumn("log_date", utc_date("created_at"))
+        .repartition("log_date", F.pmod("log_id", F.lit(FILES_PER_DAY)))
         .writeStream.format("parquet")
         .option("checkpointLocation", state_location(spark, target, "audit_landing"))
         .partitionBy("log_date")
@@ -112,27 +120,32 @@ def land_audit_log(spark: SparkSession, source: str, target: str,
 # --------------------------------------------------------- jobs over a table root
 
 
+def fresh_target(spark: SparkSession, root: str, name: str) -> str:
+    """A new target for one run, so that the run reads its source from the beginning."""
+    return f"{default_target(spark, root, name)}/{uuid.uuid4().hex}"
+
+
 def limit_increases_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """Credit-limit increase figures per account, maintained from the audit log as a stream."""
-    target = default_target(spark, root, "limit_increases_stream")
+    target = fresh_target(spark, root, "limit_increases_stream")
     return maintain_limit_increases(spark, table_path(root, "audit_log"), target)
 
 
 def factor_daily_max_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """Bucket factor per staff member and day, maintained from the factor history as a stream."""
-    target = default_target(spark, root, "factor_daily_max_stream")
+    target = fresh_target(spark, root, "factor_daily_max_stream")
     return maintain_factor_daily(spark, table_path(root, "factor_history"), target)
 
 
 def position_latest_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """Latest position per account and drawdown, maintained from the positions feed as a stream."""
-    target = default_target(spark, root, "position_latest_stream")
+    target = fresh_target(spark, root, "position_latest_stream")
     return maintain_latest_positions(spark, table_path(root, "positions"), target)
 
 
 def audit_log_append_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """The audit log landed exactly once into a table partitioned by UTC day."""
-    target = default_target(spark, root, "audit_log_append_stream")
+    target = fresh_target(spark, root, "audit_log_append_stream")
     return land_audit_log(spark, table_path(root, "audit_log"), target).select(
         "log_id", "log_type_id", "account", "note", "created_at", "log_date"
     )

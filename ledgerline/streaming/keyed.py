@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.sinks.tables import is_file
+from ledgerline.sinks.tables import is_file, table_exists
 
 
 def read_stream(
@@ -48,6 +48,38 @@ def state_location(spark: SparkSession, target: str, name: str) -> str:
     return f"{target.rstrip('/')}/_checkpoint/{name}"
 
 
+class SourceChangedError(RuntimeError):
+    """A file that a stream has read was changed or removed afterwards."""
+
+
+def source_files(spark: SparkSession, source: str) -> dict[str, tuple[int, int]]:
+    """Length and modification time of each data file of a source table."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(source)
+    listed = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = {}
+    while listed.hasNext():
+        status = listed.next()
+        if not status.getPath().getName().startswith(("_", ".")):
+            found[status.getPath().toString()] = (status.getLen(), status.getModificationTime())
+    return found
+
+
+def check_source(spark: SparkSession, source: str, state: str) -> None:
+    """Fail if the files that a stream has read so far are no longer as they were.
+
+    A stream takes in new files only; after a refresh in place its figures would silently
+    stay old.  New files are noted for the next run.
+    """
+    seen, now, schema = f"{state}-files", source_files(spark, source), "path string, length bigint, modified bigint"
+    if table_exists(spark, seen):
+        for row in spark.read.schema(schema).json(seen).collect():
+            if now.get(row.path) != (row.length, row.modified):
+                raise SourceChangedError(f"{row.path} has changed since it was read; start with a new target")
+    rows = [(path, *told) for path, told in now.items()]
+    spark.createDataFrame(rows, schema).write.mode("overwrite").json(seen)
+
+
 class KeyedChangelog:
     """A keyed table fed by update-mode micro-batches (see the module docstring)."""
 

@@ -245,13 +245,14 @@ def test_catch_up_resumes_at_the_first_unfinished_day(spark, data_root, tmp_dir)
     spec = TableSpec("loans", f"{tmp_dir}/replica", INCREMENTAL, table=t.loans, key="loan_id")
     days = [dt.date(2026, 6, 1) + dt.timedelta(days=i) for i in range(6)]
     catch_up(spark, spec, days[:2], f"{tmp_dir}/extracts")
-    marks = sorted(n for n in os.listdir(f"{tmp_dir}/extracts/warehouse/loans") if n.endswith(".done"))
+    folder = f"{tmp_dir}/extracts/" + "/".join(spec.extract_place())
+    marks = sorted(n for n in os.listdir(folder) if n.endswith(".done"))
     assert marks == ["2026-06-01.done", "2026-06-02.done"]
     out = catch_up(spark, spec, days, f"{tmp_dir}/extracts")
     cut = midnight_utc("2026-05-31")
     expected = t.loans.where((F.col("created_at") >= cut) | (F.col("modified_at") >= cut))
     assert rows(out) == rows(expected)
-    assert len([n for n in os.listdir(f"{tmp_dir}/extracts/warehouse/loans") if n.endswith(".done")]) == 6
+    assert len([n for n in os.listdir(folder) if n.endswith(".done")]) == 6
 
 
 def test_specs_from_a_nested_configuration(spark, data_root, tmp_dir):

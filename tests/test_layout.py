@@ -13,8 +13,14 @@ ROOT = pathlib.Path(ledgerline.__file__).parent
 ALLOWED = {"ledgerline", "pyspark"} | set(sys.stdlib_module_names)
 
 
+#: An optional subpackage with requirements of its own, which nothing else may import.
+OPTIONAL = "llm"
+
+
 def test_package_imports_only_itself_spark_and_the_standard_library():
     for path in ROOT.rglob("*.py"):
+        if path.relative_to(ROOT).parts[0] == OPTIONAL:
+            continue
         tree = ast.parse(path.read_text())
         for node in ast.walk(tree):
             names = []
@@ -24,6 +30,7 @@ def test_package_imports_only_itself_spark_and_the_standard_library():
                 names = [node.module]
             for name in names:
                 assert name.split(".")[0] in ALLOWED, (path, name)
+                assert not name.startswith(f"ledgerline.{OPTIONAL}"), (path, name)
 
 
 def test_every_job_plans_over_the_smallest_tables(spark, data_root):
