@@ -22,4 +22,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     wanted = F.when(F.col(label) == 1, min(1.0, per_class / sizes.get(1, 1))).otherwise(min(1.0, per_class / sizes.get(0, 1)))
     chosen = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30) < wanted)
     texts = docs.filter(F.col("text").isNotNull()).select("doc_id", "text")
-    return texts.join(chosen.select("doc_id", F.col(label).cast("int").alias("y")), "doc_id").select("text", "y")
+    # The chosen rows are bounded by ``per_class``, so they go to the texts and not the reverse.
+    chosen = F.broadcast(chosen.select("doc_id", F.col(label).cast("int").alias("y")))
+    return texts.join(chosen, "doc_id").select("text", "y")
