@@ -11,11 +11,13 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from collections.abc import Callable
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +25,8 @@ from pyspark.sql import functions as F
 from ledgerline.llm.frames import texts_of, with_columns
 from ledgerline.sources.parquet import read_table
 
-#: Words whose ids a worker keeps; others are encoded anew each time.
-KEPT_WORDS = 500_000
+#: Words, and as many tokens, whose ids a worker keeps; others are encoded anew each time.
+KEPT_WORDS = 300_000
 
 #: Control characters that Python's ``str.split`` takes for white space and Unicode doesn't.
 SEPARATORS = regex.compile("[\x1c-\x1f]")
@@ -38,17 +40,17 @@ def byte_symbols() -> list[str]:
     return [chr(b if b in shown else next(hidden)) for b in range(256)]
 
 
-class Words(dict):
-    """Ids of white-space separated words as little-endian 32-bit integers, made on demand."""
+class Kept(dict):
+    """Results of ``make`` for the strings met first; others are made anew each time."""
 
-    def __init__(self, encode):
+    def __init__(self, make: Callable[[str], bytes]):
         super().__init__()
-        self.encode = encode
+        self.make = make
 
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.encode(word), "<u4").tobytes()
+    def __missing__(self, text: str) -> bytes:
+        ids = self.make(text)
         if len(self) < KEPT_WORDS:
-            self[word] = ids
+            self[text] = ids
         return ids
 
 
@@ -63,32 +65,34 @@ class Bpe:
             raise ValueError("this tokenizer definition is of another kind")
         self.vocabulary = model["vocab"]
         self.special = {x["content"]: x["id"] for x in told["added_tokens"]}
-        self.strings = {i: s for s, i in (self.vocabulary | self.special).items()}
         pairs = (x if isinstance(x, list) else x.split(" ") for x in model["merges"])
         v = self.vocabulary
         self.merges = {(v[a], v[b]): (rank, v[a + b]) for rank, (a, b) in enumerate(pairs)}
         self.symbols, self.end = byte_symbols(), model["end_of_word_suffix"] or ""
         self.pattern = regex.compile(split["pattern"]["Regex"])
         self.outside = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.words = Words(self.encode_word)
+        self.words, self.tokens = Kept(self.encode_word), Kept(self.encode_token)
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian 32-bit integers."""
         parts = WHITE_SPACE.split(text) if SEPARATORS.search(text) else text.split()
         return b"".join(map(self.words.__getitem__, parts))
 
-    def encode_word(self, word: str) -> list[int]:
+    def encode_word(self, word: str) -> bytes:
         """Ids of a string without white space."""
-        ids: list[int] = []
+        ids: list[bytes] = []
         for part in self.outside.split(word) if "<|" in word else (word,):
             if part in self.special:
-                ids.append(self.special[part])
+                ids.append(self.special[part].to_bytes(4, "little"))
                 continue
             # A capital sigma becomes the same small letter everywhere in a word.
             part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            for token in self.pattern.findall(part):
-                ids += self.merged(token)
-        return ids
+            ids += map(self.tokens.__getitem__, self.pattern.findall(part))
+        return ids[0] if len(ids) == 1 else b"".join(ids)
+
+    def encode_token(self, token: str) -> bytes:
+        """Ids of one token of the split pattern."""
+        return np.array(self.merged(token), "<u4").tobytes()
 
     def merged(self, token: str) -> list[int]:
         """Ids of one token after all merges, lowest rank first, then leftmost."""
@@ -116,10 +120,6 @@ class Bpe:
                 heappush(queue, (*m, h, ids[h], made))
         return [x for x in ids if x >= 0]
 
-    def decode(self, ids: list[int]) -> str:
-        """The vocabulary strings of ``ids`` joined with spaces."""
-        return " ".join([self.strings[i] for i in ids])
-
 
 @lru_cache(maxsize=1)
 def bpe(definition: str) -> Bpe:
@@ -127,6 +127,14 @@ def bpe(definition: str) -> Bpe:
     return Bpe(definition)
 
 
+@lru_cache(maxsize=1)
+def vocabulary_strings(definition: str) -> pa.Array:
+    """The vocabulary string of each id, special tokens included."""
+    told = json.loads(definition)
+    strings = {i: s for s, i in told["model"]["vocab"].items()} | {x["id"]: x["content"] for x in told["added_tokens"]}
+    return pa.array([strings.get(i, "") for i in range(max(strings) + 1)], pa.string())
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Content of a tokenizer file; the folder defaults to the one in ``TOKENIZER_DIR``."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
@@ -158,8 +166,10 @@ def decode_ids(df: DataFrame, definition: str, ids: str = "ids", text: str = "de
     shared = df.sparkSession.sparkContext.broadcast(definition)
 
     def compute(column: pa.Array) -> list[pa.Array]:
-        decode = bpe(shared.value).decode
-        return [pa.array([decode(x or ()) for x in column.to_pylist()], pa.string())]
+        sizes = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
+        ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+        strings = vocabulary_strings(shared.value).take(column.flatten())
+        return [pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), strings), " ")]
 
     return with_columns(df, [ids], f"`{text}` string", compute)
 

@@ -17,6 +17,8 @@ from ledgerline.session import checkpoint_dir, warehouse_dir
 
 #: Bytes of text that one call of a vectorised function gets, unless one text is longer.
 SLICE_BYTES = 1 << 20
+#: Rows that one call gets if no text decides.
+SLICE_ROWS = 2048
 
 
 def slices(batch: pa.RecordBatch, column: int | None) -> Iterator[pa.RecordBatch]:
@@ -24,7 +26,8 @@ def slices(batch: pa.RecordBatch, column: int | None) -> Iterator[pa.RecordBatch
     if not batch.num_rows:
         return
     if column is None:
-        yield batch
+        for at in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(at, SLICE_ROWS)
         return
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     part = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
