@@ -13,6 +13,7 @@ import os
 import unicodedata
 from collections.abc import Callable
 from functools import lru_cache
+from hashlib import sha256
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -20,7 +21,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerline.llm.frames import texts_of, with_columns
 from ledgerline.sources.parquet import read_table
@@ -63,12 +63,14 @@ class Bpe:
         steps = [x["type"] for x in told["normalizer"]["normalizers"]]
         if model["type"] != "BPE" or steps != ["NFC", "Replace", "Lowercase"] or told["decoder"]:
             raise ValueError("this tokenizer definition is of another kind")
-        self.vocabulary = model["vocab"]
+        v = model["vocab"]
         self.special = {x["content"]: x["id"] for x in told["added_tokens"]}
-        pairs = (x if isinstance(x, list) else x.split(" ") for x in model["merges"])
-        v = self.vocabulary
-        self.merges = {(v[a], v[b]): (rank, v[a + b]) for rank, (a, b) in enumerate(pairs)}
-        self.symbols, self.end = byte_symbols(), model["end_of_word_suffix"] or ""
+        pairs = [x if isinstance(x, list) else x.split(" ") for x in model["merges"]]
+        self.ranks = {(v[a], v[b]): rank for rank, (a, b) in enumerate(pairs)}
+        self.made = [v[a + b] for a, b in pairs]
+        end = model["end_of_word_suffix"] or ""
+        self.inner = [v[x] for x in byte_symbols()]
+        self.final = [v[x + end] for x in byte_symbols()]
         self.pattern = regex.compile(split["pattern"]["Regex"])
         self.outside = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.words, self.tokens = Kept(self.encode_word), Kept(self.encode_token)
@@ -85,8 +87,10 @@ class Bpe:
             if part in self.special:
                 ids.append(self.special[part].to_bytes(4, "little"))
                 continue
-            # A capital sigma becomes the same small letter everywhere in a word.
-            part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
+            if not part.isascii():
+                # A capital sigma becomes the same small letter everywhere in a word.
+                part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
+            part = part.lower()
             ids += map(self.tokens.__getitem__, self.pattern.findall(part))
         return ids[0] if len(ids) == 1 else b"".join(ids)
 
@@ -95,29 +99,34 @@ class Bpe:
         return np.array(self.merged(token), "<u4").tobytes()
 
     def merged(self, token: str) -> list[int]:
-        """Ids of one token after all merges, lowest rank first, then leftmost."""
-        text = [self.symbols[b] for b in token.encode()]
-        text[-1] += self.end
-        if (whole := self.vocabulary.get("".join(text))) is not None and len(text) == 1:
-            return [whole]
-        ids = [self.vocabulary[s] for s in text]
-        after, before = [*range(1, len(ids)), -1], [*range(-1, len(ids) - 1)]
-        merges = self.merges
-        queue = [(*m, i, a, b) for i, (a, b) in enumerate(zip(ids, ids[1:], strict=False)) if (m := merges.get((a, b)))]
+        """Ids of one token after all merges, lowest rank first, then leftmost.
+
+        ``ranks`` holds the rank of the merge open to each symbol and its next one; a queue
+        entry with another rank is stale.
+        """
+        octets = token.encode()
+        ids = [*map(self.inner.__getitem__, octets[:-1]), self.final[octets[-1]]]
+        size, rank_of = len(ids), self.ranks.get
+        after, before = [*range(1, size + 1)], [*range(-1, size - 1)]
+        ranks = [rank_of(pair, -1) for pair in zip(ids, ids[1:], strict=False)] + [-1]
+        queue = [(rank, i) for i, rank in enumerate(ranks) if rank >= 0]
         heapify(queue)
         while queue:
-            _, made, i, a, b = heappop(queue)
-            j = after[i]
-            if ids[i] != a or j < 0 or ids[j] != b:
+            rank, i = heappop(queue)
+            if ranks[i] != rank:
                 continue
-            ids[i], ids[j] = made, -1
+            j, made = after[i], self.made[rank]
+            ids[i], ids[j], ranks[i], ranks[j] = made, -1, -1, -1
             after[i] = k = after[j]
-            if k >= 0:
+            if k < size:
                 before[k] = i
-                if m := merges.get((made, ids[k])):
-                    heappush(queue, (*m, i, made, ids[k]))
-            if (h := before[i]) >= 0 and (m := merges.get((ids[h], made))):
-                heappush(queue, (*m, h, ids[h], made))
+                if (found := rank_of((made, ids[k]), -1)) >= 0:
+                    ranks[i] = found
+                    heappush(queue, (found, i))
+            if (h := before[i]) >= 0:
+                ranks[h] = found = rank_of((ids[h], made), -1)
+                if found >= 0:
+                    heappush(queue, (found, h))
         return [x for x in ids if x >= 0]
 
 
@@ -141,6 +150,25 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
+def ids_of(definition: str, texts: pa.Array) -> pa.ListArray:
+    """Token ids of each text; none for a null or blank one."""
+    found = [bpe(definition).encode(x) for x in texts_of(texts)]
+    ends = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), "<i4")))
+
+
+def joined(strings: pa.Array, lists: pa.ListArray) -> pa.Array:
+    """One text per list: the ``strings`` of its values, joined by single spaces."""
+    sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), strings), " ")
+
+
+def strings_of(definition: str, ids: pa.ListArray) -> pa.Array:
+    """The text that each list of ids stands for; empty for a null or empty list."""
+    return joined(vocabulary_strings(definition).take(ids.flatten()), ids)
+
+
 def encode_texts(df: DataFrame, definition: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """``df`` with the token ids of its texts as ``array<int>`` in column ``ids``.
 
@@ -148,13 +176,7 @@ def encode_texts(df: DataFrame, definition: str, text: str = "text", ids: str =
     or blank text has no ids.  A column already named ``ids`` is replaced.
     """
     shared = df.sparkSession.sparkContext.broadcast(definition)
-
-    def compute(column: pa.Array) -> list[pa.Array]:
-        found = [bpe(shared.value).encode(x) for x in texts_of(column)]
-        ends = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int32)
-        return [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), "<i4")))]
-
-    return with_columns(df, [text], f"`{ids}` array<int>", compute)
+    return with_columns(df, [text], f"`{ids}` array<int>", lambda x: [ids_of(shared.value, x)])
 
 
 def decode_ids(df: DataFrame, definition: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
@@ -164,29 +186,34 @@ def decode_ids(df: DataFrame, definition: str, ids: str = "ids", text: str = "de
     empty ids give an empty text; a column already named ``text`` is replaced.
     """
     shared = df.sparkSession.sparkContext.broadcast(definition)
+    return with_columns(df, [ids], f"`{text}` string", lambda x: [strings_of(shared.value, x)])
+
 
-    def compute(column: pa.Array) -> list[pa.Array]:
-        sizes = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
-        ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-        strings = vocabulary_strings(shared.value).take(column.flatten())
-        return [pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), strings), " ")]
+def digests(texts: pa.Array) -> pa.Array:
+    """SHA-256 of each text in UTF-8, as lower-case hexadecimal digits."""
+    return pa.array([sha256(x.as_buffer()).hexdigest() for x in texts.cast(pa.binary())], pa.string())
 
-    return with_columns(df, [ids], f"`{text}` string", compute)
+
+def token_round_trip(df: DataFrame, definition: str, text: str = "text") -> DataFrame:
+    """``df`` with the size and digests of what encoding and decoding make of each text.
+
+    Adds ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by single spaces) and
+    ``decoded_sha256`` in place of ``text``.  Ids and decoded texts never leave the worker
+    that made them.  A null or blank text has no tokens and the digests of an empty text.
+    """
+    shared = df.sparkSession.sparkContext.broadcast(definition)
+
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        ids = ids_of(shared.value, texts)
+        numbers = joined(ids.flatten().cast(pa.string()), ids)
+        return [pc.list_value_length(ids).cast(pa.int64()), digests(numbers), digests(strings_of(shared.value, ids))]
+
+    return with_columns(df, [text], "n_tokens long, ids_sha256 string, decoded_sha256 string", compute, drop=(text,))
 
 
 def token_round_trip_job(
     spark: SparkSession, root: str, tokenizer: str = "word_bpe_49k.json", folder: str | None = None
 ) -> DataFrame:
-    """Encode and decode every document: its token count and digests of ids and text.
-
-    One row per row of ``documents``: ``doc_id``, ``n_tokens``, ``ids_sha256`` (of the
-    decimal ids joined by spaces) and ``decoded_sha256``.
-    """
-    definition = tokenizer_file(tokenizer, folder)
-    encoded = encode_texts(read_table(spark, root, "documents").select("doc_id", "text"), definition)
-    return decode_ids(encoded.drop("text"), definition).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    """Encode and decode every row of ``documents``: its ``doc_id``, token count and digests."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return token_round_trip(docs, tokenizer_file(tokenizer, folder))
