@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import allowance, context, portfolio, quality, snapshots, summaries
+from ledgerline.plans import allowance, context, delinquency, exposure, portfolio, quality, snapshots, summaries
 from ledgerline.sources import change_sets, extracts
 from ledgerline.streaming import figures
 
@@ -76,6 +76,11 @@ JOBS: dict[str, Job] = {
     "limit_increase_monthly": summaries.limit_increase_monthly_job,
     "approx_accounts_by_log_type": summaries.approx_accounts_by_log_type_job,
     "approx_amount_quantiles_by_product": summaries.approx_amount_quantiles_by_product_job,
+    # Delinquency over time and who holds the portfolio.
+    "overdue_roll_rates": delinquency.overdue_roll_rates_job,
+    "vintage_delinquency": delinquency.vintage_delinquency_job,
+    "bucket_balance_breakdown": exposure.bucket_balance_breakdown_job,
+    "credit_limit_history": exposure.credit_limit_history_job,
     # Continuously maintained figures.
     "limit_increases_stream": figures.limit_increases_stream_job,
     "factor_daily_max_stream": figures.factor_daily_max_stream_job,

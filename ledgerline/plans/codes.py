@@ -18,6 +18,7 @@ class PortfolioCodes:
     # Installment statuses, compared exactly.
     paid_status: str = "PAG"
     pending_status: str = "PEND"
+    cancelled_installment: str = "CANC"
     # Collection scheme whose loans are flagged with the supplier label.
     supplier_scheme_id: int = 3
     supplier_label: str = "PROV"

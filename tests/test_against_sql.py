@@ -1,5 +1,6 @@
 """Every job with a SQL statement returns what DuckDB computes from the same tables."""
 
+import duckdb
 import pytest
 
 from helpers import duck, duck_rows, rows
@@ -17,10 +18,9 @@ def test_job_matches_sql(spark, data_root, dataset, name):
     con = duck(tables)
     try:
         names, expected = duck_rows(con, SQL[name])
-    except Exception:
-        # The statement fails on these tables (a conflict or unreadable note that
-        # the job must also refuse).
-        with pytest.raises(Exception):
+    except (duckdb.ConversionException, duckdb.InvalidInputException):
+        # These tables hold a conflict or an unreadable note, which the job must refuse too.
+        with pytest.raises(Exception, match="conflicting|unparseable|more than one|USER_RAISED"):
             JOBS[name](spark, tables).collect()
         return
     df = JOBS[name](spark, tables)
