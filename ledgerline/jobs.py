@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import allowance, context, delinquency, exposure, portfolio, quality, snapshots, summaries
+from ledgerline.plans import allowance, context, delinquency, exposure, history, portfolio, quality, snapshots, summaries
 from ledgerline.sources import change_sets, extracts
 from ledgerline.streaming import figures
 
@@ -20,6 +20,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 JOBS: dict[str, Job] = {
     # The report and its per-loan and per-account figures.
     "portfolio_balance_report": portfolio.portfolio_balance_report_job,
+    "portfolio_report_history": history.portfolio_report_history_job,
     "eligible_loans": portfolio.eligible_loans_job,
     "loan_report_header": portfolio.loan_report_header_job,
     "installment_line_detail": portfolio.installment_line_detail_job,

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import audit_stamp, full_name, midnight_utc
+from ledgerline.functions.columns import audit_stamp, full_name, midnight_utc, utc_date
 from ledgerline.operators.relational import anti_join_not_in, filter_day, filter_in_list, join_band
 from ledgerline.plans.codes import ALLOWANCE, AllowanceCodes
 from ledgerline.session import pin_utc
@@ -213,6 +213,34 @@ def monthly_rollover(spark: SparkSession, live_table: str, history_table: str, a
     return moved
 
 
+def archived_by_month(before: DataFrame, archived: DataFrame, live: DataFrame, employees: DataFrame) -> DataFrame:
+    """Allowances per creation month and role before archiving, and where they are afterwards.
+
+    ``before`` is the live table before the rollovers, ``archived`` and ``live`` the history
+    and the live table after them.  Staff without a role, or unknown, form a group of their
+    own.  ``amount_before`` equals ``archived_amount`` plus ``live_amount`` if nothing was
+    lost or doubled.
+    """
+    parts = [x.select("employee_id", "created_at", "allowance", F.lit(name).alias("part"))
+             for name, x in (("before", before), ("archived", archived), ("live", live))]
+    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+    def amount(part: str):
+        return F.coalesce(F.sum(F.when(F.col("part") == part, F.col("allowance"))), F.lit(0)).cast("bigint")
+
+    return (
+        rows.join(employees.select("employee_id", "role_id"), "employee_id", "left")
+        .groupBy(F.trunc(utc_date("created_at"), "month").alias("month_start"), "role_id")
+        .agg(
+            F.count_distinct(F.when(F.col("part") == "before", F.col("employee_id"))).alias("staff"),
+            amount("before").alias("amount_before"),
+            F.count(F.when(F.col("part") == "archived", 1)).alias("archived_rows"),
+            amount("archived").alias("archived_amount"),
+            amount("live").alias("live_amount"),
+        )
+    )
+
+
 def refresh_and_mirror(spark: SparkSession, rows: DataFrame, primary: str, mirror: str) -> DataFrame:
     """Empty both tables, fill the primary with ``rows`` and copy it to the mirror by position."""
     for path in (primary, mirror):
