@@ -49,12 +49,17 @@ Source = DataFrame | Callable[[], DataFrame]
 
 
 class ReplicationError(RuntimeError):
-    """One or more table specs failed; ``results`` holds what the others did."""
+    """One or more table specs failed; ``results`` holds what the others did.
 
-    def __init__(self, message: str, results: list[dict], failures: dict[str, BaseException]):
+    ``report`` has one entry per spec, in their order: ``source``, ``mode``, ``failed_stage``
+    ('extract', 'load', 'merge' or None), ``extracted_rows`` and ``target_rows`` after the run.
+    """
+
+    def __init__(self, message: str, results: list[dict], failures: dict[str, BaseException], report: list[dict]):
         super().__init__(message)
         self.results = results
         self.failures = failures
+        self.report = report
 
 
 @dataclass(frozen=True)
@@ -118,7 +123,7 @@ def source_frame(spec: TableSpec, as_of: dt.date) -> DataFrame:
 
 
 def _replicate_partitioned(spark: SparkSession, spec: TableSpec, df: DataFrame, as_of: dt.date,
-                           extract_root: str) -> dict:
+                           extract_root: str, progress: dict) -> dict:
     """Replication into a target partitioned by ``spec.partition_by``.
 
     Full modes replace every partition through a staged swap, with the schema of the
@@ -132,6 +137,7 @@ def _replicate_partitioned(spark: SparkSession, spec: TableSpec, df: DataFrame,
     ensure_table(spark, spec.target, df.schema)
     schema = partitioned_schema(spark, spec.target, df.schema, col)
     path, extracted = export_ndjson_counted(df, extract_root, *spec.extract_place(), as_of)
+    progress.update(stage="load", extracted_rows=extracted)
     loaded = read_ndjson(spark, path, schema)
     if spec.mode not in UPSERT_MODES or spark.read.schema(schema).parquet(spec.target).isEmpty():
         if extracted:
@@ -139,24 +145,35 @@ def _replicate_partitioned(spark: SparkSession, spec: TableSpec, df: DataFrame,
         elif spec.mode not in UPSERT_MODES:
             write_replacing(loaded, spec.target)
     elif extracted:
+        progress["stage"] = "merge"
         upsert_partitioned(spark, spec.target, loaded, spec.key, col)
     target_rows = spark.read.parquet(spec.target).count()
     return {"target": spec.name, "mode": spec.mode, "extracted_rows": extracted, "target_rows": target_rows}
 
 
-def replicate_table(spark: SparkSession, spec: TableSpec, as_of: dt.date, extract_root: str) -> dict:
-    """Ensure, extract, load and overwrite or merge one table; returns row counts."""
+def replicate_table(
+    spark: SparkSession, spec: TableSpec, as_of: dt.date, extract_root: str, progress: dict | None = None
+) -> dict:
+    """Ensure, extract, load and overwrite or merge one table; returns row counts.
+
+    ``progress`` is told the ``stage`` begun last and the ``extracted_rows``, so that a caller
+    knows how far a failed table came.
+    """
+    progress = {} if progress is None else progress
+    progress.update(stage="extract", extracted_rows=None)
     df = source_frame(spec, as_of)
     if spec.partition_by:
-        return _replicate_partitioned(spark, spec, df, as_of, extract_root)
+        return _replicate_partitioned(spark, spec, df, as_of, extract_root, progress)
     ensure_table(spark, spec.target, df.schema)
     path, extracted = export_ndjson_counted(df, extract_root, *spec.extract_place(), as_of)
+    progress.update(stage="load", extracted_rows=extracted)
     target_schema = spark.read.parquet(spec.target).schema
     loaded = read_ndjson(spark, path, target_schema)
     if spec.mode in UPSERT_MODES:
         staged = f"{spec.target.rstrip('/')}.merge-staging-{uuid.uuid4().hex}"
         try:
             write_replacing(loaded, staged)
+            progress["stage"] = "merge"
             upsert(spark, spec.target, spark.read.parquet(staged), spec.key)
         finally:
             remove_own_folder(spark, staged)
@@ -256,14 +273,16 @@ def replicate_tables(
     check_specs(specs)
     enabled = [spec for spec in specs if spec.enabled]
 
-    def attempt(spec: TableSpec):
+    progress: list[dict] = [{} for _ in enabled]
+
+    def attempt(spec: TableSpec, told: dict):
         try:
-            return replicate_table(spark, spec, as_of, extract_root), None
+            return replicate_table(spark, spec, as_of, extract_root, told), None
         except Exception as exc:
             return None, exc
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        outcomes = list(pool.map(attempt, enabled))
+        outcomes = list(pool.map(attempt, enabled, progress))
     results: list[dict] = []
     failures: dict[str, BaseException] = {}
     for spec, (result, exc) in zip(enabled, outcomes):
@@ -273,7 +292,17 @@ def replicate_tables(
             results.append(result)
     if failures:
         names = ", ".join(sorted(failures))
-        raise ReplicationError(f"replication failed for: {names}", results, failures)
+        report = [
+            {
+                "source": spec.name,
+                "mode": spec.mode,
+                "failed_stage": told["stage"] if exc else None,
+                "extracted_rows": told["extracted_rows"],
+                "target_rows": spark.read.parquet(spec.target).count() if table_exists(spark, spec.target) else None,
+            }
+            for spec, told, (_, exc) in zip(enabled, progress, outcomes)
+        ]
+        raise ReplicationError(f"replication failed for: {names}", results, failures, report)
     return spark.createDataFrame(
         [(r["target"], r["mode"], r["extracted_rows"], r["target_rows"]) for r in results],
         "target string, mode string, extracted_rows bigint, target_rows bigint",

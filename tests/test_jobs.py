@@ -186,6 +186,7 @@ def test_replication_rejects_bad_specs_and_reports_failures_at_the_end(spark, da
     with pytest.raises(ReplicationError) as err:
         replicate_tables(spark, specs, AS_OF, f"{tmp_dir}/extracts")
     assert set(err.value.failures) == {"broken"}
+    assert {x["source"]: x["failed_stage"] for x in err.value.report}["broken"] == "extract"
     assert err.value.results[0]["target_rows"] == t.applications.count()
 
 
