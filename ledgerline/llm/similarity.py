@@ -132,8 +132,8 @@ def similar_groups(
     ``links`` counts the other rows whose shingle sets overlap the row's by ``threshold``
     or more; a group holds all rows that such links join, and is named after its smallest
     key.  Null texts and texts without words are alike among themselves and linked to no
-    others.  Rows are never merged, whatever their keys; null keys name no group unless all
-    of its keys are null.
+    others.  Rows are never merged, whatever their keys; rows with a null key are compared
+    like all others, but null names a group only if all of its keys are null.
     """
     def describe(column: pa.Array) -> list[pa.Array]:
         hashes, at = sets_of(texts_of(column))
@@ -148,9 +148,13 @@ def similar_groups(
         ]
 
     reach_package(docs.sparkSession)
-    rows = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
+    # Rows are found again by their key, or by their text where that is null.
+    by_text = F.when(F.col(key).isNull(), F.xxhash64(text)).alias("_by_text")
+    rows = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"), by_text)
     found = saved(with_columns(rows, ["_text"], "node binary, bands array<long>", describe, drop=("_text",)), "sets")
-    nodes = found.groupBy("node").agg(F.min("_key").alias("_key"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
+    nodes = found.groupBy("node").agg(
+        F.min("_key").alias("_key"), F.min("_by_text").alias("_by_text"), F.count("*").alias("copies"), F.first("bands").alias("bands")
+    )
     nodes = saved(nodes, "nodes")
 
     # Nodes that share a band hang on the smallest of them.
@@ -160,7 +164,10 @@ def similar_groups(
 
     # Texts of the candidates, dealt into blocks; each pair of a group's blocks meets once.
     candidates = groups.join(nodes.drop("bands"), "node")
-    texts = saved(rows.join(candidates, "_key").withColumn("size", F.char_length("_text")), "candidates")
+    keyed = rows.drop("_by_text").join(candidates.drop("_by_text"), "_key").drop("_key")
+    unkeyed = rows.filter("_key IS NULL").groupBy("_by_text").agg(F.first("_text").alias("_text"))
+    unkeyed = unkeyed.join(candidates.filter("_key IS NULL").drop("_key"), "_by_text").drop("_by_text")
+    texts = saved(keyed.unionByName(unkeyed).withColumn("size", F.char_length("_text")), "candidates")
     parts = texts.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK_CHARS).cast("int").alias("parts"))
     dealt = texts.join(parts, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
     paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.greatest(F.col("parts") - 1, F.lit(0))))).select(

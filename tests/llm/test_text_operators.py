@@ -138,6 +138,9 @@ def test_near_duplicates_keep_repeated_and_null_keys(spark):
     rows = [(1, text), (1, text), (None, text), (1, prose(6, 60)), (None, "")]
     found = Counter((r.doc_id, r.class_id, r.links) for r in similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect())
     assert found == {(1, 1, 2): 2, (None, 1, 2): 1, (1, 1, 0): 1, (None, None, 0): 1}
+    rows = [(4, text), (None, f"{text} more"), (None, f"{text} more"), (None, f"even {text}"), (None, prose(6, 60)), (None, prose(6, 60))]
+    found = Counter((r.doc_id, r.class_id, r.links) for r in similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert found == {(4, 4, 3): 1, (None, 4, 3): 3, (None, None, 1): 2}
     assert similar_groups(docs(spark, [])).count() == 0
 
 
