@@ -33,6 +33,12 @@ def _approved_with_application(loans: DataFrame, applications: DataFrame) -> Dat
     )
 
 
+def _product_names(catalog: DataFrame) -> DataFrame:
+    """One row per product id, so that a repeated catalogue row doesn't count a loan twice."""
+    products = catalog.where(F.col("catalog") == "product")
+    return products.groupBy(F.col("id").alias("product_id")).agg(F.min("description").alias("product"))
+
+
 def branch_summary(loans: DataFrame, applications: DataFrame, aging: DataFrame) -> DataFrame:
     """Per branch: approved loans, principal balance, overdue principal and loans overdue."""
     base = _approved_with_application(loans, applications)
@@ -69,11 +75,7 @@ def collector_summary(loans: DataFrame, positions: DataFrame, aging: DataFrame,
 
 def product_summary(loans: DataFrame, applications: DataFrame, catalog: DataFrame, aging: DataFrame) -> DataFrame:
     """Per product: approved loans, contracted amount and outstanding principal."""
-    products = (
-        catalog.where(F.col("catalog") == "product").select(
-            F.col("id").alias("product_id"), F.col("description").alias("product")
-        )
-    )
+    products = _product_names(catalog)
     base = _approved_with_application(loans, applications).join(products, "product_id", "left")
     base = base.join(aging.select("loan_id", "principal_balance"), "loan_id", "left")
     return base.groupBy("product").agg(
@@ -232,11 +234,7 @@ def approx_amount_quantiles(loans: DataFrame, applications: DataFrame, catalog:
     ``percentile_approx`` keeps a mergeable quantile summary per group; with
     ``accuracy`` 10,000 the rank error is at most 1/10,000 of the group size.
     """
-    products = (
-        catalog.where(F.col("catalog") == "product").select(
-            F.col("id").alias("product_id"), F.col("description").alias("product")
-        )
-    )
+    products = _product_names(catalog)
     base = (
         eligible_loans(loans)
         .where(F.col("amount").isNotNull())

@@ -14,6 +14,22 @@ TABLES = (
     "catalog_codes employees factor_history allowance staff_buckets"
 ).split()
 
+#: Schemas of the tables, for tests that make up their own rows.
+LOANS = ("loan_id bigint, account string, application_id bigint, amount decimal(18,2), contract_date date, "
+         "scheme_id int, validated int, reviewed int, created_at timestamp, modified_at timestamp")
+APPS = "application_id bigint, branch_id int, person_id bigint, product_id bigint, created_at timestamp, modified_at timestamp"
+POS = ("account string, drawdown_no int, days_overdue bigint, rating string, client_type_id bigint, "
+       "collector_id bigint, advisor_id bigint, balance decimal(18,2), run_date date, process_date date")
+DD = "loan_id bigint, drawdown_no int, status_id bigint, created_at timestamp"
+INST = "installment_id bigint, loan_id bigint, drawdown_no int, due_date date, status string, paid_date date"
+LINES = "installment_id bigint, concept_id int, amount decimal(18,2), paid decimal(18,2)"
+LOG = "log_id bigint, log_type_id int, account string, note string, created_at timestamp"
+ATTRS = "loan_id bigint, drawdown_no int, concept_id bigint, value string"
+CAT = "catalog string, id bigint, code string, description string, range_start double, range_end double"
+ALLOWANCE = ("id bigint, employee_id bigint, employee_name string, allowance bigint, created_by bigint, "
+             "created_at timestamp, modified_by bigint, modified_at timestamp")
+STAFF = "employee_id bigint, given_name string, first_surname string, second_surname string, role_id bigint, left_on date"
+
 
 def norm(v):
     if v is None:
@@ -21,7 +37,7 @@ def norm(v):
     if isinstance(v, bool):
         return v
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return "NaN" if math.isnan(v) else round(v, 6)
     if isinstance(v, decimal.Decimal):
         return format(v.normalize(), "f")
     if isinstance(v, dt.datetime):
@@ -31,7 +47,7 @@ def norm(v):
     if isinstance(v, dt.date):
         return v.isoformat()
     if isinstance(v, (list, tuple)):
-        return tuple(sorted((norm(x) for x in v), key=repr))
+        return tuple(norm(x) for x in v)
     return v
 
 

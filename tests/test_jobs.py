@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import rows
+from helpers import APPS, ATTRS, CAT, DD, INST, LINES, LOANS, LOG, POS, rows
 from ledgerline.plans.allowance import monthly_rollover, weekly_allowance
 from ledgerline.plans.portfolio import REPORT_COLUMNS, aging_balances, portfolio_report
 from ledgerline.plans.replication import FULL, INCREMENTAL, ReplicationError, TableSpec, replicate_tables
@@ -20,18 +20,6 @@ from ledgerline.streaming.figures import factor_daily_updates, land_audit_log, m
 UTC = dt.timezone.utc
 AS_OF = dt.date(2026, 6, 15)
 
-LOANS = ("loan_id bigint, account string, application_id bigint, amount decimal(18,2), contract_date date, "
-         "scheme_id int, validated int, reviewed int, created_at timestamp, modified_at timestamp")
-APPS = "application_id bigint, branch_id int, person_id bigint, product_id bigint, created_at timestamp, modified_at timestamp"
-POS = ("account string, drawdown_no int, days_overdue bigint, rating string, client_type_id bigint, "
-       "collector_id bigint, advisor_id bigint, balance decimal(18,2), run_date date, process_date date")
-DD = "loan_id bigint, drawdown_no int, status_id bigint, created_at timestamp"
-INST = "installment_id bigint, loan_id bigint, drawdown_no int, due_date date, status string, paid_date date"
-LINES = "installment_id bigint, concept_id int, amount decimal(18,2), paid decimal(18,2)"
-LOG = "log_id bigint, log_type_id int, account string, note string, created_at timestamp"
-ATTRS = "loan_id bigint, drawdown_no int, concept_id bigint, value string"
-CAT = "catalog string, id bigint, code string, description string, range_start double, range_end double"
-
 T0 = dt.datetime(2026, 1, 1, tzinfo=UTC)
 
 
