@@ -43,6 +43,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isFile())
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder; none if it doesn't exist."""
+    fs, jpath, _ = _fs(spark, path)
+    return [x.getPath().getName() for x in fs.listStatus(jpath)] if fs.exists(jpath) else []
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder this module created in the same run (staging or replaced copy)."""
     fs, jpath, _ = _fs(spark, path)

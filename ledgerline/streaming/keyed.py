@@ -6,7 +6,8 @@ own ``batch_id=<n>`` partition, overwriting that partition if the batch is
 replayed after a failure, so a restart neither loses nor double-counts.  The
 current table is the latest batch's row per key (``max_by`` over the batch id,
 aggregated partially before its shuffle).  Only the touched keys are written per
-batch; nothing rewrites the whole table.
+batch.  Every so many batches the current table is saved as a snapshot, and readers
+start from the latest one, so they never scan more than that many batches.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.sinks.tables import is_file, table_exists
+from ledgerline.sinks.tables import folder_names, is_file, table_exists, write_replacing
 
 
 def read_stream(
@@ -85,9 +86,10 @@ class KeyedChangelog:
 
     BATCH = "batch_id"
 
-    def __init__(self, path: str, key: Sequence[str]):
+    def __init__(self, path: str, key: Sequence[str], snapshot_every: int = 50):
         self.path = path.rstrip("/")
         self.key = list(key)
+        self.snapshot_every = snapshot_every
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """foreachBatch handler: land one batch in its own partition, replacing a replay."""
@@ -95,10 +97,28 @@ class KeyedChangelog:
             batch.write.mode("overwrite")
             .parquet(f"{self.path}/{self.BATCH}={int(batch_id)}")
         )
+        if (batch_id + 1) % self.snapshot_every == 0:
+            self.save_snapshot(batch.sparkSession, batch_id)
+
+    def save_snapshot(self, spark: SparkSession, batch_id: int) -> None:
+        """Save the table as of ``batch_id``.  A replayed batch has the same rows, so one copy is enough."""
+        target = f"{self.path}/_snapshots/{int(batch_id)}"
+        if not table_exists(spark, target):
+            write_replacing(self.current(spark), target)
+
+    def changes(self, spark: SparkSession) -> DataFrame:
+        """The latest snapshot and the batches after it, each row with its batch id."""
+        rows = spark.read.parquet(self.path)
+        saved = [int(name) for name in folder_names(spark, f"{self.path}/_snapshots") if name.isdigit()]
+        if not saved:
+            return rows
+        last = max(saved)
+        snapshot = spark.read.parquet(f"{self.path}/_snapshots/{last}").withColumn(self.BATCH, F.lit(last))
+        return rows.where(F.col(self.BATCH) > last).unionByName(snapshot)
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The latest value per key over all landed batches."""
-        rows = spark.read.parquet(self.path)
+        rows = self.changes(spark)
         value_cols = [c for c in rows.columns if c not in self.key and c != self.BATCH]
         latest = F.max_by(F.struct(*[F.col(c) for c in value_cols]), F.col(self.BATCH)).alias("__v")
         return rows.groupBy(*self.key).agg(latest).select(
