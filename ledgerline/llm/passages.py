@@ -3,8 +3,10 @@
 Texts are cut into chunks where their own content says so: a gear hash rolls over the last
 characters, and a word ends a chunk if the hash there has its lowest bits clear.  An
 insertion moves only the cuts next to it, so a shared passage has the same chunks wherever
-it stands.  A chunk is known by its digest, and its first occurrence, in order of document
-and position, is the one that stays.  Later ones go if they form a run of enough words.
+it stands.  A chunk alone is often just a common phrase, so it is known by a digest of a
+longer passage: the words in a row that begin with it.  A passage's first occurrence, in
+order of document and position, is the one that stays, and later ones go.  So every word
+that is removed stands in a row of enough words that an earlier place holds as well.
 """
 
 from __future__ import annotations
@@ -17,14 +19,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.frames import map_batches, slices, texts_of, with_columns
-from ledgerline.llm.words import mixed, points, run_hashes
+from ledgerline.llm.words import mixed, points, run_hashes, runs
 from ledgerline.sources.parquet import read_table
 
 #: One word in so many ends a chunk: a power of two.
 WORDS_A_CHUNK = 4
-#: Fewest words of a run of repeated chunks that is removed.  A passage of 50 words keeps
-#: at most a chunk and the hash's window at either end, so more than this many are found.
+#: Fewest words in a row that are removed.  A passage of 50 words keeps at most a chunk and
+#: the hash's window at its start and a chunk at its end, so more than this many are found.
 LEAST_WORDS = 20
+#: Factor between the places of a passage's words in its digest, and its inverse modulo 2**64.
+FACTOR = 0x9E3779B97F4A7C15
+INVERSE = pow(FACTOR, -1, 1 << 64)
 
 
 def gear(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -41,26 +46,38 @@ def gear(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return total & np.uint64(0xFFFF)
 
 
-def chunks(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All chunks of the texts: digest, owner, place in the text, start and number of words.
+def passages(texts: list[str], least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A passage for each chunk of the texts: digest, owner, first word, start and end.
 
-    Starts count characters from the owner's start.  Kinds of white space don't matter.
+    It has the chunk's words and those after it, ``least`` at least; a chunk too close to
+    the text's end has none.  The last passage of a text comes a second time, drawn out to
+    the text's end, so that the passages of a copy cover all of it.  Starts and ends count
+    characters from the owner's start.  White space between words doesn't matter.
     """
     codes, at = points(texts)
     spaces = np.isin(codes, np.array([9, 10, 11, 12, 13, 32, 0x85, 0xA0, 0x2028, 0x2029], np.uint32))
-    plain = np.where(spaces, np.uint32(32), codes)
-    ends = spaces.copy()  # white space after a word
-    ends[1:] &= ~spaces[:-1]
-    if len(ends):
-        ends[0] = False
-    cut = ends & (gear(plain, at[:-1]) >> np.uint64(8) & np.uint64(WORDS_A_CHUNK - 1) == 0) if len(codes) else ends
-    cut[at[1:] - 1] = True
-    stops = np.flatnonzero(cut) + 1
-    starts = np.concatenate([[0], stops[:-1]]) if len(stops) else stops
-    owner = np.searchsorted(at, starts, "right") - 1
-    words = np.diff(np.concatenate([[0], np.cumsum(ends)])[np.concatenate([starts, stops[-1:]])]) if len(stops) else stops
-    place = np.arange(len(starts)) - np.searchsorted(owner, owner)
-    return run_hashes(plain, starts, stops), owner, place, starts - at[owner], words
+    begins, ends = runs(~spaces)
+    if not len(begins):
+        none = np.zeros(0, np.int64)
+        return none.view(np.uint64), none, none, none, none
+    cut = gear(np.where(spaces, np.uint32(32), codes), at[:-1])[ends] >> np.uint64(8) & np.uint64(WORDS_A_CHUNK - 1) == 0
+    words_at = np.searchsorted(begins, at)
+    firsts = np.union1d(np.flatnonzero(cut[:-1]) + 1, words_at[:-1][np.diff(words_at) > 0])
+    owner = np.searchsorted(words_at, firsts, "right") - 1
+    last = words_at[owner + 1]
+    stops = np.maximum(firsts + least, np.append(firsts[1:], len(begins)))
+    whole = stops <= last
+    firsts, stops, owner, last = firsts[whole], stops[whole], owner[whole], last[whole]
+    drawn = np.flatnonzero((np.diff(owner, append=-1) != 0) & (stops < last))
+    firsts, owner, last = (np.insert(x, drawn + 1, x[drawn]) for x in (firsts, owner, last))
+    stops = np.insert(stops, drawn + 1, last[drawn + np.arange(len(drawn))])
+
+    powers = np.cumprod(np.full(len(begins), FACTOR, np.uint64))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(run_hashes(codes, begins, ends) * powers)])
+    digests = mixed((total[stops] - total[firsts]) * np.cumprod(np.full(len(begins), INVERSE, np.uint64))[firsts])
+    place = firsts - words_at[owner]
+    starts = np.where(place > 0, ends[firsts - 1] + 1 - at[owner], 0)
+    return digests, owner, place, starts, np.where(stops < last, ends[stops - 1] + 1, at[owner + 1] - 1) - at[owner]
 
 
 def marks(digests: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -68,17 +85,16 @@ def marks(digests: np.ndarray, places: np.ndarray) -> np.ndarray:
     return mixed(digests + places.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
 
 
-def later_chunks(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Marks of all chunks but first occurrences, gathered by document: ``_key``, ``_marks``."""
+def later_passages(docs: DataFrame, key: str, text: str, least: int) -> DataFrame:
+    """Marks of all passages but first occurrences, gathered by document: ``_key``, ``_marks``."""
     kind = docs.schema[key].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 1):
-                digests, owner, place, _, words = chunks(texts_of(part.column(1)))
-                kept = words > 0
+                digests, owner, place, _, _ = passages(texts_of(part.column(1)), least)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(digests[kept].view(np.int64)), part.column(0).take(pa.array(owner[kept])), pa.array(place[kept].astype(np.int32))],
+                    [pa.array(digests.view(np.int64)), part.column(0).take(pa.array(owner)), pa.array(place.astype(np.int32))],
                     names=["digest", "_key", "place"],
                 )
 
@@ -93,40 +109,45 @@ def later_chunks(docs: DataFrame, key: str, text: str) -> DataFrame:
     return marked.groupBy("_key").agg(F.collect_list("mark").alias("_marks"))
 
 
-def remaining(text: str, chunk_starts: np.ndarray, words: np.ndarray, again: np.ndarray, least: int) -> tuple[str, list[int]]:
-    """The text without its runs of repeated chunks, and the runs' starts and ends."""
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], again, [False]])))
-    bounds, spans = np.append(chunk_starts, len(text)), []
-    for a, b in edges.reshape(-1, 2).tolist():
-        if words[a:b].sum() >= least:
-            spans += [int(bounds[a]), min(int(bounds[b]), len(text))]
-    if not spans:
-        return text, []
-    cuts = [0, *spans, len(text)]
-    return "".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2], strict=True)), spans
+def repeated_spans(digests: np.ndarray, starts: np.ndarray, ends: np.ndarray, again: np.ndarray) -> list[int]:
+    """Starts and ends of what a text's repeated passages cover.
+
+    Where a text repeats itself at once, a passage may overlap its own first occurrence;
+    such a passage doesn't count, so that the first one stays whole.
+    """
+    _, first, same = np.unique(digests, return_index=True, return_inverse=True)
+    first = first[same]
+    again = again & (again[first] | (starts >= ends[first]))
+    if not again.any():
+        return []
+    starts, reached = starts[again], np.maximum.accumulate(ends[again])
+    apart = starts[1:] > reached[:-1]
+    return np.stack([starts[np.append(True, apart)], reached[np.append(apart, True)]], axis=1).ravel().tolist()
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = LEAST_WORDS) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``, and where they were.
 
+    A passage is ``least`` or more words in a row that an earlier place holds, too.
     ``removed`` lists the start and end of each removed span in the former text.  The first
     occurrence stays: that in the smallest ``key``, then the earliest.  A full copy of an
-    earlier text is left empty.  Rows with equal key and text count as one document and
+    earlier text is left empty if it is that long.  Rows with equal key and text count as one document and
     fare alike; a null key comes first; a null text stays null.
     """
-    found = later_chunks(docs, key, text)
+    found = later_passages(docs, key, text, least)
     joined = docs.join(found, docs[key].eqNullSafe(found["_key"]), "left").drop("_key")
 
     def compute(column: pa.Array, gathered: pa.Array) -> list[pa.Array]:
         texts, left, spans = column.to_pylist(), [], []
-        digests, owner, place, starts, words = chunks([x or "" for x in texts])
+        digests, owner, place, starts, ends = passages([x or "" for x in texts], least)
         own = marks(digests, place)
         at = np.searchsorted(owner, np.arange(len(texts) + 1))
         for i, (x, seen) in enumerate(zip(texts, gathered, strict=True)):
             cut: list[int] = []
             if x and seen.is_valid:
                 a, b = at[i], at[i + 1]
-                x, cut = remaining(x, starts[a:b], words[a:b], np.isin(own[a:b], seen.values.to_numpy()), least)
+                cut = repeated_spans(digests[a:b], starts[a:b], ends[a:b], np.isin(own[a:b], seen.values.to_numpy()))
+                x = "".join(x[a:b] for a, b in zip([0, *cut[1::2]], [*cut[::2], len(x)], strict=True))
             left.append(x)
             spans.append(cut)
         return [pa.array(left, pa.string()), pa.array(spans, pa.list_(pa.int32()))]

@@ -169,6 +169,22 @@ def test_repeated_passages_go_and_clean_texts_stay(spark):
     assert remove_repeats(docs(spark, [])).count() == 0
 
 
+def test_text_made_of_phrases_from_several_texts_stays(spark):
+    words = prose(30, 120).split()
+    texts = [f"{prose(100 + i, 9)} {' '.join(words[i : i + 18])} {prose(300 + i, 9)}" for i in range(0, 103, 2)]
+    texts += [" ".join(words), f"{prose(31, 9)} {' '.join(words[20:80])} {prose(32, 9)}"]
+    found = [r.removed for r in remove_repeats(docs(spark, texts)).orderBy("doc_id").collect()]
+    assert found[:-1] == [[]] * (len(texts) - 1) and len(found[-1]) == 2
+
+
+def test_copies_go_whole_and_text_in_a_loop_keeps_a_passage(spark):
+    texts = [prose(i, 20 + i) for i in range(40)]
+    loop = "ka lomi ren tasvu pel " * 200
+    found = [r.text for r in remove_repeats(docs(spark, [*texts, *(f"{x}\n " for x in texts), loop, loop])).orderBy("doc_id").collect()]
+    assert found[:80] == texts + [""] * 40
+    assert len(found[80].split()) >= 20 and loop.startswith(found[80][:100]) and found[81] == ""
+
+
 def test_rows_that_repeat_keep_their_first_passage(spark):
     rows = [(1, prose(1, 80), 1), (1, prose(1, 80), 2), (None, prose(2, 80), 3), (2, prose(2, 80), 4)]
     found = {r.removed_: r.text for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string, removed_ int")).collect()}
