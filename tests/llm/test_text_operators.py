@@ -29,7 +29,7 @@ from ledgerline.llm.quality import learn_quality, score_quality
 from ledgerline.llm.similarity import similar_groups
 from ledgerline.llm.toxicity import Lexicon, fit, learn_lexicon, learned_lexicon, score_toxicity
 from ledgerline.llm.vectors import nearest
-from ledgerline.llm.webpages import extract_articles
+from ledgerline.llm.webpages import Page, extract_articles
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 ODD_TEXTS = [None, "", " \n\t ", "!!! ...", "7", "a", "é" * 3000, "word " * 3000, "\x1c\x1f ​", "漢字かな 😀"]
@@ -290,3 +290,21 @@ def test_articles_are_taken_out_of_pages(spark):
     expected.update({(10, ""): 1, (11, ""): 1, (12, "just text & more"): 1, (13, "A <b>\none two three\nfour"): 1, (14, "a b"): 2})
     assert found == expected
     assert extract_articles(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<div>Skip</div><div class='page has-sidebar'><article>The story</article><div class='comments'><article>nice</article></div></div>", "The story"),
+        ("<form id='search-page'><main><p>The story</main></form>", "The story"),
+        ("<div class='page has-sidebar'><p>The story</p><div class='site-footer'>(c)</div></div>", "The story"),
+        ("<div class='sidebar-left'><p>The story</p><div class='site-footer'>(c)</div></div>", "The story"),
+        ("<p>The whole story</p><div class='related'><article>Another</article></div><aside><article>An advert of some length</article></aside>", "The whole story"),
+        ("<article><h2 id='related-work'>Related</h2><h2 id='search'>Search</h2><pre>x <span class='comment'># why</span></pre></article>", "Related\nSearch\nx # why"),
+        ("<article>One<div class='related-posts'>Two</div><div class='share'>Three</div><div class='search-results'>Four</div></article>", "One\nFour"),
+        ("<nav>a</nav><footer>b</footer>", ""),
+    ],
+)
+def test_names_rule_out_parts_of_a_page_but_not_its_article(html, text):
+    page = Page(html)
+    assert "\n".join(page.article or [t for t, out in page.others if not out]) == text
