@@ -39,12 +39,13 @@ def not_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps one document of each group of near duplicates: that with the smallest id.
 
-    Of repeated rows with that id one stays.  Documents with a null id all stay, as
-    nothing tells them apart from each other.
+    Documents are told apart by id and text, so different texts with the same id are
+    compared like any others, and so are those with a null id, which comes last.
     """
-    groups = similar_groups(docs).filter("doc_id = class_id").select("doc_id").distinct()
-    kept = docs.join(groups, "doc_id").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.filter("doc_id IS NULL")).select(docs.columns)
+    row = F.struct(F.isnull("doc_id").alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text"))
+    named = docs.withColumn("_row", row)
+    kept = similar_groups(named, "_row").filter("_row = class_id").select("_row").distinct()
+    return named.join(kept, "_row").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -36,6 +36,14 @@ def test_each_stage_drops_what_it_should(spark, tmp_dir):
     assert kept == [clean, clean - {65}, clean - {63, 64, 65}, clean - {63, 64, 65}, clean - {63, 64, 65}]
 
 
+def test_near_duplicates_go_whatever_their_ids(spark, tmp_dir):
+    a, b, c, d = (prose(i, 60) for i in range(200, 204))
+    rows = [(1, a), (1, b), (1, b), (None, c), (None, c), (None, f"{c} end"), (None, a), (3, f"{d} end"), (2, d), (None, d)]
+    docs = spark.createDataFrame([(i, t, "xx", "s", len(t)) for i, t in rows], SCHEMA)
+    kept = [(r.doc_id, r.text.removesuffix(" end")) for r in corpus_pipeline.one_of_each_group(spark, docs, tmp_dir).collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (1, b), (None, c), (2, d)], key=str)
+
+
 def test_an_empty_table_passes_every_stage(spark, tmp_dir):
     docs = spark.createDataFrame([], SCHEMA)
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_dir}/labels.parquet")
