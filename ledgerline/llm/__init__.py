@@ -13,6 +13,9 @@ that runs it over the tables of a folder:
 - ``bpe``           byte-pair encoding and decoding
 - ``packing``       token sequences of a fixed length with little slack
 - ``vectors``       exact nearest vectors by inner product
+- ``neighbours``    approximate nearest vectors by cosine, from vantage-point trees
+- ``clusters``      groups of vectors around centroids, with bounds that spare comparisons
+- ``divergence``    how far the sources of a language differ in their terms
 
 ``frames``, ``words`` and ``components`` hold what several of them share.
 """
