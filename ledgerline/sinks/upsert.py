@@ -10,9 +10,11 @@ Semantics, key compared with ``=``:
 - two changes matching one target row is an error, raised before anything is
   written, so the target keeps its contents.
 
-The merge is one full outer join of the target with the changes on the key:
-one shuffle of each side, no broadcast of either.  The result is written through
-the staged swap of :mod:`ledgerline.sinks.tables`.
+A merge rewrites only the files that hold a matching key; new rows go to files of their
+own.  Finding those files reads the key column alone, and only row groups within the range
+of the changed keys.  So keep tables sorted by key, or by something that grows with it,
+and small changes stay small.  A table partitioned by a column that never changes for a key
+can be merged partition by partition instead (:func:`upsert_partitioned`).
 """
 
 from __future__ import annotations
@@ -24,7 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.operators.conform import align
-from ledgerline.sinks.tables import remove_own_folder, table_schema, write_replacing
+from ledgerline.sinks.files import exchange_files, take_back_unfinished
+from ledgerline.sinks.tables import remove_own_folder, table_schema
 
 
 class MergeConflictError(ValueError):
@@ -62,22 +65,69 @@ def merge_frames(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     return joined.select(*out).unionByName(loose)
 
 
+def merge_by_file(
+    spark: SparkSession, path: str, changes: DataFrame, key: str, deleted: DataFrame | None = None
+) -> list[str]:
+    """Merge ``changes`` into the table at ``path`` and return the names of the files it replaced.
+
+    Rows whose key is in the ``key`` column of ``deleted`` are removed.  A target row that
+    two changes match, a deletion being one as well, is an error before anything is written.
+    The driver gets the names of the touched files, as it does for every scan.
+    """
+    take_back_unfinished(spark, path)
+    schema = table_schema(spark, path)
+    if key not in schema.names:
+        raise ValueError(f"key {key!r} is not a column of {path}")
+    rows = F.struct(*[F.col(f"`{c}`") for c in schema.names])
+    given = align(changes, schema).select(F.col(f"`{key}`").alias("__key"), rows.alias("__new"), F.lit(False).alias("__gone"))
+    if deleted is not None:
+        keys = deleted.select(F.col(f"`{key}`").cast(schema[key].dataType).alias("__key")).where("__key IS NOT NULL").distinct()
+        given = given.unionByName(keys.select("__key", F.lit(None).cast(given.schema["__new"].dataType).alias("__new"), F.lit(True).alias("__gone")))
+    given = given.persist()
+    try:
+        low, high, count = given.agg(F.min("__key"), F.max("__key"), F.count(F.lit(1))).first()
+        if not count:
+            return []
+        keyed = given.where("__key IS NOT NULL")
+        per_key = keyed.groupBy("__key").agg(F.count(F.lit(1)).alias("changes"))
+        target = spark.read.schema(schema).parquet(path)
+        near = F.col(f"`{key}`").between(F.lit(low), F.lit(high))
+        places = target.where(near).select(F.col(f"`{key}`").alias("__key"), F.col("_metadata.file_name").alias("file"))
+        found = places.join(per_key, "__key").groupBy("file").agg(F.max(F.struct("changes", "__key")).alias("most")).collect()
+        for row in found:
+            if row.most["changes"] > 1:
+                raise MergeConflictError(f"{row.most['changes']} changes match target key {row.most['__key']!r} of {path}")
+        touched = sorted(row.file for row in found)
+        fresh = given.where("NOT __gone")
+        parts = []
+        if touched:
+            old = spark.read.schema(schema).parquet(*[f"{path.rstrip('/')}/{name}" for name in touched])
+            old = old.select(F.col(f"`{key}`").alias("__key"), rows.alias("__old"), F.col("_metadata.file_name").alias("__file"))
+            # NULL keys match nothing; in the join they would all meet in one task.
+            loose = old.where("__key IS NULL").select("__key", "__old", "__file")
+            joined = old.where("__key IS NOT NULL").join(keyed, "__key", "left").where("__gone IS NULL OR NOT __gone")
+            merged = joined.select("__key", F.when(F.col("__gone").isNull(), F.col("__old")).otherwise(F.col("__new")).alias("__old"), "__file")
+            # Rows stay with those they stood with, in the order of the key.
+            merged = merged.unionByName(loose).repartition("__file").sortWithinPartitions("__file", "__key")
+            parts.append(merged.select("__old.*"))
+            known = old.where("__key IS NOT NULL").select("__key")
+            fresh = fresh.where("__key IS NOT NULL").join(known, "__key", "left_anti").unionByName(fresh.where("__key IS NULL"))
+        if not fresh.isEmpty():
+            parts.append(fresh.select("__new.*"))
+        if parts:
+            exchange_files(path, touched, parts)
+        return touched
+    finally:
+        given.unpersist()
+
+
 def upsert(spark: SparkSession, path: str, changes: DataFrame, key: str) -> DataFrame:
     """Merge ``changes`` into the table at ``path`` by ``key`` and return the new table.
 
     Raises :class:`MergeConflictError` (before writing) when two changes match one
     target row.
     """
-    target = spark.read.parquet(path)
-    changes = align(changes, table_schema(spark, path))
-    if key not in target.columns:
-        raise ValueError(f"key {key!r} is not a column of {path}")
-    clash = conflicting_changes(target, changes, key).limit(1).collect()
-    if clash:
-        raise MergeConflictError(
-            f"{clash[0]['change_rows']} changes match target key {clash[0][key]!r} of {path}"
-        )
-    write_replacing(merge_frames(target, changes, key), path)
+    merge_by_file(spark, path, changes, key)
     return spark.read.parquet(path)
 
 
