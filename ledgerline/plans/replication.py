@@ -250,9 +250,30 @@ def check_specs(specs: Sequence[TableSpec]) -> None:
             raise ValueError(f"{spec.name}: unknown replication mode {spec.mode!r}")
         if not spec.enabled:
             continue
-        if spec.target in seen:
-            raise ValueError(f"{spec.name} and {seen[spec.target]} share target {spec.target}")
-        seen[spec.target] = spec.name
+        target = clean_path(spec.target)
+        if target in seen:
+            raise ValueError(f"{spec.name} and {seen[target]} share target {target}")
+        seen[target] = spec.name
+
+
+def clean_path(path: str) -> str:
+    """One spelling for each folder: no doubled or trailing slashes, no '.' steps, no 'file:' before local ones."""
+    scheme, found, rest = path.partition("://")
+    if not found:
+        scheme, rest = "", path.removeprefix("file:")
+    elif scheme == "file":
+        scheme = ""
+    return (f"{scheme}://" if scheme else "") + os.path.normpath(rest)
+
+
+def spec_labels(specs: Sequence[TableSpec]) -> list[str]:
+    """What to call each spec: its name, or where it leads from and to if others share the name."""
+    names = [spec.name for spec in specs]
+    return [
+        spec.name if names.count(spec.name) == 1
+        else f"{'.'.join(filter(None, (spec.connection, spec.source, spec.name)))} to {spec.target}"
+        for spec in specs
+    ]
 
 
 def replicate_tables(
@@ -285,22 +306,22 @@ def replicate_tables(
         outcomes = list(pool.map(attempt, enabled, progress))
     results: list[dict] = []
     failures: dict[str, BaseException] = {}
-    for spec, (result, exc) in zip(enabled, outcomes):
+    for label, (result, exc) in zip(spec_labels(enabled), outcomes):
         if exc is not None:
-            failures[spec.name] = exc
+            failures[label] = exc
         else:
-            results.append(result)
+            results.append(result | {"target": label})
     if failures:
         names = ", ".join(sorted(failures))
         report = [
             {
-                "source": spec.name,
+                "source": label,
                 "mode": spec.mode,
                 "failed_stage": told["stage"] if exc else None,
                 "extracted_rows": told["extracted_rows"],
                 "target_rows": spark.read.parquet(spec.target).count() if table_exists(spark, spec.target) else None,
             }
-            for spec, told, (_, exc) in zip(enabled, progress, outcomes)
+            for label, spec, told, (_, exc) in zip(spec_labels(enabled), enabled, progress, outcomes)
         ]
         raise ReplicationError(f"replication failed for: {names}", results, failures, report)
     return spark.createDataFrame(
