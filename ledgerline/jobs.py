@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import allowance, context, delinquency, exposure, history, portfolio, quality, snapshots, summaries
+from ledgerline.plans import allowance, context, delinquency, exposure, history, portfolio, quality, snapshots, stored_aging, summaries
 from ledgerline.sources import change_sets, extracts
 from ledgerline.streaming import figures
 
@@ -38,6 +38,7 @@ JOBS: dict[str, Job] = {
     "position_flags": portfolio.position_flags_job,
     "account_date_notes": portfolio.account_date_notes_job,
     "contract_date_from_notes": portfolio.contract_date_from_notes_job,
+    "aging_from_buckets": stored_aging.bucketed_aging_job,
     "aging_backfill_month_ends": portfolio.aging_backfill_month_ends_job,
     # Allowance inputs.
     "active_employees_in_roles": allowance.active_employees_in_roles_job,

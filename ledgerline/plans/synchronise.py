@@ -52,6 +52,16 @@ def differing_ranges(source: DataFrame, replica: DataFrame, key: str, bits: int
     return a.join(b, "range", "full_outer").where(~F.col("a").eqNullSafe(F.col("b"))).select("range")
 
 
+def differing_keys(source: DataFrame, replica: DataFrame, key: str, bits: int = RANGE_BITS) -> DataFrame:
+    """Whole-number keys whose rows differ, as one column; keys may have several rows.
+
+    Ranges are compared first, then the single keys of those that differ.
+    """
+    ranges = differing_ranges(source, replica, key, bits)
+    opened = [x.join(ranges, key_range(x, key, bits) == ranges["range"], "left_semi") for x in (source, replica)]
+    return differing_ranges(*opened, key, bits=0)
+
+
 def row_differences(source: DataFrame, replica: DataFrame, key: str, bits: int = RANGE_BITS) -> DataFrame:
     """What makes ``replica`` equal ``source``: ``key``, ``action`` and the source's ``row``.
 
