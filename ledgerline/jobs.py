@@ -11,7 +11,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import allowance, context, delinquency, exposure, history, portfolio, quality, snapshots, stored_aging, summaries
+from ledgerline.plans import (
+    allowance,
+    context,
+    delinquency,
+    exposure,
+    funding,
+    history,
+    limit_usage,
+    overdue_book,
+    portfolio,
+    quality,
+    snapshots,
+    stored_aging,
+    summaries,
+)
 from ledgerline.sources import change_sets, extracts
 from ledgerline.streaming import figures
 
@@ -83,6 +97,9 @@ JOBS: dict[str, Job] = {
     "vintage_delinquency": delinquency.vintage_delinquency_job,
     "bucket_balance_breakdown": exposure.bucket_balance_breakdown_job,
     "credit_limit_history": exposure.credit_limit_history_job,
+    "limit_usage_at_drawdown": limit_usage.limit_usage_at_drawdown_job,
+    "overdue_book_history": overdue_book.overdue_book_history_job,
+    "funding_maturity_ladder": funding.funding_maturity_ladder_job,
     # Continuously maintained figures.
     "limit_increases_stream": figures.limit_increases_stream_job,
     "factor_daily_max_stream": figures.factor_daily_max_stream_job,
