@@ -61,6 +61,7 @@ JOBS: dict[str, Job] = {
     "employee_full_names": allowance.employee_full_names_job,
     "allowance_band_matches": allowance.allowance_band_matches_job,
     "employees_without_allowance": allowance.employees_without_allowance_job,
+    "allowance_backtest": allowance.allowance_backtest_job,
     # Context and snapshots.
     "calendar_fields": context.calendar_fields_job,
     "run_context": context.run_context_job,
@@ -68,6 +69,7 @@ JOBS: dict[str, Job] = {
     # Replication reads.
     "incremental_change_set": change_sets.incremental_change_set_job,
     "table_extract_ndjson": extracts.table_extract_ndjson_job,
+    "warehouse_extract_manifest": extracts.warehouse_extract_manifest_job,
     # Data checks.
     "loan_attribute_conflicts": quality.loan_attribute_conflicts_job,
     "unparseable_log_notes": quality.unparseable_log_notes_job,

@@ -10,6 +10,7 @@ over the live table, then run as a shuffled anti-join.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.columns import audit_stamp, full_name, midnight_utc, utc_date
 from ledgerline.operators.relational import anti_join_not_in, filter_day, filter_in_list, join_band
 from ledgerline.plans.codes import ALLOWANCE, AllowanceCodes
-from ledgerline.session import pin_utc
+from ledgerline.session import default_target, pin_utc
 from ledgerline.sinks.tables import (
     append_by_name,
     copy_by_position,
@@ -241,6 +242,37 @@ def archived_by_month(before: DataFrame, archived: DataFrame, live: DataFrame, e
     )
 
 
+def backtest(
+    spark: SparkSession, employees: DataFrame, factor_history: DataFrame, catalog: DataFrame, folder: str,
+    first: dt.date, last: dt.date, roles: Sequence[int], second_factor: float = 0.0, codes: AllowanceCodes = ALLOWANCE,
+) -> DataFrame:
+    """Replay every weekly run from ``first`` to ``last``, with the rollovers in between, from empty tables.
+
+    The runs are a week apart.  The live table and its history are made in ``folder``.
+    Returns who would have been paid: ``run_date``, ``employee_id``, the ``factor`` used
+    and the ``allowance``, one row for each row appended.
+    """
+    live, history = f"{folder}/allowance", f"{folder}/allowance_history"
+    nothing = spark.createDataFrame([], "employee_id bigint")
+    empty = allowance_rows(employees, factor_history, catalog, nothing, first, roles, second_factor)
+    for path in (live, history):
+        ensure_table(spark, path, empty.schema)
+    day = first
+    while day <= last:
+        if day.day == 1:
+            monthly_rollover(spark, live, history, day)
+        if (day - first).days % 7 == 0:
+            weekly_allowance(spark, employees, factor_history, catalog, live, day, roles, second_factor)
+        day += dt.timedelta(days=1)
+    used = factor_history.groupBy("employee_id", F.date_add(utc_date("created_at"), codes.lag_days).alias("run_date")).agg(
+        F.max(bucket_factor_column(codes)).alias("factor")
+    )
+    paid = spark.read.parquet(history).unionByName(spark.read.parquet(live)).withColumn("run_date", utc_date("created_at"))
+    return paid.join(used, ["employee_id", "run_date"], "left").select(
+        "run_date", "employee_id", F.coalesce("factor", F.lit(0.0)).alias("factor"), "allowance"
+    )
+
+
 def refresh_and_mirror(spark: SparkSession, rows: DataFrame, primary: str, mirror: str) -> DataFrame:
     """Empty both tables, fill the primary with ``rows`` and copy it to the mirror by position."""
     for path in (primary, mirror):
@@ -294,3 +326,13 @@ def employees_without_allowance_job(spark: SparkSession, root: str) -> DataFrame
     t = Tables(spark, root)
     staff = active_employees(t.employees).select("employee_id")
     return anti_join_not_in(staff, t.allowance, "employee_id")
+
+
+def allowance_backtest_job(
+    spark: SparkSession, root: str, first: dt.date = dt.date(2026, 4, 13), last: dt.date = dt.date(2026, 6, 29),
+    roles: Sequence[int] = (21, 22), folder: str | None = None,
+) -> DataFrame:
+    """Who would have been paid when, had the weekly allowance run every Monday since April 2026."""
+    t = Tables(spark, root)
+    folder = folder or f"{default_target(spark, root, 'allowance_backtest')}/{uuid.uuid4().hex}"
+    return backtest(spark, t.employees, t.factor_history, t.catalog_codes, folder, first, last, roles)

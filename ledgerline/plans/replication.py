@@ -30,11 +30,12 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from ledgerline.sinks.tables import ensure_table, overwrite_table, remove_own_folder, table_exists, write_replacing
 from ledgerline.sinks.upsert import partitioned_schema, upsert, upsert_partitioned
 from ledgerline.sources.change_sets import scan_incremental, scan_query
-from ledgerline.sources.extracts import export_ndjson_counted, extract_path, read_ndjson
+from ledgerline.sources.extracts import export_ndjson_counted, extract_path, read_fitting, read_ndjson
 
 # Replication modes as configurations name them.
 FULL = "truncar"
@@ -74,6 +75,8 @@ class TableSpec:
     With ``partition_by`` (a column that never changes for a key, such as a
     creation day) the target is partitioned by it and a merge rewrites only the
     partitions its changes fall in.
+    With ``rejects`` (a table folder of its own) records whose values don't fit the target go
+    there with their reasons.  Without it one such record fails the load.
     """
 
     name: str
@@ -89,6 +92,7 @@ class TableSpec:
     source: str = "warehouse"
     partition_by: str | None = None
     connection: str = ""
+    rejects: str | None = None
 
     def extract_place(self) -> tuple[str, str]:
         """The two folders, below the extract root, that hold this spec's dated extracts."""
@@ -122,6 +126,11 @@ def source_frame(spec: TableSpec, as_of: dt.date) -> DataFrame:
     return df
 
 
+def load_extract(spark: SparkSession, spec: TableSpec, path: str, schema: T.StructType) -> DataFrame:
+    """A spec's extract read with its target's schema."""
+    return read_fitting(spark, path, schema, spec.rejects) if spec.rejects else read_ndjson(spark, path, schema)
+
+
 def _replicate_partitioned(spark: SparkSession, spec: TableSpec, df: DataFrame, as_of: dt.date,
                            extract_root: str, progress: dict) -> dict:
     """Replication into a target partitioned by ``spec.partition_by``.
@@ -138,7 +147,7 @@ def _replicate_partitioned(spark: SparkSession, spec: TableSpec, df: DataFrame,
     schema = partitioned_schema(spark, spec.target, df.schema, col)
     path, extracted = export_ndjson_counted(df, extract_root, *spec.extract_place(), as_of)
     progress.update(stage="load", extracted_rows=extracted)
-    loaded = read_ndjson(spark, path, schema)
+    loaded = load_extract(spark, spec, path, schema)
     if spec.mode not in UPSERT_MODES or spark.read.schema(schema).parquet(spec.target).isEmpty():
         if extracted:
             write_replacing(loaded, spec.target, partition_by=col)
@@ -168,7 +177,7 @@ def replicate_table(
     path, extracted = export_ndjson_counted(df, extract_root, *spec.extract_place(), as_of)
     progress.update(stage="load", extracted_rows=extracted)
     target_schema = spark.read.parquet(spec.target).schema
-    loaded = read_ndjson(spark, path, target_schema)
+    loaded = load_extract(spark, spec, path, target_schema)
     if spec.mode in UPSERT_MODES:
         staged = f"{spec.target.rstrip('/')}.merge-staging-{uuid.uuid4().hex}"
         try:

@@ -49,6 +49,18 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return [x.getPath().getName() for x in fs.listStatus(jpath)] if fs.exists(jpath) else []
 
 
+def file_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """Bytes of each data file in a folder and its subfolders; none if it doesn't exist."""
+    fs, jpath, _ = _fs(spark, path)
+    found: dict[str, int] = {}
+    listed = fs.listFiles(jpath, True) if fs.exists(jpath) else None
+    while listed and listed.hasNext():
+        status = listed.next()
+        if not status.getPath().getName().startswith(("_", ".")):
+            found[status.getPath().toString()] = status.getLen()
+    return found
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder this module created in the same run (staging or replaced copy)."""
     fs, jpath, _ = _fs(spark, path)
