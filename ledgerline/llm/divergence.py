@@ -23,9 +23,9 @@ from ledgerline.sources.parquet import read_table
 #: What stands between terms: all of ASCII but its letters.
 BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 #: Bytes of counts that a task adds up before it passes them on.
-HELD_BYTES = 64 << 20
+HELD_BYTES = 48 << 20
 #: Counts in a shard, and pairs of sources that it compares.
-CELLS, PAIRS = 1 << 21, 1 << 21
+CELLS, PAIRS = 1 << 18, 1 << 20
 
 
 def counted(part: pa.RecordBatch) -> pa.Table:

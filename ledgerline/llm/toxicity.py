@@ -4,8 +4,9 @@ Texts are folded first: letters lose case and accents, look-alike letters of oth
 scripts and digits or signs inside words become the Latin letters they imitate.  An
 Aho-Corasick automaton then finds all terms of the lexicon at once.  A term is a whole
 word or the first letters of one; its weight tells how much more often it occurs in
-labelled abusive texts than in others.  Hits inside exception phrases don't count.  The
-sum of the weights, normalised by the text's length, gives the score.
+labelled abusive texts than in others.  Hits inside exception phrases don't count, nor do
+words with everyday uses unless another term stands in the text: a door is shut, a clown
+performs.  The sum of the weights, normalised by the text's length, gives the score.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import lru_cache
 
 import ahocorasick
@@ -27,13 +28,16 @@ from ledgerline.llm.learning import fold_remainder, labelled_sample
 from ledgerline.llm.words import LAST_LETTER, points
 from ledgerline.sources.parquet import read_table
 
-#: Insults that count even where no labelled text holds them.
+#: Insults that count even where no labelled text holds them, unless clean ones do.
 INSULTS = (
     "asshole bastard bitch clown cretin crap cunt degenerate despicable disgusting dumb dumbass "
     "filth freak fuck garbage halfwit hateful idiot imbecile jackass jerk loser lowlife moron nitwit "
     "pathetic pervert pig prick scum scumbag shit shut slut stupid trash useless vermin whore worthless"
 ).split()
 
+#: Insults that have everyday uses as well, and count only beside another term.
+EVERYDAY = "clown crap dumb filth freak garbage jerk pathetic pig prick shut useless vermin worthless".split()
+
 #: Harmless phrases that hold a term of the lexicon.
 EXCEPTIONS = (
     "clown fish", "guinea pig", "pig iron", "trash can", "trash bin", "garbage collection",
@@ -101,6 +105,7 @@ class Lexicon:
 
     weights: dict[str, float]
     exceptions: tuple[str, ...] = EXCEPTIONS
+    everyday: tuple[str, ...] = tuple(EVERYDAY)
     slope: float = 4.0
     level: float = -3.0
     automaton: object = field(default=None, repr=False)
@@ -128,6 +133,7 @@ class Lexicon:
         if not len(matcher):
             return total
         words: dict[int, float] = {}
+        everyday = set(self.everyday)
         excused: list[tuple[int, int]] = []
         for end, (length, weight) in matcher.iter(joined):
             start = end - length + 1
@@ -139,7 +145,14 @@ class Lexicon:
             for i in range(start, end):
                 words.pop(i, None)
         if words:
-            np.add.at(total, np.searchsorted(at, list(words), "right") - 1, list(words.values()))
+            kinds = [joined[i + 1 : joined.find(" ", i + 1)] for i in words]
+            owner = np.searchsorted(at, list(words), "right") - 1
+            np.add.at(total, owner, list(words.values()))
+            # What a text has of one everyday word, however often, counts only beside another term.
+            found = [set() for _ in texts]
+            for i, kind in zip(owner, kinds, strict=True):
+                found[i].add(kind)
+            total[[len(x) == 1 and x <= everyday for x in found]] = 0
         spaces = np.frombuffer(joined.encode("utf-32-le"), "<u4") == 32
         counts = np.add.reduceat(np.append(spaces, False), at[:-1]) if len(texts) else total
         return total / np.sqrt(np.maximum(counts, 1))
@@ -155,12 +168,12 @@ def terms(text: str) -> set[str]:
     return {f" {w} " for w in found if len(w) > 2} | {f" {w[:n]}" for w in found for n in PREFIXES if len(w) >= n}
 
 
-def learn_lexicon(sample: DataFrame, least: int = 3, most_terms: int = 3000) -> Lexicon:
+def learn_lexicon(sample: DataFrame, least: int = 3) -> Lexicon:
     """A lexicon from texts (``text``) labelled 1 for abusive and 0 for others (``y``).
 
     A term must occur in ``least`` abusive texts and be at least eight times as common in
-    them, with the doubt of small counts against it; the ``most_terms`` of them that most
-    abusive texts hold are kept.  Without abusive texts only the general insults count.
+    them, with the doubt of small counts against it.  General insults that clean texts hold
+    must pass that test as well.  The size of the sample bounds the number of terms.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,16 +196,13 @@ def learn_lexicon(sample: DataFrame, least: int = 3, most_terms: int = 3000) ->
         )
         low = (F.col("toxic") - F.sqrt("toxic")) / toxic
         high = (F.col("clean") + F.sqrt("clean") + 1) / (clean + 1)
-        found = (
-            counted.filter(F.col("toxic") >= least)
-            .withColumn("ratio", low / high)
-            .filter("ratio >= 8")
-            .orderBy(F.desc("toxic"), "term")
-            .limit(most_terms)
-            .collect()
-        )
-        for r in found:
-            weights[r.term] = max(weights.get(r.term, 0.0), float(np.log(r.ratio)))
+        proven = (F.col("toxic") >= least) & (low / high >= 8)
+        found = counted.select("term", "clean", F.when(proven, F.log(low / high)).alias("weight"))
+        for r in found.filter(F.col("weight").isNotNull() | F.col("term").isin(list(weights))).collect():
+            if r.weight is not None:
+                weights[r.term] = max(weights.get(r.term, 0.0), r.weight)
+            elif r.clean:
+                del weights[r.term]
     return Lexicon(weights)
 
 
@@ -214,7 +224,7 @@ def fit(lexicon: Lexicon, sample: DataFrame, steps: int = 50) -> Lexicon:
         p = 1 / (1 + np.exp(-beta @ rows))
         change = np.linalg.solve((rows * p * (1 - p)) @ rows.T + 0.1 * np.eye(2), rows @ (y - p) - 0.1 * beta)
         beta += np.clip(change, -2, 2)
-    return Lexicon(lexicon.weights, lexicon.exceptions, float(max(beta[0], 0.1)), float(beta[1]))
+    return replace(lexicon, slope=float(max(beta[0], 0.1)), level=float(beta[1]), automaton=None)
 
 
 def score_toxicity(df: DataFrame, lexicon: Lexicon, text: str = "text", score: str = "score") -> DataFrame:

@@ -241,6 +241,18 @@ def test_toxic_words_are_learned_folded_and_excused(spark):
     assert fit(learn_lexicon(empty), empty).scores(["", "you idiot"])[1] > 0.3
 
 
+def test_everyday_words_alone_are_not_abuse(spark):
+    marks = [i % 4 == 0 for i in range(400)]
+    insults = ["clown idiot", "worthless moron", "clown scum", "pig idiot useless"]
+    texts = [prose(i, 40) + (" " + insults[i // 4 % 4] if m else " the barn was useless" if i % 4 == 1 else "") for i, m in enumerate(marks)]
+    texts += ["What a jackass, said the farmer of his donkey."] * 40
+    lexicon = learned_lexicon(*labelled(spark, texts, [*map(int, marks), *[0] * 40], "toxic"))
+    harmless = ["He shut the door behind him and went home.", "The clown made the children laugh.", "The pig slept; a pig needs rest.",
+                "This map is useless without a compass.", "A jackass is a male donkey."]
+    assert max(lexicon.scores(harmless)) < 0.3
+    assert min(lexicon.scores(["You are a clown and an idiot.", "shut up, you worthless scum"])) > 0.3
+
+
 def test_quality_tells_junk_from_prose(spark):
     marks = [i % 3 > 0 for i in range(300)]
     junk = lambda i: " ".join(w + "%%&" for w in prose(i, 30).upper().split())
