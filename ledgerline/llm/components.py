@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.frames import saved
+from ledgerline.llm.frames import saved, shuffled_anew
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def components(links: DataFrame) -> DataFrame:
     In turns, each node's larger neighbours and then its smaller ones are linked to its
     smallest neighbour, until every node hangs on its component's smallest.  A turn costs a
     few shuffles of at most two rows a link, and its result is saved, so that a lost
-    executor costs one turn.  No node's neighbours are ever gathered in one place.
+    executor costs one turn.  A node with very many neighbours is spread over several tasks.
     """
     a, b = links.columns
     ends = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"), (F.col(a) != F.col(b)).alias("_two"))
@@ -25,9 +25,9 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         both = links.union(links.select("v", "u"))
         nearest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = both.join(nearest, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = both.join(shuffled_anew(nearest, "u"), "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         smallest = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(smallest, "u").select(F.explode(F.array(F.struct("u", "m"), F.struct(F.col("v").alias("u"), "m"))).alias("x"))
+        small = large.join(shuffled_anew(smallest, "u"), "u").select(F.explode(F.array(F.struct("u", "m"), F.struct(F.col("v").alias("u"), "m"))).alias("x"))
         links = saved(small.select("x.u", F.col("x.m").alias("v")).filter("u != v").distinct(), "links")
         last, mark = mark, links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if mark == last:

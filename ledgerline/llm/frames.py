@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerline.session import checkpoint_dir, warehouse_dir
@@ -71,6 +72,27 @@ def with_columns(
     return map_batches(df, run, schema)
 
 
+def unused(df: DataFrame, *names: str) -> list[str]:
+    """The ``names``, each with underscores in front until ``df`` has no such column."""
+    taken, found = {c.lower() for c in df.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name = f"_{name}"
+        taken.add(name.lower())
+        found.append(name)
+    return found
+
+
+def shuffled_anew(sums: DataFrame, key: str) -> DataFrame:
+    """``sums``, one row per ``key``, for a join with the many rows that they come from.
+
+    After an aggregation the sums lie where the join needs them, and Spark joins each
+    partition in one task.  Between two shuffles it splits the partitions of hot keys.  So the
+    key is computed anew, which makes Spark shuffle the sums once more.
+    """
+    return sums.withColumn(key, F.element_at(F.array(key), 1))
+
+
 def map_batches(df: DataFrame, run: Callable, schema: StructType | str) -> DataFrame:
     """``df.mapInArrow`` with workers that find this package."""
     reach_package(df.sparkSession)

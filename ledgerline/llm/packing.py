@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.bpe import tokenizer_file
-from ledgerline.llm.frames import map_batches, partitions_of, saved, slices, texts_of, with_columns
+from ledgerline.llm.frames import map_batches, partitions_of, saved, slices, texts_of, unused, with_columns
 from ledgerline.sources.parquet import read_table
 
 #: Words whose ids a worker keeps; others are encoded anew each time.
@@ -148,10 +148,11 @@ def pack(pieces: DataFrame, capacity: int, keys: list[str], length: str = "lengt
     fails.  An empty table stays empty.
     """
     spark = pieces.sparkSession
+    salt, size, rank, of, before_it = unused(pieces, "_salt", "_length", "_rank", "_of", "_before")
     salts = partitions_of(spark)
-    salted = saved(pieces.withColumn("_salt", F.pmod(F.xxhash64(*keys), F.lit(salts)).cast("int")), "pieces")
-    by_salt = salted.groupBy(F.col(length).alias("_length"), "_salt").agg(F.count("*").alias("_n"))
-    counts = {r[0]: r[1] for r in by_salt.groupBy("_length").agg(F.sum("_n")).collect()}
+    salted = saved(pieces.withColumn(salt, F.pmod(F.xxhash64(*keys), F.lit(salts)).cast("int")), "pieces")
+    by_salt = salted.groupBy(F.col(length).alias(size), salt).agg(F.count("*").alias("_n"))
+    counts = {r[0]: r[1] for r in by_salt.groupBy(size).agg(F.sum("_n")).collect()}
     if any(k is None or not 1 <= k <= capacity for k in counts):
         raise ValueError(f"lengths must lie between 1 and {capacity}")
 
@@ -159,37 +160,37 @@ def pack(pieces: DataFrame, capacity: int, keys: list[str], length: str = "lengt
     runs, taken, sequence = [], dict.fromkeys(counts, 0), 0
     for used, times in combinations(counts, capacity):
         offset = 0
-        for size, copies in sorted(used.items(), reverse=True):
+        for long, copies in sorted(used.items(), reverse=True):
             for _ in range(copies):
-                runs.append((size, taken[size], sequence, offset))
-                taken[size] += times
-                offset += size
+                runs.append((long, taken[long], sequence, offset))
+                taken[long] += times
+                offset += long
         sequence += times
     runs.sort()
     table = np.array(runs, np.int64).reshape(-1, 4).T
-    firsts = {size: int(np.searchsorted(table[0], size)) for size in counts}
+    firsts = {x: int(np.searchsorted(table[0], x)) for x in counts}
 
     def place(sizes: pa.Array, ranks: pa.Array) -> list[pa.Array]:
         sizes, ranks = sizes.to_numpy(), ranks.to_numpy()
         at = np.zeros(len(sizes), np.int64)
-        for size in np.unique(sizes):
-            rows, first = sizes == size, firsts[int(size)]
-            last = int(np.searchsorted(table[0], size, "right"))
+        for x in np.unique(sizes):
+            rows, first = sizes == x, firsts[int(x)]
+            last = int(np.searchsorted(table[0], x, "right"))
             at[rows] = first + np.searchsorted(table[1, first:last], ranks[rows], "right") - 1
         return [pa.array(table[2, at] + ranks - table[1, at]), pa.array(table[3, at])]
 
     # Ranks within a length: counted within each salt, after the pieces of the salts before.
-    before = Window.partitionBy("_length").orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
-    starts = by_salt.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    within = Window.partitionBy(F.col(length), "_salt").orderBy(*keys)
+    before = Window.partitionBy(size).orderBy(salt).rowsBetween(Window.unboundedPreceding, -1)
+    starts = by_salt.withColumn(before_it, F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    within = Window.partitionBy(F.col(length), salt).orderBy(*keys)
     ranked = (
-        salted.withColumn("_rank", F.row_number().over(within).cast("long") - 1)
-        .join(starts.withColumnRenamed("_salt", "_of"), (F.col(length) == F.col("_length")) & (F.col("_salt") == F.col("_of")))
-        .withColumn("_rank", F.col("_rank") + F.col("_before"))
-        .withColumn("_length", F.col("_length").cast("long"))
-        .drop("_salt", "_of", "_before")
+        salted.withColumn(rank, F.row_number().over(within).cast("long") - 1)
+        .join(starts.withColumnRenamed(salt, of), (F.col(length) == F.col(size)) & (F.col(salt) == F.col(of)))
+        .withColumn(rank, F.col(rank) + F.col(before_it))
+        .withColumn(size, F.col(size).cast("long"))
+        .drop(salt, of, before_it)
     )
-    return with_columns(ranked, ["_length", "_rank"], "sequence_id long, offset long", place, drop=("_length", "_rank"))
+    return with_columns(ranked, [size, rank], "sequence_id long, offset long", place, drop=(size, rank))
 
 
 def packed_documents(

@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.frames import map_batches, slices, texts_of, with_columns
-from ledgerline.llm.words import mixed, points, run_hashes, runs
+from ledgerline.llm.frames import map_batches, shuffled_anew, slices, texts_of, unused, with_columns
+from ledgerline.llm.words import mixed, points, run_hashes, word_runs
 from ledgerline.sources.parquet import read_table
 
 #: One word in so many ends a chunk: a power of two.
@@ -56,7 +56,7 @@ def passages(texts: list[str], least: int) -> tuple[np.ndarray, np.ndarray, np.n
     """
     codes, at = points(texts)
     spaces = np.isin(codes, np.array([9, 10, 11, 12, 13, 32, 0x85, 0xA0, 0x2028, 0x2029], np.uint32))
-    begins, ends = runs(~spaces)
+    begins, ends = word_runs(codes, ~spaces)
     if not len(begins):
         none = np.zeros(0, np.int64)
         return none.view(np.uint64), none, none, none, none
@@ -76,8 +76,10 @@ def passages(texts: list[str], least: int) -> tuple[np.ndarray, np.ndarray, np.n
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(run_hashes(codes, begins, ends) * powers)])
     digests = mixed((total[stops] - total[firsts]) * np.cumprod(np.full(len(begins), INVERSE, np.uint64))[firsts])
     place = firsts - words_at[owner]
-    starts = np.where(place > 0, ends[firsts - 1] + 1 - at[owner], 0)
-    return digests, owner, place, starts, np.where(stops < last, ends[stops - 1] + 1, at[owner + 1] - 1) - at[owner]
+    # A word takes one white space after it along, if there is any.
+    after = np.minimum(ends + 1, np.append(begins[1:], len(codes)))
+    starts = np.where(place > 0, after[firsts - 1] - at[owner], 0)
+    return digests, owner, place, starts, np.where(stops < last, after[stops - 1], at[owner + 1] - 1) - at[owner]
 
 
 def marks(digests: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -100,7 +102,7 @@ def later_passages(docs: DataFrame, key: str, text: str, least: int) -> DataFram
 
     found = map_batches(docs.select(key, text), cut, f"digest long, _key {kind}, place int")
     first = found.groupBy("digest").agg(F.min(F.struct("_key", "place")).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    again = found.join(first, "digest").filter(~F.struct("_key", "place").eqNullSafe(F.col("first")))
+    again = found.join(shuffled_anew(first, "digest"), "digest").filter(~F.struct("_key", "place").eqNullSafe(F.col("first")))
 
     def mark(digest: pa.Array, place: pa.Array) -> list[pa.Array]:
         return [pa.array(marks(digest.to_numpy().view(np.uint64), place.to_numpy()))]
@@ -134,8 +136,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", lea
     earlier text is left empty if it is that long.  Rows with equal key and text count as one document and
     fare alike; a null key comes first; a null text stays null.
     """
-    found = later_passages(docs, key, text, least)
-    joined = docs.join(found, docs[key].eqNullSafe(found["_key"]), "left").drop("_key")
+    own, gathered = unused(docs, "_key", "_marks")
+    found = later_passages(docs, key, text, least).toDF(own, gathered)
+    joined = docs.join(found, docs[key].eqNullSafe(found[own]), "left").drop(own)
 
     def compute(column: pa.Array, gathered: pa.Array) -> list[pa.Array]:
         texts, left, spans = column.to_pylist(), [], []
@@ -153,7 +156,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", lea
         return [pa.array(left, pa.string()), pa.array(spans, pa.list_(pa.int32()))]
 
     order = [c for c in docs.columns if c.lower() != "removed"]
-    made = with_columns(joined, [text, "_marks"], f"`{text}` string, removed array<int>", compute, drop=("_marks",))
+    made = with_columns(joined, [text, gathered], f"`{text}` string, removed array<int>", compute, drop=(gathered,))
     return made.select(*order, "removed")
 
 

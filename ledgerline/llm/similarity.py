@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import components
-from ledgerline.llm.frames import reach_package, saved, texts_of, with_columns
+from ledgerline.llm.frames import reach_package, saved, shuffled_anew, texts_of, with_columns
 from ledgerline.llm.words import mixed, shingles
 from ledgerline.sources.parquet import read_table
 
@@ -160,7 +160,7 @@ def similar_groups(
     # Nodes that share a band hang on the smallest of them.
     bands = nodes.select("node", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high").drop("high")
-    groups = components(bands.join(shared, "band").filter("node != low").select("node", "low"))
+    groups = components(bands.join(shuffled_anew(shared, "band"), "band").filter("node != low").select("node", "low"))
 
     # Texts of the candidates, dealt into blocks; each pair of a group's blocks meets once.
     candidates = groups.join(nodes.drop("bands"), "node")

@@ -9,6 +9,8 @@ import numpy as np
 
 #: Above this code point there are no letters.
 LAST_LETTER = 0x33480
+#: Scripts that put no spaces between words: Thai and Lao, Burmese, Khmer, kana, and Chinese characters.
+UNSPACED = ((0xE00, 0xEFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x33480))
 
 
 def points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -46,6 +48,22 @@ def runs(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def word_runs(codes: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words among the true values; the last value must be false.
+
+    Scripts without spaces between words have a word in each character.
+    """
+    if not len(codes) or codes.max() < UNSPACED[0][0]:
+        return runs(inside)
+    alone = np.zeros(len(codes), bool)
+    for first, last in UNSPACED:
+        alone |= (codes >= first) & (codes <= last)
+    before, own = inside & alone, inside.copy()
+    starts = own & ~np.append(False, own[:-1]) | before | np.append(False, before[:-1]) & own
+    ends = own & ~np.append(own[1:], False) | before | np.append(before[1:], False) & own
+    return np.flatnonzero(starts), np.flatnonzero(ends) + 1
+
+
 def run_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each run of codes."""
     if not len(starts):
@@ -60,11 +78,12 @@ def run_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 def words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, and where each text's words start (one entry more than texts).
 
-    A word is a run of letters, marks and digits; case doesn't matter.
+    A word is a run of letters, marks and digits; case doesn't matter.  In scripts without
+    spaces each character is a word.
     """
     codes, at = points(texts)
     folded = folding()[codes]
-    starts, ends = runs(folded > 0)
+    starts, ends = word_runs(codes, folded > 0)
     return run_hashes(folded, starts, ends), np.searchsorted(starts, at)
 
 
