@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.frames import saved
+from ledgerline.llm.frames import saved, unused
 from ledgerline.llm.language import UNKNOWN, identify, learn, learning_rows
 from ledgerline.llm.packing import packed_documents
 from ledgerline.llm.passages import remove_repeats
@@ -26,14 +26,16 @@ MOST_TOXIC = 0.3
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents without text in a known language: null, without letters, or gibberish."""
-    found = identify(docs, learn(learning_rows(docs)), predicted="_lang", score="_score")
-    return found.filter((F.col("_lang") != UNKNOWN) & (F.col("_score") >= LEAST_LANGUAGE)).select(docs.columns)
+    lang, score = unused(docs, "_lang", "_score")
+    found = identify(docs, learn(learning_rows(docs)), predicted=lang, score=score)
+    return found.filter((F.col(lang) != UNKNOWN) & (F.col(score) >= LEAST_LANGUAGE)).select(docs.columns)
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops abusive documents.  The lexicon is learned from the labels of those given."""
-    scored = score_toxicity(docs, learned_lexicon(docs, read_table(spark, root, "labels")), score="_score")
-    return scored.filter(F.col("_score") < MOST_TOXIC).select(docs.columns)
+    (score,) = unused(docs, "_score")
+    scored = score_toxicity(docs, learned_lexicon(docs, read_table(spark, root, "labels")), score=score)
+    return scored.filter(F.col(score) < MOST_TOXIC).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -42,10 +44,11 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     Documents are told apart by id and text, so different texts with the same id are
     compared like any others, and so are those with a null id, which comes last.
     """
+    (own,) = unused(docs, "_row")
     row = F.struct(F.isnull("doc_id").alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text"))
-    named = docs.withColumn("_row", row)
-    kept = similar_groups(named, "_row").filter("_row = class_id").select("_row").distinct()
-    return named.join(kept, "_row").dropDuplicates(["_row"]).select(docs.columns)
+    named = docs.withColumn(own, row)
+    kept = similar_groups(named, own).filter(F.col(own) == F.col("class_id")).select(own).distinct()
+    return named.join(kept, own).dropDuplicates([own]).select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
