@@ -38,6 +38,9 @@ NULL_SENTINELS: tuple[str, ...] = ("None", "nan", "NaN", "<NA>")
 ISO_START = r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]|\s*$)"
 FRACTION = r"^\s*[+-]?[0-9]*\.[0-9]*[1-9][0-9]*\s*$"
 
+#: A number written with an exponent.
+EXPONENT = r"^\s*[+-]?[0-9.]+[eE][+-]?[0-9]+\s*$"
+
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
@@ -57,6 +60,14 @@ def _strict(parsed: Column, raw: Column, name: str, kind: str) -> Column:
     return fail_if(bad, parsed, msg)
 
 
+def _whole_with_exponent(c: Column) -> Column:
+    """Whether a number text with an exponent is whole, by counting its decimal places."""
+    digits = F.regexp_replace(F.regexp_extract(c, r"([0-9.]+)[eE]", 1), r"\.", "")
+    zeros = F.length(digits) - F.length(F.rtrim(digits, F.lit("0")))
+    places = F.length(F.regexp_extract(c, r"\.([0-9]*)", 1)) - zeros - F.regexp_extract(c, r"[eE]([+-]?[0-9]+)", 1).try_cast("int")
+    return (places <= 0) | (zeros == F.length(digits))
+
+
 def conform_column(c: Column, source: T.DataType, target: T.DataType, name: str,
                    sentinels: Sequence[str] = NULL_SENTINELS) -> Column:
     """One column coerced to ``target`` by the rules of this module."""
@@ -77,6 +88,8 @@ def conform_column(c: Column, source: T.DataType, target: T.DataType, name: str,
         exact = c.try_cast(T.DecimalType(38, 9))
         # Digits beyond the ninth place are rounded off by the cast, so text is searched for them.
         whole = (exact == F.floor(exact)) & (~c.rlike(FRACTION) if text else c == F.floor(c))
+        if text:
+            whole = F.when(c.rlike(EXPONENT), _whole_with_exponent(c)).otherwise(whole)
         msg = F.concat(F.lit(f"column {name}: fraction in integer column: "), c.cast("string"))
         return fail_if(exact.isNotNull() & ~whole, exact.cast(target), msg)
     if isinstance(target, (T.FloatType, T.DoubleType)):

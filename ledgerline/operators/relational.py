@@ -1,8 +1,7 @@
 """Relational building blocks: catalogue lookups, day filters, band and anti joins.
 
-Catalogue frames (``catalog_codes``) are fixed code lists that do not grow with the
-data, so they are broadcast.  Everything else is joined by key and left to adaptive
-execution, which turns a side into a broadcast only after measuring it.
+Everything is joined by key and left to adaptive execution, which turns a side into a
+broadcast only after measuring it.
 """
 
 from __future__ import annotations
@@ -67,8 +66,7 @@ def catalog_decoder(
     """One row per key of a catalogue: (``<prefix>_key``, ``<prefix>_value``, ``<prefix>_n``).
 
     ``_n`` counts the catalogue rows with that key so that a caller can fail a lookup
-    that finds several, as a correlated scalar subquery does.  Broadcast: catalogues
-    are fixed code lists.
+    that finds several, as a correlated scalar subquery does.
     """
     rows = (
         catalog.where(F.col("catalog") == name)
@@ -76,7 +74,7 @@ def catalog_decoder(
         .groupBy(F.col(key).alias(f"{prefix}_key"))
         .agg(F.max(value).alias(f"{prefix}_value"), F.count(F.lit(1)).alias(f"{prefix}_n"))
     )
-    return (rows)
+    return rows
 
 
 def lookup_value(
@@ -136,13 +134,12 @@ def join_band(
 ) -> DataFrame:
     """Equi-join on the key plus ``lo <= value <= hi``, bounds inclusive.
 
-    A value in no band drops the row and overlapping bands repeat it.  ``bands`` is
-    a fixed catalogue and is broadcast; the join stays a hash join with a residual
-    range condition, never a cartesian product.
+    A value in no band drops the row and overlapping bands repeat it.  A row meets all
+    bands of its key, which suits code lists; for keys with many periods of time see
+    ``operators.intervals.join_periods``.
     """
-    b = (bands)
-    cond = (df[key] == b[band_key]) & df[value].between(b[lo], b[hi])
-    return df.join(b, cond, "inner")
+    cond = (df[key] == bands[band_key]) & df[value].between(bands[lo], bands[hi])
+    return df.join(bands, cond, "inner")
 
 
 def anti_join_not_in(df: DataFrame, existing: DataFrame, key: str, existing_key: str | None = None) -> DataFrame:

@@ -68,7 +68,7 @@ def portfolio_report_history_job(
 ) -> DataFrame:
     """Run the portfolio report for each of ``run_dates`` in turn; returns the history table."""
     t = Tables(spark, root)
-    path = target or default_target(spark, root, "portfolio_report_history")
+    path = target or f"{default_target(spark, root, 'portfolio_report_history')}/{uuid.uuid4().hex}"
     ids = resolve_portfolio_codes(t.catalog_codes)
     for run_date in run_dates:
         report = portfolio_report(

@@ -17,11 +17,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Iterator
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,25 +78,16 @@ def export_sized(
 ) -> tuple[str, int]:
     """Write the dated extract in files of about ``chunk_bytes``; returns its folder and the rows written.
 
-    A file exceeds the bound by its last record at most.  Tasks number their records' files
-    as the bytes add up, so the rows are not shuffled.
+    A file exceeds the bound by its last record at most.  The records of each input partition
+    are numbered by the bytes before them, and every ``chunk_bytes`` begin a new file.
     """
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        task, written = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            lines = batch.column(0)
-            ends = pc.add(pc.cumulative_sum(pc.add(pc.cast(pc.binary_length(lines), pa.int64()), 1)), written)
-            starts = pc.subtract(pc.subtract(ends, pc.cast(pc.binary_length(lines), pa.int64())), 1)
-            files = pc.cast(pc.divide(starts, chunk_bytes), pa.string())
-            yield pa.RecordBatch.from_arrays([lines, pc.binary_join_element_wise(str(task), files, "-")], ["value", "chunk"])
-            written = ends[-1].as_py() if len(ends) else written
-
-    lines = df.select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), TIMES).alias("value"))
+    record = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), TIMES)
+    lines = df.select(record.alias("value"), F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("place"))
+    before = Window.partitionBy("part").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum(F.octet_length("value") + 1).over(before), F.lit(0))
+    chunk = F.concat_ws("-", "part", F.floor(start / chunk_bytes))
     path = extract_path(root, source, table, as_of)
-    rows = write_replacing(lines.mapInArrow(number, "value string, chunk string"), path, fmt="text", partition_by="chunk")
+    rows = write_replacing(lines.select("value", chunk.alias("chunk")), path, fmt="text", partition_by="chunk")
     return path, rows
 
 

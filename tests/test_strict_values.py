@@ -91,3 +91,17 @@ def test_report_scans_the_audit_log_three_times(spark, data_root):
     )
     plan = report.select(F.struct("*"))._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"Scan parquet.*audit_log\.parquet", plan)) == 3
+
+
+@pytest.mark.parametrize(("text", "whole"), [
+    ("12.0000000001e0", None), ("1.25e1", None), ("5e-1", None), ("120000000001e-10", None),
+    ("1.2e1", 12), ("12000e-3", 12), ("0.0e5", 0), (" 12.50E2 ", 1250),
+])
+def test_exponents_hide_no_fraction(spark, text, whole):
+    frame = spark.createDataFrame([(text,)], "n string")
+    schema = spark.createDataFrame([], "n int").schema
+    if whole is None:
+        with pytest.raises(Exception, match="fraction in integer column"):
+            conform(frame, schema).collect()
+    else:
+        assert conform(frame, schema).first().n == whole
