@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.plans import (
     allowance,
+    audit_context,
     context,
     delinquency,
     exposure,
@@ -21,6 +22,7 @@ from ledgerline.plans import (
     limit_usage,
     overdue_book,
     portfolio,
+    position_archive,
     quality,
     snapshots,
     stored_aging,
@@ -66,6 +68,8 @@ JOBS: dict[str, Job] = {
     "calendar_fields": context.calendar_fields_job,
     "run_context": context.run_context_job,
     "count_rows_for_day": snapshots.count_rows_for_day_job,
+    "position_periods": position_archive.position_periods_job,
+    "archived_positions_per_day": position_archive.archived_positions_per_day_job,
     # Replication reads.
     "incremental_change_set": change_sets.incremental_change_set_job,
     "table_extract_ndjson": extracts.table_extract_ndjson_job,
@@ -80,6 +84,8 @@ JOBS: dict[str, Job] = {
     "installments_without_lines": quality.installments_without_lines_job,
     "allowance_repeat_rows": quality.allowance_repeat_rows_job,
     "aging_reconciliation": quality.aging_reconciliation_job,
+    # The audit log with what it is about.
+    "audit_entries_with_loans": audit_context.audit_entries_with_loans_job,
     # Summaries.
     "branch_portfolio_summary": summaries.branch_portfolio_summary_job,
     "collector_portfolio_summary": summaries.collector_portfolio_summary_job,
