@@ -9,6 +9,7 @@ is used as often as its lengths last.  Spark then deals the pieces out to their
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,8 +22,8 @@ from ledgerline.llm.bpe import tokenizer_file
 from ledgerline.llm.frames import map_batches, partitions_of, saved, slices, texts_of, unused, with_columns
 from ledgerline.sources.parquet import read_table
 
-#: Words whose ids a worker keeps; others are encoded anew each time.
-KEPT_WORDS = 500_000
+#: Words whose ids a worker keeps, and the most characters that such a word has; others are encoded anew.
+KEPT_WORDS, KEPT_LENGTH = 500_000, 64
 
 
 class WordIds(dict):
@@ -32,21 +33,30 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         super().__init__()
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a worker a core
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(self) < KEPT_WORDS:
-            self[word] = ids
-        return ids
+    def made(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as the library finds them."""
+        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, text: str) -> bytes:
-        """Ids of a text, for a tokenizer that treats words between white space apart."""
-        if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space to str.split alone
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, text.split()))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text, for a tokenizer that treats words between white space apart.
+
+        The texts' new words are encoded in one call.
+        """
+        # \x1c to \x1f are white space to str.split alone, so such texts are encoded whole.
+        parts = [[] if any(c in x for c in "\x1c\x1d\x1e\x1f") else x.split() for x in texts]
+        new = list(set().union(*parts).difference(self))
+        room = KEPT_WORDS - len(self)
+        self.update(zip(new, self.made(new), strict=True))
+        found = [b"".join(map(self.__getitem__, x)) if x or not text.strip() else self.made([text])[0] for x, text in zip(parts, texts, strict=True)]
+        for i, word in enumerate(new):
+            if i >= room or len(word) > KEPT_LENGTH:
+                del self[word]
+        return found
 
 
 @lru_cache(maxsize=1)
@@ -74,8 +84,8 @@ def token_pieces(
         for batch in batches:
             for part in slices(batch, 1):
                 rows, pieces, ids = [], [], []
-                for row, x in enumerate(texts_of(part.column(1))):
-                    found = words.encode(x) + end
+                for row, found in enumerate(words.encode(texts_of(part.column(1)))):
+                    found += end
                     for k, at in enumerate(range(0, len(found), step)):
                         rows.append(row)
                         pieces.append(k)

@@ -4,6 +4,7 @@ All texts, pages and labels here are invented.
 """
 
 import random
+import time
 import unicodedata
 from collections import Counter, defaultdict
 
@@ -314,9 +315,44 @@ def test_articles_are_taken_out_of_pages(spark):
         ("<p>The whole story</p><div class='related'><article>Another</article></div><aside><article>An advert of some length</article></aside>", "The whole story"),
         ("<article><h2 id='related-work'>Related</h2><h2 id='search'>Search</h2><pre>x <span class='comment'># why</span></pre></article>", "Related\nSearch\nx # why"),
         ("<article>One<div class='related-posts'>Two</div><div class='share'>Three</div><div class='search-results'>Four</div></article>", "One\nFour"),
+        ("<header><h1>Site</h1></header><article><header><nav>a</nav><div><h1>The <b>title</b></h1></div><p>By me</p></header>Text</article>", "The title\nText"),
         ("<nav>a</nav><footer>b</footer>", ""),
     ],
 )
 def test_names_rule_out_parts_of_a_page_but_not_its_article(html, text):
     page = Page(html)
     assert "\n".join(page.article or [t for t, out in page.others if not out]) == text
+
+
+def test_deeply_nested_pages_take_time_in_proportion():
+    began = time.process_time()
+    assert Page("<div>" * 100_000 + "deep" + "</b></div>" * 100_000).others == [("deep", False)]
+    assert time.process_time() - began < 20
+
+
+@pytest.mark.parametrize("shards", [1, 5])
+def test_shared_runs_of_a_host_equal_brute_force(spark, shards):
+    """Pages without markup, made up of lines that one, two, three or all pages of a host share."""
+    draw = random.Random(4)
+    lines = [" ".join(draw.choices("abcdefgh", k=draw.choice([2, 5, 9, 20]))) for _ in range(25)]
+    pages = [(i, f"http://{'xy'[i % 2]}.example/{i}", [*draw.sample(lines, 6), f"only page {i} has this line"]) for i in range(24)]
+    pages.append((24, "http://z.example/", lines[:5]))
+
+    def runs_of(page):
+        tokens = [None] * 7 + " \n ".join(page).split(" ") + [None] * 7
+        return [tuple(tokens[i : i + 8]) for i in range(len(tokens) - 7)]
+
+    expected = {}
+    for i, url, page in pages:
+        counts = Counter(x for _, u, p in pages if u[:9] == url[:9] for x in set(runs_of(p)))
+        own, at, kept = [counts[x] >= 3 for x in runs_of(page)], 0, []
+        for line in page:
+            size = line.count(" ") + 1
+            if not all(any(own[j : j + 8]) for j in range(at, at + size)):
+                kept.append(line)
+            at += size + 1
+        expected[i] = "\n".join(kept or page)
+    assert any(len(expected[i]) < len("\n".join(p)) for i, _, p in pages)
+    rows = [(i, url, "".join(f"<p>{x}</p>" for x in page)) for i, url, page in pages]
+    found = extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(shards))
+    assert {r.page_id: r.text for r in found.collect()} == expected
