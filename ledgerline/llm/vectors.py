@@ -2,10 +2,11 @@
 
 Each dimension is a query term, and its postings are the vectors' components there.  A
 component counts from the worst value that the shard has for the query's sign, so no term
-lowers a score and each has an upper bound.  The terms with the largest bounds are
-essential: their postings are read for all vectors.  The others can't lift a vector over
-the current k-th best score by themselves, so they are probed only for vectors that are
-still in the race.  Shards of the vectors are searched apart and their best merged.
+lowers a score and each has an upper bound.  A few terms with the largest bounds give a
+first score to beat.  It parts the terms: those with small bounds, which can't lift a vector
+over that score even together, are non-essential.  The essential postings are read in full
+for all vectors that can still win, the others only while a vector stays competitive.  Shards
+of the vectors are searched apart and their best merged.
 """
 
 from __future__ import annotations
@@ -18,8 +19,10 @@ from pyspark.sql import functions as F
 from ledgerline.llm.frames import reach_package
 from ledgerline.sources.parquet import read_table
 
-#: Vectors in a shard and queries in a block.
-SHARD, BLOCK = 8192, 2048
+#: Vectors in a shard and queries in a block.  Each vector is sent once for every block.
+SHARD, BLOCK = 8192, 16384
+#: Terms that give the first score to beat, and non-essential terms probed between two looks at who is left.
+FIRST_TERMS, PROBED_TERMS = 16, 8
 
 
 class Shard:
@@ -37,15 +40,20 @@ class Shard:
         order = np.argsort(-bounds, kind="stable")
         rest = np.append(np.cumsum(bounds[order][::-1])[::-1], 0)  # bound of the terms from each on
         at = np.flatnonzero(self.ids != own)
-        scores, done, least = np.full(len(at), query @ worst), 0, None
+        base = query @ worst
+        scores, done, least = np.full(len(at), base), 0, None
         while done < len(order):
-            # Essential terms: until those after them add less than the spread of the scores.
-            step = 16 if least is None else 8
-            for d in order[done : done + step]:
+            if least is None:
+                until = FIRST_TERMS if len(at) > k else len(order)
+            else:
+                # Bounds of the terms from `essential` on don't add up to the score to beat.
+                essential = int(np.argmax(base + rest < least)) if base + rest[-1] < least else len(order)
+                until = max(essential, done + PROBED_TERMS)
+            for d in order[done:until]:
                 if query[d]:
                     values = self.postings[d] if len(at) == len(self.ids) else self.postings[d, at]
                     scores = scores + query[d] * (values - worst[d])
-            done = min(done + step, len(order))
+            done = min(until, len(order))
             if len(at) <= k:
                 continue
             # The best so far, scored in full, set the score to beat.
