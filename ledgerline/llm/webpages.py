@@ -1,14 +1,16 @@
 """The article of a web page, without the parts that surround it.
 
-The page's markup settles most of it: an article element holds the article, and menus,
-footers, forms and the like are named as such.  Where no element marks the article, the
-host's other pages decide: a run of tokens that several of them share is boilerplate.
+The page's markup tells what can be the article: article elements, else any text that isn't
+in a menu, footer, form or the like.  Wherever that leaves a choice, as on pages with several
+article elements, with text beside them or with none, the host's other pages decide: a run of
+tokens that several of them share is boilerplate.
 Such runs stand next to each other in a suffix array, the sorted suffixes of all token
 streams of a host.  The array is built in shards, so that a host of any size is spread over
 many tasks, and the shards' page counts are added up by a digest of the run.  A long shared
 run is made up of shared runs of the least length, so suffixes are sorted by no more tokens.
-Blocks that shared runs cover are taken out of the unmarked text, and what only this page
-has stays.
+Blocks that shared runs cover are taken out of the unmarked text, as are article elements that
+they cover whole, such as cards of other stories; what only this page has stays.  Nothing is
+taken out of the middle of an article element: an article may hold passages that others have.
 """
 
 from __future__ import annotations
@@ -90,28 +92,32 @@ class Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        #: Each block's text, the level around its article element (-1: in none) and its own.
-        self.blocks: list[tuple[str, int, int]] = []
-        #: Open elements: the tag, the same two levels, whether it is in a listing, and in the article's own header.
-        self.open: list[tuple[str, int, int, bool, bool]] = []
+        #: Each block's text, the level around its article element (-1: in none), its own, and the element's number.
+        self.blocks: list[tuple[str, int, int, int]] = []
+        #: Open elements: the tag, the same two levels, whether it is in a listing, in the article's own header, and the number.
+        self.open: list[tuple[str, int, int, bool, bool, int]] = []
+        self.elements = 0  # article elements so far
         self.tags: Counter[str] = Counter()  # of open elements
         self.text: list[str] = []
         self.feed(html)
         self.close()
         self.end_block()
-        #: Blocks inside the article element, and others as (text, whether markup rules them out).
+        #: Blocks inside article elements, and others as (text, whether markup rules them out).
         self.article, self.others = self.parted()
 
     def parted(self) -> tuple[list[str], list[tuple[str, bool]]]:
-        around = min((a for _, a, out in self.blocks if a >= 0 and not out), default=FAR)
-        article = [t for t, a, out in self.blocks if a == around and not out] if around < FAR else []
-        free = [t for t, a, out in self.blocks if a < 0 and not out]
+        around = min((a for _, a, out, _ in self.blocks if a >= 0 and not out), default=FAR)
+        inside = [(t, n) for t, a, out, n in self.blocks if a == around and not out] if around < FAR else []
+        article = [t for t, _ in inside]
+        #: The number of the article element of each of ``article``'s blocks.
+        self.element_of = [n for _, n in inside]
+        free = [t for t, a, out, _ in self.blocks if a < 0 and not out]
         if around > 0 and sum(map(len, free)) >= sum(map(len, article)):
             article = []  # none, or a teaser beside the page's own text
         if article:
-            return article, [(t, out > 0 or a > around) for t, a, out in self.blocks if a != around or out]
-        level = min((out for _, a, out in self.blocks if a < 0), default=0)
-        return [], [(t, a >= 0 or out > level or out >= FAR) for t, a, out in self.blocks]
+            return article, [(t, out > 0 or a > around) for t, a, out, _ in self.blocks if a != around or out]
+        level = min((out for _, a, out, _ in self.blocks if a < 0), default=0)
+        return [], [(t, a >= 0 or out > level or out >= FAR) for t, a, out, _ in self.blocks]
 
     def state(self) -> tuple[int, int]:
         return self.open[-1][1:3] if self.open else (-1, 0)
@@ -124,7 +130,7 @@ class Page(HTMLParser):
         text = SPACES.sub(" ", "".join(self.text)).strip()
         self.text.clear()
         if text:
-            self.blocks.append((text, *self.state()))
+            self.blocks.append((text, *self.state(), self.open[-1][5] if self.open else 0))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -144,7 +150,9 @@ class Page(HTMLParser):
         around, out = self.state()
         if tag in MAIN and (around < 0 or out):
             around, out = max(around, 0) + out, 0
-        listing, header = self.open[-1][3:] if self.open else (False, False)
+        listing, header, element = self.open[-1][3:] if self.open else (False, False, 0)
+        if tag in MAIN:
+            self.elements = element = self.elements + 1
         more = FAR if tag in OUTSIDE - {"form"} else int(named or tag == "form")
         if header and tag in HEADINGS:
             out, header = 0, False  # the article's title
@@ -152,7 +160,7 @@ class Page(HTMLParser):
             header = around >= 0 and not out
         else:
             header = header and not more
-        self.open.append((tag, around, out + more, listing or tag in ("pre", "code"), header))
+        self.open.append((tag, around, out + more, listing or tag in ("pre", "code"), header, element))
         self.tags[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -228,42 +236,58 @@ def repeated_runs(hosts: pa.Array, texts: list[str]) -> tuple[np.ndarray, np.nda
     return pages[runs_at], heads(stream, first[array[runs_at]]), np.add.reduceat(counted, runs_at) if len(runs_at) else counted
 
 
-def unique_blocks(text: str, own: np.ndarray, shared: np.ndarray) -> str:
-    """The lines of a page but those that shared heads cover from end to end.
+def unique_blocks(text: str, elements: list[int], own: np.ndarray, shared: np.ndarray) -> str:
+    """What is the page's own among the lines that may be its article.
 
-    A page that would lose everything is a copy of others and keeps its text.
+    ``elements`` has the number of each line's article element, 0 for none.  An article
+    element goes if shared heads cover it from end to end, any other line if they cover that
+    line.  Lines outside of article elements only count if all of these are shared.  A page
+    that would lose more than it keeps of its article elements, or everything, is a copy of
+    others and keeps its text.
     """
-    hit, first, kept = np.concatenate([[0], np.cumsum(np.isin(own, shared))]), 0, []
-    for line in text.split("\n"):
+    hit, first, lines, alone = np.concatenate([[0], np.cumsum(np.isin(own, shared))]), 0, text.split("\n"), []
+    for line in lines:
         last = first + line.count(" ") + 1
         i = np.arange(first, last)
-        if not (hit[i + LEAST_TOKENS] > hit[i]).all():  # no shared head holds one of the tokens
-            kept.append(line)
+        alone.append(not (hit[i + LEAST_TOKENS] > hit[i]).all())  # no shared head holds one of the tokens
         first = last + 1  # the line feed is a token
-    return "\n".join(kept) or text
+    own_elements = {e for e, x in zip(elements, alone, strict=True) if x and e}
+    article = [x for x, e in zip(lines, elements, strict=True) if e]
+    kept = [x for x, e in zip(lines, elements, strict=True) if e in own_elements]
+    if not own_elements:
+        kept = [x for x, e, y in zip(lines, elements, alone, strict=True) if y and not e]
+    size = sum(map(len, kept))
+    enough = size >= sum(map(len, article)) - (size if own_elements else 0)
+    return "\n".join(kept if kept and enough else article or lines)
 
 
 def extract_articles(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """The article of every page: ``key``, ``url`` and ``text``, a line for each block.
 
-    A page with an article element gives that element's text; any other gives its text
-    without what markup names as something else and without runs that at least three pages
-    of its host share.  White space within a block becomes one space.  Null, empty and
+    A page with one article element gives that element's text.  Of several elements, those
+    count that the host's other pages don't have; if at least three pages have all of them, the
+    page's other text counts, unless it is shorter.  A page without such an element gives its
+    text without what markup names as something else and without runs that at least three
+    pages of its host share.  White space within a block becomes one space.  Null, empty and
     textless pages give an empty text.  Pages with a null URL count as one host.
     """
     source = pages.select(F.col(key).alias("_key"), F.col(url).alias("_url"), F.col(html).alias("_html"))
     host = F.coalesce(F.lower(F.regexp_extract("_url", r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:\s]+)", 1)), F.lit(""))
 
     def parsed(column: pa.Array) -> list[pa.Array]:
-        article, around, free = [], [], []
+        article, around, free, elements = [], [], [], []
         for page in map(Page, texts_of(column)):
-            article.append("\n".join(page.article) or None)
-            around.append("\n".join(t for t, _ in page.others) if page.article else None)
-            free.append(None if page.article else "\n".join(t for t, out in page.others if not out))
-        return [pa.array(x, pa.string()) for x in (article, around, free)]
-
-    # Each page's article with the text around it, or the unmarked text of a page without one.
-    found = saved(with_columns(source.withColumn("host", host), ["_html"], "article string, around string, open string", parsed, drop=("_html",)), "articles")
+            beside = [t for t, out in page.others if not out]
+            settled = bool(page.article) and not beside and len(set(page.element_of)) == 1
+            article.append("\n".join(page.article) if settled else None)
+            around.append("\n".join(t for t, out in page.others if out) or None if page.article else None)
+            free.append(None if settled else "\n".join(page.article + beside))
+            elements.append(None if settled else (page.element_of if page.article else []) + [0] * len(beside))
+        return [*(pa.array(x, pa.string()) for x in (article, around, free)), pa.array(elements, pa.list_(pa.int32()))]
+
+    # Each page's article if it has no other text to choose from, else all text that may be the article; and the text around it.
+    columns = "article string, around string, open string, elements array<int>"
+    found = saved(with_columns(source.withColumn("host", host), ["_html"], columns, parsed, drop=("_html",)), "articles")
 
     def sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -271,7 +295,7 @@ def extract_articles(pages: DataFrame, key: str = "page_id", url: str = "url", h
                 page, head, n = repeated_runs(part.column(0), texts_of(part.column(1)))
                 yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(page)), pa.array(head), pa.array(n)], names=["of", "head", "n"])
 
-    streams = found.select("host", F.coalesce("open", "around").alias("stream"))
+    streams = found.select("host", F.concat_ws("\n", "open", "around").alias("stream"))
     shared = map_batches(streams, sort_suffixes, "of string, head long, n long").groupBy("of", "head").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_PAGES)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -280,22 +304,22 @@ def extract_articles(pages: DataFrame, key: str = "page_id", url: str = "url", h
                 stream, first, page = token_streams(texts_of(part.column(1)))
                 yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(page)), pa.array(heads(stream, first))], names=["_row", "head"])
 
-    loose = found.filter("open IS NOT NULL").withColumn("_row", F.concat_ws(" ", "host", F.xxhash64("open")))
+    loose = found.filter("open IS NOT NULL").withColumn("_row", F.concat_ws(" ", "host", F.xxhash64("open", "elements")))
     own = map_batches(loose.select("_row", "open"), cut, "_row string, head long").distinct()
     own = own.withColumn("of", F.substring_index("_row", " ", 1))
     met = own.join(shared, ["of", "head"]).groupBy("_row").agg(F.collect_list("head").alias("_heads"))
 
-    def clean(column: pa.Array, gathered: pa.Array) -> list[pa.Array]:
+    def clean(column: pa.Array, elements: pa.Array, gathered: pa.Array) -> list[pa.Array]:
         texts = texts_of(column)
         stream, first, page = token_streams(texts)
         own, at = heads(stream, first), np.searchsorted(page, np.arange(len(texts) + 1))
         made = [
-            unique_blocks(x, own[a:b], seen.values.to_numpy()) if x and seen.is_valid else x
-            for x, a, b, seen in zip(texts, at, at[1:], gathered, strict=False)
+            unique_blocks(x, of, own[a:b], seen.values.to_numpy() if seen.is_valid else np.zeros(0, np.int64)) if x else x
+            for x, of, a, b, seen in zip(texts, elements.to_pylist(), at, at[1:], gathered, strict=False)
         ]
         return [pa.array(made, pa.string())]
 
-    unmarked = with_columns(loose.join(met, "_row", "left").select("_key", "_url", "open", "_heads"), ["open", "_heads"], "text string", clean, drop=("open", "_heads"))
+    unmarked = with_columns(loose.join(met, "_row", "left").select("_key", "_url", "open", "elements", "_heads"), ["open", "elements", "_heads"], "text string", clean, drop=("open", "elements", "_heads"))
     marked = found.filter("open IS NULL").select("_key", "_url", "article")
     return marked.union(unmarked).toDF(key, url, "text")
 

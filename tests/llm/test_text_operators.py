@@ -330,6 +330,24 @@ def test_deeply_nested_pages_take_time_in_proportion():
     assert time.process_time() - began < 20
 
 
+def test_other_pages_tell_a_pages_own_article_element(spark):
+    """Made-up pages with cards of other stories, which are article elements too."""
+    card = "<article><h3>Another story</h3><p>Read here why all of the pages show this very card</p></article>"
+    passage = "This passage of ten words or so stands in every article"
+    copied = f"The same report stands on three pages of this host. {prose(1, 20)}"
+    pages, expected = [], {}
+    for i in range(4):
+        own = f"Story {i} {prose(i, 30)}"
+        pages += [(i, f"<article><p>{own}</p><p>{passage}</p></article><div>{card}</div>"), (10 + i, f"{card}<div><p>{own} too</p></div>")]
+        expected |= {i: f"{own}\n{passage}", 10 + i: f"{own} too"}
+    for i in range(20, 23):
+        pages.append((i, f"<article><p>{copied}</p></article><div>Copy {i}</div>"))
+        expected[i] = copied
+    rows = [(i, f"http://h.example/{i}", html) for i, html in pages]
+    found = extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == expected
+
+
 @pytest.mark.parametrize("shards", [1, 5])
 def test_shared_runs_of_a_host_equal_brute_force(spark, shards):
     """Pages without markup, made up of lines that one, two, three or all pages of a host share."""
