@@ -17,8 +17,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,17 +82,34 @@ def export_sized(
 ) -> tuple[str, int]:
     """Write the dated extract in files of about ``chunk_bytes``; returns its folder and the rows written.
 
-    A file exceeds the bound by its last record at most.  The records of each input partition
-    are numbered by the bytes before them, and every ``chunk_bytes`` begin a new file.
+    A file exceeds the bound by its last record at most.  Each task joins its records to texts
+    of that size and writes each text to a file of its own, so no record is shuffled or sorted.
     """
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0  # of the file that is being filled
+        for batch in batches:
+            lines, first, before = batch.column(0), 0, 0
+            ends = np.cumsum(pc.binary_length(lines).to_numpy(zero_copy_only=False) + 1, dtype=np.int64)
+            while first < len(lines):
+                # The record that reaches the bound is the file's last.
+                last = min(int(np.searchsorted(ends, before + chunk_bytes - size)) + 1, len(lines))
+                records = pa.ListArray.from_arrays(pa.array([0, last - first], pa.int32()), lines.slice(first, last - first))
+                held.append(pc.binary_join(records, "\n")[0].as_py())
+                size += int(ends[last - 1]) - before
+                first, before = last, int(ends[last - 1])
+                if size >= chunk_bytes:
+                    yield pa.RecordBatch.from_arrays([pa.array(["\n".join(held)])], names=["value"])
+                    held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array(["\n".join(held)])], names=["value"])
+
     record = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), TIMES)
-    lines = df.select(record.alias("value"), F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("place"))
-    before = Window.partitionBy("part").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    start = F.coalesce(F.sum(F.octet_length("value") + 1).over(before), F.lit(0))
-    chunk = F.concat_ws("-", "part", F.floor(start / chunk_bytes))
+    counted = Observation()
+    lines = df.select(record.alias("value")).observe(counted, F.count(F.lit(1)).alias("rows"))
     path = extract_path(root, source, table, as_of)
-    rows = write_replacing(lines.select("value", chunk.alias("chunk")), path, fmt="text", partition_by="chunk")
-    return path, rows
+    write_replacing(lines.mapInArrow(fill, "value string"), path, max_records_per_file=1, fmt="text")
+    return path, int(counted.get["rows"])
 
 
 def extract_manifest(spark: SparkSession, extracts: dict[str, tuple[str, int]]) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import types as T
 
 from helpers import rows
 from ledgerline.plans.replication import FULL, TableSpec, replicate_table
-from ledgerline.sinks.tables import ensure_table, file_sizes
+from ledgerline.sinks.tables import ensure_table, file_sizes, write_replacing
+from ledgerline.sources import extracts
 from ledgerline.sources.extracts import export_sized, extract_manifest, read_fitting, read_judged, read_ndjson
 
 DAY = dt.date(2026, 6, 15)
@@ -41,6 +42,20 @@ def test_files_exceed_their_bound_by_one_record_at_most(spark, tmp_dir):
     assert count == 1 and len(lines(file_sizes(spark, path))) == 1
 
 
+def test_records_go_to_their_files_without_a_shuffle_or_sort(spark, tmp_dir, monkeypatch):
+    plans = []
+
+    def write(df, path, **how):
+        plans.append((df._jdf.queryExecution().executedPlan().toString(), how.get("partition_by")))
+        return write_replacing(df, path, **how)
+
+    monkeypatch.setattr(extracts, "write_replacing", write)
+    path, count = export_sized(spark.range(20_000, numPartitions=4), tmp_dir, "warehouse", "ids", DAY, chunk_bytes=10_000)
+    assert count == 20_000 and len(file_sizes(spark, path)) > 20
+    [(plan, partition_by)] = plans
+    assert "Exchange" not in plan and "Sort" not in plan and partition_by is None  # which would sort as well
+
+
 def test_an_empty_table_has_an_empty_extract(spark, tmp_dir):
     path, count = export_sized(spark.createDataFrame([], SCHEMA), tmp_dir, "warehouse", "none", DAY)
     assert extract_manifest(spark, {"none": (path, count)}).first()[1:] == (0, 0, 0, 0)
