@@ -19,9 +19,6 @@ import datetime as dt
 import os
 from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,23 +83,18 @@ def export_sized(
     of that size and writes each text to a file of its own, so no record is shuffled or sorted.
     """
 
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0  # of the file that is being filled
+    def fill(batches: Iterator) -> Iterator:
+        kind, held, size = None, [], 0  # the records and bytes of the file that is being filled
         for batch in batches:
-            lines, first, before = batch.column(0), 0, 0
-            ends = np.cumsum(pc.binary_length(lines).to_numpy(zero_copy_only=False) + 1, dtype=np.int64)
-            while first < len(lines):
-                # The record that reaches the bound is the file's last.
-                last = min(int(np.searchsorted(ends, before + chunk_bytes - size)) + 1, len(lines))
-                records = pa.ListArray.from_arrays(pa.array([0, last - first], pa.int32()), lines.slice(first, last - first))
-                held.append(pc.binary_join(records, "\n")[0].as_py())
-                size += int(ends[last - 1]) - before
-                first, before = last, int(ends[last - 1])
+            kind = type(batch)
+            for line in batch.column(0).cast("binary").to_pylist():
+                held.append(line)
+                size += len(line) + 1
                 if size >= chunk_bytes:
-                    yield pa.RecordBatch.from_arrays([pa.array(["\n".join(held)])], names=["value"])
+                    yield kind.from_pydict({"value": [b"\n".join(held).decode()]})
                     held, size = [], 0
         if held:
-            yield pa.RecordBatch.from_arrays([pa.array(["\n".join(held)])], names=["value"])
+            yield kind.from_pydict({"value": [b"\n".join(held).decode()]})
 
     record = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), TIMES)
     counted = Observation()
