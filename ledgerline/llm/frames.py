@@ -22,8 +22,8 @@ SLICE_BYTES = 1 << 20
 SLICE_ROWS = 2048
 
 
-def slices(batch: pa.RecordBatch, column: int | None) -> Iterator[pa.RecordBatch]:
-    """Consecutive parts of ``batch`` with about ``SLICE_BYTES`` of ``column`` each."""
+def slices(batch: pa.RecordBatch, column: int | None, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Consecutive parts of ``batch`` with about ``size`` bytes of ``column`` each."""
     if not batch.num_rows:
         return
     if column is None:
@@ -31,7 +31,7 @@ def slices(batch: pa.RecordBatch, column: int | None) -> Iterator[pa.RecordBatch
             yield batch.slice(at, SLICE_ROWS)
         return
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+    part = np.cumsum(sizes, dtype=np.int64) // size
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
     for a, b in zip(cuts, cuts[1:], strict=False):
         yield batch.slice(a, b - a)

@@ -9,54 +9,153 @@ is used as often as its lengths last.  Spark then deals the pieces out to their
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.bpe import tokenizer_file
-from ledgerline.llm.frames import map_batches, partitions_of, saved, slices, texts_of, unused, with_columns
+from ledgerline.llm.frames import map_batches, partitions_of, saved, slices, unused, with_columns
 from ledgerline.sources.parquet import read_table
 
-#: Words whose ids a worker keeps, and the most characters that such a word has; others are encoded anew.
+#: Words, and as many tokens, whose ids a worker keeps, and the most characters that such a string has.
 KEPT_WORDS, KEPT_LENGTH = 500_000, 64
-
-
-class WordIds(dict):
-    """Ids, by the tokenizers library, of strings without white space, as 32-bit integers."""
+#: Bytes of text whose words are looked up together.
+SLICE_BYTES = 4 << 20
+
+#: The split pattern that cuts words into tokens here.  It leaves out white space only.
+TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: Characters but for Latin, Cyrillic, kana, Han and Hangul letters, digits and common signs, which neither
+#: compose with their neighbours nor depend on them when they are lower-cased.
+RARE = (
+    r"[^\x{00}-\x{12f}\x{131}-\x{233}\x{400}-\x{482}\x{48a}-\x{527}\x{2010}-\x{2027}\x{3001}-\x{3020}"
+    r"\x{3041}-\x{3096}\x{30a1}-\x{30fe}\x{4e00}-\x{9fa5}\x{ac00}-\x{d7a3}]"
+)
+
+#: Token ids of some strings in a row, and how many each string has.
+Ids = tuple[np.ndarray, np.ndarray]
+
+
+def starts_of(sizes: np.ndarray) -> np.ndarray:
+    """Where each of some runs of these ``sizes`` starts, and the end of the last."""
+    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+
+class KeptIds:
+    """Token ids of strings; ``make`` gives those of strings that are not kept."""
+
+    def __init__(self, make: Callable[[pa.Array], Ids]):
+        self.make, self.strings = make, pa.array([], pa.string())
+        self.ids, self.sizes = np.zeros(0, "<u4"), np.zeros(0, np.int64)
+
+    def of(self, strings: pa.Array) -> Ids:
+        """Ids of the ``strings``."""
+        coded = strings.dictionary_encode()
+        at = pc.index_in(coded.dictionary, self.strings)
+        new, known = coded.dictionary.filter(at.is_null()), len(self.strings)
+        at = pc.fill_null(at, -1).to_numpy().astype(np.int64)
+        at[at < 0] = known + np.arange(len(new))
+        ids, sizes = self.ids, self.sizes
+        if len(new):
+            made, made_sizes = self.make(new)
+            ids, sizes = np.concatenate([ids, made]), np.concatenate([sizes, made_sizes])
+            kept = pc.utf8_length(new).to_numpy() <= KEPT_LENGTH
+            kept &= np.cumsum(kept) <= KEPT_WORDS - known
+            if kept.any():
+                self.strings = pa.concat_arrays([self.strings, new.filter(pa.array(kept))])
+                self.ids = np.concatenate([self.ids, made[np.repeat(kept, made_sizes)]])
+                self.sizes = np.concatenate([self.sizes, made_sizes[kept]])
+        at = at[coded.indices.to_numpy()]
+        starts, sizes = starts_of(sizes)[at], sizes[at]
+        ends = starts_of(sizes)
+        return ids[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])], sizes
+
+
+class WordIds:
+    """Ids of texts by the tokenizers library, for a tokenizer that treats words between white space apart.
+
+    Most words that are new to a worker differ from known ones in capitals or punctuation
+    alone.  So new words are lower-cased and split into tokens first, and the library gets
+    the new tokens of a slice in one call.  Words with rare characters or special tokens, and
+    all words if the tokenizer has other steps, go through the library as they are.
+    """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
-        super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a worker a core
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-
-    def made(self, texts: list[str]) -> list[bytes]:
+        self.tokenizer, self.merger = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
+        for x in (self.tokenizer, self.merger):
+            x.no_truncation()
+            x.no_padding()
+        self.merger.normalizer = None
+        self.merger.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+
+        told = json.loads(definition)
+        splits = (told["pre_tokenizer"] or {}).get("pretokenizers", [])
+        steps = [x["type"] for x in (told["normalizer"] or {}).get("normalizers", []) + splits]
+        suffix, self.apart = told["model"].get("end_of_word_suffix"), ""
+        if suffix and steps == ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"] and splits[0]["pattern"] == {"Regex": TOKENS}:
+            self.apart = "|".join([RARE, *(re.escape(x["content"]) for x in told["added_tokens"])])
+            self.closing = np.zeros(self.tokenizer.get_vocab_size(), bool)
+            self.closing[[i for x, i in told["model"]["vocab"].items() if x.endswith(suffix)]] = True
+        self.words, self.tokens = KeptIds(self.of_words), KeptIds(self.of_tokens)
+
+    def whole(self, texts: pa.Array) -> Ids:
         """Ids of each text as the library finds them."""
-        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text, for a tokenizer that treats words between white space apart.
-
-        The texts' new words are encoded in one call.
-        """
-        # \x1c to \x1f are white space to str.split alone, so such texts are encoded whole.
-        parts = [[] if any(c in x for c in "\x1c\x1d\x1e\x1f") else x.split() for x in texts]
-        new = list(set().union(*parts).difference(self))
-        room = KEPT_WORDS - len(self)
-        self.update(zip(new, self.made(new), strict=True))
-        found = [b"".join(map(self.__getitem__, x)) if x or not text.strip() else self.made([text])[0] for x, text in zip(parts, texts, strict=True)]
-        for i, word in enumerate(new):
-            if i >= room or len(word) > KEPT_LENGTH:
-                del self[word]
-        return found
+        found = self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        ids = [np.array(x.ids, "<u4") for x in found]
+        return np.concatenate([np.zeros(0, "<u4"), *ids]), np.array([len(x) for x in ids], np.int64)
+
+    def of_tokens(self, tokens: pa.Array) -> Ids:
+        """Ids of lower-cased tokens; none for an empty one."""
+        text = pc.binary_join(pa.ListArray.from_arrays([0, len(tokens)], tokens), " ")[0].as_py()
+        ids = np.array(self.merger.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        sizes = np.minimum(pc.binary_length(tokens).to_numpy(), 1).astype(np.int64)
+        # The last id of each token closes a word, and no other does.
+        sizes[sizes > 0] = np.diff(np.flatnonzero(self.closing[ids]), prepend=-1)
+        return ids, sizes
+
+    def of_words(self, words: pa.Array) -> Ids:
+        """Ids of strings without white space."""
+        return self.either(words, pc.match_substring_regex(words, self.apart), self.of_common)
+
+    def of_common(self, words: pa.Array) -> Ids:
+        """Ids of words that can be lower-cased and split here."""
+        spaced = pc.replace_substring_regex(pc.utf8_lower(words), TOKENS, r"\0 ")
+        return self.summed(self.tokens, pc.utf8_split_whitespace(pc.ascii_rtrim(spaced, " ")))
+
+    def encode(self, texts: pa.Array) -> Ids:
+        """Ids of texts; none for a null one."""
+        texts = pc.fill_null(texts.cast(pa.string()), "")
+        # \x1c to \x1f are white space here but not to the library, so such texts are encoded whole.
+        separated = pc.match_substring_regex(texts, r"[\x1c-\x1f]")
+        return self.either(texts, separated, lambda x: self.summed(self.words, pc.utf8_split_whitespace(x)))
+
+    def either(self, texts: pa.Array, apart: pa.BooleanArray, others: Callable[[pa.Array], Ids]) -> Ids:
+        """Ids of texts, of those marked ``apart`` by the library alone."""
+        if not apart.true_count:
+            return others(texts)
+        mark, sizes = apart.to_numpy(zero_copy_only=False), np.zeros(len(texts), np.int64)
+        made, sizes[mark] = self.whole(texts.filter(apart))
+        rest, sizes[~mark] = others(texts.filter(pc.invert(apart)))
+        ids, mark = np.zeros(sizes.sum(), "<u4"), np.repeat(mark, sizes)
+        ids[mark], ids[~mark] = made, rest
+        return ids, sizes
+
+    @staticmethod
+    def summed(kept: KeptIds, lists: pa.ListArray) -> Ids:
+        """Ids of lists of strings, and how many each list has."""
+        ids, sizes = kept.of(lists.flatten())
+        return ids, np.diff(starts_of(sizes)[starts_of(pc.list_value_length(lists).to_numpy())])
 
 
 @lru_cache(maxsize=1)
@@ -82,10 +181,11 @@ def token_pieces(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_ids(shared.value)
         for batch in batches:
-            for part in slices(batch, 1):
+            for part in slices(batch, 1, SLICE_BYTES):
                 rows, pieces, ids = [], [], []
-                for row, found in enumerate(words.encode(texts_of(part.column(1)))):
-                    found += end
+                all_ids, sizes = words.encode(part.column(1))
+                for row, own in enumerate(np.split(all_ids, np.cumsum(sizes)[:-1])):
+                    found = own.tobytes() + end
                     for k, at in enumerate(range(0, len(found), step)):
                         rows.append(row)
                         pieces.append(k)

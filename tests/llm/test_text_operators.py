@@ -9,6 +9,7 @@ import unicodedata
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -24,7 +25,7 @@ from ledgerline.llm.fingerprints import (
     sketches,
 )
 from ledgerline.llm.language import UNKNOWN, identify, learn
-from ledgerline.llm.packing import combinations, pack, token_pieces
+from ledgerline.llm.packing import WordIds, combinations, pack, token_pieces
 from ledgerline.llm.passages import remove_repeats
 from ledgerline.llm.quality import learn_quality, score_quality
 from ledgerline.llm.similarity import similar_groups
@@ -90,6 +91,37 @@ def test_packing_keeps_every_token_and_leaves_little_room(spark, definition):
     assert pack(token_pieces(docs(spark, []), definition, capacity), capacity, ["doc_id"]).count() == 0
 
 
+def same_as_library(words: WordIds, texts: list[str | None]) -> bool:
+    ids, sizes = words.encode(pa.array(texts, pa.string()))
+    found = words.tokenizer.encode_batch_fast([x or "" for x in texts], add_special_tokens=False)
+    return sizes.tolist() == [len(x.ids) for x in found] and ids.tolist() == [i for x in found for i in x.ids]
+
+
+def test_words_get_the_ids_of_the_tokenizers_library(definition):
+    words, draw = WordIds(definition), random.Random(4)
+    characters = [chr(c) for c in [*range(0x3100), *range(0x3100, 0x20000, 61)] if not 0xD800 <= c < 0xE000]
+    assert same_as_library(words, [f"a{c}B1{c}.{c} {c}{c}" for c in characters])
+    parts = ["a", "Bc", "e\u0301", "\u0301", "ΣΑΣ", "İ", "'s", "'LL", "<|endoftext|>", "<|", "1", " ", "\x1c", "\x85", "\x00", "가", "\u11a8", "’", "_", "x" * 70]
+    texts = [None, *("".join(draw.choices(parts, k=draw.randint(0, 14))) for _ in range(5000))]
+    assert same_as_library(words, texts)
+    assert same_as_library(words, texts)  # now with kept words
+    assert same_as_library(words, []) and same_as_library(words, [None])
+
+
+def test_words_get_the_same_ids_when_there_is_no_room_to_keep_them(definition, monkeypatch):
+    monkeypatch.setattr("ledgerline.llm.packing.KEPT_WORDS", 20)
+    words = WordIds(definition)
+    for i in range(3):
+        assert same_as_library(words, [prose(i, 100), prose(5, 100).upper()])
+    assert len(words.words.strings) == len(words.tokens.strings) == 20
+
+
+def test_words_that_differ_in_capitals_and_punctuation_share_their_tokens(definition):
+    words = WordIds(definition)
+    assert same_as_library(words, ["Harbour harbour, HARBOUR!", "(harbour) Harbour."])
+    assert sorted(words.tokens.strings.to_pylist()) == ["!", "(", ")", ",", ".", "harbour"]
+
+
 def test_packing_refuses_lengths_out_of_range(spark):
     with pytest.raises(ValueError, match="between 1 and 8"):
         pack(spark.createDataFrame([(1, 9)], "doc_id long, length long"), 8, ["doc_id"])
